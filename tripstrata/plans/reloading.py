@@ -1,0 +1,49 @@
+"""Replacing what was loaded: one republished month, or the whole source."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.operators.frames import stack
+from tripstrata.operators.rules import Rule
+from tripstrata.plans.bronze import DEFAULT_SOURCE
+from tripstrata.plans.silver import write_silver
+from tripstrata.plans.together import run_together
+from tripstrata.plans.trip_tables import TripTables
+from tripstrata.sources.landing import add_lineage, delivery_folder, read_landed
+from tripstrata.sources.tables import Table
+from tripstrata.trips.cleaning import CLEANING_RULES, clean_trips, rejected_trips
+
+
+def _replace_where(table: Table, stale: Column, fresh: DataFrame) -> None:
+    partitions = table.layout.partitions_of(stack([table.read().where(stale), fresh]))
+    table.replace_partitions(stack([table.read_partitions(partitions).where(~stale), fresh]), partitions)
+
+
+def reload_month(
+    tables: TripTables, month: date, source: str = DEFAULT_SOURCE, rules: Sequence[Rule] = CLEANING_RULES
+) -> None:
+    """Load a republished month again, into the raw table and the silver tables. No other delivery is read.
+
+    A month's file also holds trips of other dates, and other files hold trips of its dates. So the
+    dates that its old or new rows fall on are rewritten, and other files' rows on them are kept.
+    """
+    of_month = F.col("file_month").eqNullSafe(month)
+    landed = read_landed(tables.spark, delivery_folder(tables.trips_landing, month))
+    tables.raw.replace_partitions(add_lineage(landed, source), {f"file_month={month}"})
+    raw = tables.raw.read().where(of_month)
+    run_together(
+        tables.spark,
+        lambda: _replace_where(tables.clean, of_month, clean_trips(raw, rules)),
+        lambda: _replace_where(tables.rejected, of_month, rejected_trips(raw, rules)),
+    )
+
+
+def switch_source(tables: TripTables, scan: DataFrame, source: str, rules: Sequence[Rule] = CLEANING_RULES) -> None:
+    """Rebuild the raw and silver tables from a file scan of another source. No old row, column or date survives."""
+    tables.raw.overwrite(add_lineage(scan, source))
+    write_silver(tables, tables.raw.read(), rules)
