@@ -1,9 +1,8 @@
-"""Comparing a DataFrame with the same result stated in DuckDB SQL."""
+"""Comparing a DataFrame with the same result stated in DuckDB SQL, or with another DataFrame."""
 
 from __future__ import annotations
 
 import math
-from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from tripstrata.sources import schemas
 
+_ROUNDED_MEAN = "round(avg(fare_amount), 2)"
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds every input of a data folder under its name."""
@@ -21,52 +22,63 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _plain(value: object) -> object:
-    return value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) and value.tzinfo else value
+def as_table(result: DataFrame | pa.Table) -> pa.Table:
+    """A result in Arrow, with instants as plain UTC times."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    plain = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
+    return table.cast(pa.schema(plain))
 
 
-def _order(row: tuple) -> list:
+def _order(row: tuple) -> list[str]:
     """Sort by the exact columns first, so that rounding noise cannot change which rows are paired."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact + [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """Rows as tuples in a fixed order, with instants as plain UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns), key=_order)
+    """Rows as tuples in a fixed order."""
+    return sorted(zip(*(column.to_pylist() for column in as_table(result).columns)), key=_order)
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
 
 
-def assert_same_rows(found: list[tuple], wanted: list[tuple]) -> None:
-    """Both lists hold the same rows equally often, up to floating-point noise."""
-    assert len(found) == len(wanted)
-    for left, right in zip(sorted(found, key=_order), sorted(wanted, key=_order)):
-        assert all(_same(a, b) for a, b in zip(left, right, strict=True)), f"found {left}, wanted {right}"
+def _same_row(found: tuple, wanted: tuple) -> bool:
+    return all(_same_value(left, right) for left, right in zip(found, wanted, strict=True))
+
+
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("others", others)
+        return connection.sql("FROM these EXCEPT ALL FROM others").to_arrow_table()
 
 
-def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both have the same column names and types, and the same rows equally often, up to floating-point noise."""
+    found, wanted = as_table(result), as_table(expected)
+    assert found.schema == wanted.schema, f"found {found.schema}, wanted {wanted.schema}"
+    extra, missing = rows_of(_without(found, wanted)), rows_of(_without(wanted, found))
+    assert len(extra) == len(missing), f"{len(found)} rows for {len(wanted)}: extra {extra[:3]}, missing {missing[:3]}"
+    for left, right in zip(extra, missing):
+        assert _same_row(left, right), f"found {left}, wanted {right}"
 
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The result has the statement's column names, types and rows.
 
     A mean fare on an exact half cent may round either way, since the order of addition decides it. So
-    the statement is also run with that mean nudged down and up, and either outcome is accepted.
+    the statement is also run with that mean nudged down and up, and each row may follow either.
     """
-    table, stated = result.toArrow(), connection.sql(sql).to_arrow_table()
-    assert _types(table) == _types(stated)
-    found, wanted = rows_of(table), rows_of(stated)
-    rounding = "round(avg(fare_amount), 2)"
-    if "avg_fare" in table.column_names and len(found) == len(wanted):
-        for nudge in ("- 1e-9", "+ 1e-9"):
-            nudged = rows_of(connection.sql(sql.replace(rounding, f"round(avg(fare_amount) {nudge}, 2)")).to_arrow_table())
-            wanted = [other if other == row else usual for row, usual, other in zip(found, wanted, nudged)]
+    found, wanted = as_table(result), as_table(connection.sql(sql).to_arrow_table())
+    if "avg_fare" in found.column_names and found.schema == wanted.schema and len(found) == len(wanted) > 0:
+        nudged = [sql.replace(_ROUNDED_MEAN, f"round(avg(fare_amount) {sign} 1e-9, 2)") for sign in "-+"]
+        down, up = (rows_of(connection.sql(statement).to_arrow_table()) for statement in nudged)
+        chosen = [low if _same_row(row, low) else high for row, low, high in zip(rows_of(found), down, up)]
+        wanted = pa.table([list(column) for column in zip(*chosen)], schema=wanted.schema)
     assert_same_rows(found, wanted)
