@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.quoting import all_quoted
+from tripstrata.functions.quoting import all_quoted, quoted
 
 COPIES = "_copies"
 
@@ -24,11 +24,15 @@ def _collapse(rows: DataFrame, ignore: Collection[str], **measures: Column) -> D
     ignored = [name for name in rows.columns if name in ignore]
     compared = all_quoted(name for name in rows.columns if name not in ignore)
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    if ignored:
+    columns = all_quoted(rows.columns)
+    if len(ignored) == 1:
+        # Without a struct, Spark can aggregate by hashing instead of sorting.
+        aggregates.append(F.min(quoted(ignored[0])).alias(ignored[0]))
+    elif ignored:
         aggregates.append(F.min(F.struct(*all_quoted(ignored))).alias("_kept"))
+        columns = [column if column in compared else f"_kept.{column}" for column in columns]
     if not aggregates:
         return rows.distinct()
-    columns = [column if column in compared else f"_kept.{column}" for column in all_quoted(rows.columns)]
     return rows.groupBy(*compared).agg(*aggregates).selectExpr(*columns, *measures)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from tripstrata.functions.numbers import finite, percent
 from tripstrata.functions.quoting import literal, quoted
@@ -23,6 +23,10 @@ _STATISTICS = (
     "array<struct<column_name: string, value_count: bigint, non_finite_count: bigint,"
     " mean: double, stddev: double, min_value: double, max_value: double>>"
 )
+_TEXT_STATISTICS = (
+    "array<struct<column_name: string, value_count: bigint, blank_count: bigint, padded_count: bigint,"
+    " max_length: int, min_value: string, max_value: string>>"
+)
 
 
 def column_types(rows: DataFrame) -> DataFrame:
@@ -82,6 +86,19 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     return _with_finite(rows).agg(_statistics(rows)).select(F.inline("statistics"))
 
 
+def text_statistics(rows: DataFrame) -> DataFrame:
+    """For each text column: its values, the blank ones, the others with outer spaces, the longest and the extremes."""
+    described = []
+    for name in (field.name for field in rows.schema if isinstance(field.dataType, StringType)):
+        text = quoted(name)
+        described.append(
+            f"struct({literal(name)}, count({text}), count_if(trim({text}) = ''),"
+            f" count_if(trim({text}) NOT IN ('', {text})), max(length({text})), min({text}), max({text}))"
+        )
+    lines = F.expr(f"CAST(array({', '.join(described)}) AS {_TEXT_STATISTICS}) AS lines")
+    return rows.agg(lines).select(F.inline("lines"))
+
+
 def cardinalities(rows: DataFrame) -> DataFrame:
     """For each column, the exact number of values and an estimate of how many of them differ."""
     described = []

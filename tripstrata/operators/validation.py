@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tripstrata.functions.quoting import all_quoted, literal
 from tripstrata.operators.frames import aggregate_lines, stack
 
+logger = logging.getLogger(__name__)
+
 
 class ValidationError(ValueError):
     """A check on finished data failed."""
@@ -39,11 +42,15 @@ def compare_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, i
 
 
 def require_row_counts(comparison: DataFrame) -> None:
-    """Fail if `compare_row_counts` found a mismatch, naming all of them."""
-    wrong = [row for row in comparison.collect() if not row.ok]
+    """Log every line of a comparison (a name, `expected`, `actual` and `ok`), then fail naming all that differ."""
+    wrong = []
+    for name, expected, actual, ok in comparison.collect():
+        line = f"{name}: expected {expected}, found {actual}"
+        logger.log(logging.INFO if ok else logging.ERROR, line)
+        if not ok:
+            wrong.append(line)
     if wrong:
-        details = "; ".join(f"{row.table_name}: expected {row.expected}, found {row.actual}" for row in wrong)
-        raise ValidationError(f"row counts differ in {len(wrong)} table(s): {details}")
+        raise ValidationError(f"{len(wrong)} row count(s) differ: {'; '.join(wrong)}")
 
 
 def checksums(tables: Mapping[str, DataFrame], ignore: Collection[str] = ()) -> DataFrame:

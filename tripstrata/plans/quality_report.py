@@ -1,4 +1,4 @@
-"""The full data quality report, from one narrow scan and one shuffle of the raw trips."""
+"""The full data quality report. Its sections share a single shuffle of the raw trips."""
 
 from __future__ import annotations
 

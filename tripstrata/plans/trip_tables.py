@@ -37,7 +37,10 @@ class TripTables:
     def read_all(self) -> dict[str, DataFrame]:
         """Those of the seven tables that exist, by bare name."""
         tables = [self.raw, self.clean, self.rejected, *self.marts.values(), self.outliers]
-        return {table.name.rpartition(".")[2]: table.read() for table in tables if table.exists()}
+        saved = {table.name.rpartition(".")[2]: table.read() for table in tables if table.exists()}
+        if not saved:
+            raise FileNotFoundError(f"no trip table has been written to {self.lake.root}")
+        return saved
 
     def read_marts(self) -> DataFrame:
         """The three saved marts as one frame, keyed by `mart` and `group_key`."""

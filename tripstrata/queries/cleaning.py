@@ -12,7 +12,7 @@ from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.trips import cleaning
 from tripstrata.trips.cleaning import CLEANING_RULES, INCOMPLETE_FLAGS, STRICT_RULES
-from tripstrata.trips.quality import RULE_HISTORY
+from tripstrata.trips.quality import RULE_HISTORY, uncancelled_refunds
 
 # A revision of the rules: the fare must exceed 1, and exactly three hours is allowed.
 _REVISIONS = {"fare_amount <= 0": "fare_amount <= 1", "trip_duration_min >= 180": "trip_duration_min > 180"}
@@ -77,3 +77,8 @@ def flag_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = cleaning.flag_incomplete(cleaning.clean_trips(read_dataset(spark, data_dir, "trips")))
     flags = [flag.name for flag in INCOMPLETE_FLAGS]
     return flagged.select("trip_id", "file_month", "passenger_count", "ratecodeid", *flags, "incomplete")
+
+
+def refunded_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips whose fare was refunded, which overstate revenue because the refund is quarantined."""
+    return uncancelled_refunds(read_dataset(spark, data_dir, "trips"))

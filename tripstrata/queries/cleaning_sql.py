@@ -73,3 +73,12 @@ SELECT trip_id, file_month, passenger_count, ratecodeid, passenger_count IS NULL
        passengers_missing OR passengers_zero OR rate_code_unknown AS incomplete
 FROM clean
 """
+
+REFUNDED_FARES = f"""
+WITH {LAYERS},
+charges AS (SELECT trip_id, fare_amount, count(*) AS clean_rows FROM clean GROUP BY 1, 2),
+refunds AS (
+    SELECT trip_id, -fare_amount AS fare_amount, count(*) AS refund_rows
+    FROM (SELECT DISTINCT * FROM trips WHERE fare_amount < 0) GROUP BY 1, 2)
+SELECT * FROM charges JOIN refunds USING (trip_id, fare_amount)
+"""

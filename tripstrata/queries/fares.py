@@ -93,3 +93,10 @@ def trip_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         [(number, *kind.centre, kind.size) for number, kind in enumerate(types, start=1)],
         "cluster int, log_distance double, log_minutes double, log_fare double, total_trips bigint",
     )
+
+
+def outliers_by_learned_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact fare quartiles and outliers within each learned trip type, for sources without a usable rate code."""
+    clean = stage(_clean(spark, data_dir).select(*pricing.TYPE_FEATURES.values()))
+    typed = pricing.label_trip_types(clean, pricing.learn_trip_types(clean))
+    return fares.count_outliers_per_segment(typed, ["cluster"], EXACT)

@@ -11,6 +11,7 @@ from tripstrata.plans.silver import read_date_range
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
+from tripstrata.sources.scratch import stage
 from tripstrata.trips import marts, zones
 from tripstrata.trips.cleaning import PICKUP, clean_trips
 
@@ -55,6 +56,12 @@ def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.busiest_zones(marts.demand_by_zone(_clean(spark, data_dir), read_dataset(spark, data_dir, "zones")))
 
 
+def borough_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pickups and the twenty busiest zones divide over the boroughs."""
+    demand = marts.demand_by_zone(_clean(spark, data_dir), read_dataset(spark, data_dir, "zones"))
+    return marts.borough_shares(stage(demand))
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day with the most trips, the fewest trips and the highest mean fare."""
     return marts.hour_findings(marts.trips_by_hour(_clean(spark, data_dir)))

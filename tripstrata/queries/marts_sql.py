@@ -22,6 +22,14 @@ SELECT (row_number() OVER (ORDER BY total_trips DESC, pulocationid NULLS LAST)):
 FROM ({DEMAND_BY_ZONE}) QUALIFY place <= 20
 """
 
+BOROUGH_SHARES = f"""
+SELECT borough, count(*) AS zones, count(*) FILTER (place <= 20) AS top_zones, sum(n)::BIGINT AS total_trips,
+       sum(n) / sum(sum(n)) OVER () AS trip_share
+FROM (SELECT borough, total_trips AS n, row_number() OVER (ORDER BY total_trips DESC, pulocationid NULLS LAST) AS place
+      FROM ({DEMAND_BY_ZONE}))
+GROUP BY 1
+"""
+
 HOUR_FINDINGS = f"""
 WITH {LAYERS}
 (SELECT 'most_trips' AS finding, * FROM by_hour ORDER BY total_trips DESC, pickup_hour LIMIT 1)

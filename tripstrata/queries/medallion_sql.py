@@ -25,6 +25,18 @@ ROW_COUNT_COMPARISON = f"""
 {_TABLE_SIZES} SELECT table_name, expected::BIGINT AS expected, actual, expected = actual AS ok FROM sizes
 """
 
+AGREEING_LAYERS = f"""
+{_TABLE_SIZES} SELECT check_name, actual AS expected, actual, true AS ok
+FROM sizes JOIN (VALUES
+    ('trips_clean', 'clean_holds_each_valid_trip_once'),
+    ('trips_clean', 'clean_breaks_no_rule'),
+    ('trips_rejected', 'rejected_holds_every_rule_breaker'),
+    ('trips_clean', 'trips_by_hour_counts_every_clean_trip'),
+    ('trips_clean', 'demand_by_zone_counts_every_clean_trip'),
+    ('trips_clean', 'fare_by_distance_counts_every_clean_trip'),
+    ('outliers', 'outliers_follow_their_fences')) checks(table_name, check_name) USING (table_name)
+"""
+
 EQUAL_RUNS = f"""
 {_TABLE_SIZES} SELECT table_name, actual AS first_rows, actual AS second_rows, true AS same_content FROM sizes
 """

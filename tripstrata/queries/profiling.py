@@ -37,6 +37,11 @@ def profile_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_statistics(read_as_stored(spark, data_dir, "trips"))
 
 
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, blank and padded values, greatest length and extremes of every text column."""
+    return profiling.text_statistics(read_as_stored(spark, data_dir, "trips"))
+
+
 def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and the tails of fares, distances and durations, as evidence for the cleaning caps."""
     return quality.measure_tails(read_dataset(spark, data_dir, "trips"))
@@ -82,6 +87,11 @@ def lineage_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.filing_delays(read_dataset(spark, data_dir, "trips"))
 
 
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips on every day of the filed months, marking the days that look half loaded or loaded twice."""
+    return quality.judge_daily_volumes(clean_trips(read_dataset(spark, data_dir, "trips")))
+
+
 def partition_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate partition keys for the clean table, by number of partitions, their sizes and skew."""
     return quality.compare_partition_keys(clean_trips(read_dataset(spark, data_dir, "trips")))

@@ -28,6 +28,26 @@ WHERE column_type IN ('INTEGER', 'BIGINT', 'DOUBLE')
 GROUP BY column_name
 """
 
+TEXT_STATISTICS = """
+SELECT 'store_and_fwd_flag' AS column_name, count(flag) AS value_count,
+       count(*) FILTER (flag SIMILAR TO ' *') AS blank_count,
+       count(*) FILTER ((flag LIKE ' %' OR flag LIKE '% ') AND flag NOT SIMILAR TO ' *') AS padded_count,
+       max(length(flag))::INT AS max_length, min(flag) AS min_value, max(flag) AS max_value
+FROM (SELECT store_and_fwd_flag AS flag FROM trips)
+"""
+
+DAILY_VOLUMES = f"""
+WITH {LAYERS},
+calendar AS (
+    SELECT unnest(range(file_month, file_month + INTERVAL 1 MONTH, INTERVAL 1 DAY))::DATE AS pickup_date
+    FROM (SELECT DISTINCT file_month FROM clean)),
+days AS (SELECT pickup_date, count(trip_id) AS total_trips FROM calendar LEFT JOIN clean USING (pickup_date) GROUP BY 1)
+SELECT *, median(total_trips) OVER (PARTITION BY date_trunc('month', pickup_date), isodow(pickup_date)) AS usual_trips,
+       CASE WHEN total_trips = 0 THEN 'missing' WHEN 3 * total_trips < 2 * usual_trips THEN 'low'
+            WHEN 2 * total_trips > 3 * usual_trips THEN 'high' ELSE 'ok' END AS verdict
+FROM days
+"""
+
 ANOMALY_IMPACT = f"WITH {LAYERS} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS check_name, count(*) FILTER ({condition}) AS affected_rows,
                100 * affected_rows / nullif(count(*), 0) AS affected_pct FROM typed"""

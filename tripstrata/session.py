@@ -13,6 +13,16 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics that scans can skip data by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that feeds only a few partitions writes them side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+# Streaming state grows with the traffic inside a watermark's delay, so it belongs on disk.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # One machine lists its own folders faster than it can launch a job to list them.
@@ -39,10 +49,11 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
 
-    defaults = dict(SQL_DEFAULTS)
     if runs_locally(spark):
-        defaults |= LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = SQL_DEFAULTS | LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    else:
+        defaults = SQL_DEFAULTS | CLUSTER_DEFAULTS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

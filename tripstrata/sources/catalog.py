@@ -9,15 +9,17 @@ from tripstrata.sources import files
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create a schema if it is missing."""
+    """Create a schema if it is missing. One of that name that lies elsewhere is refused: its tables are others."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
+    found = spark.catalog.getDatabase(schema).locationUri
+    if files.absolute(spark, found) != files.absolute(spark, location):
+        raise ValueError(f"schema {schema} already lies at {found}, not at {location}")
 
 
 def register_parquet(spark: SparkSession, schema: str, table: str, path: str) -> None:
     """Name existing Parquet data in the catalog. It is neither copied nor owned by the catalog."""
-    system, location = files.locate(spark, path)
-    absolute = system.makeQualified(location).toString()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(schema)}.{quoted(table)} USING parquet LOCATION {literal(absolute)}")
+    location = literal(files.absolute(spark, path))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(schema)}.{quoted(table)} USING parquet LOCATION {location}")
 
 
 def list_schemas(spark: SparkSession, pattern: str = "*") -> list[str]:

@@ -28,8 +28,7 @@ class Lakehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> Lakehouse:
         """Open a lakehouse on shared storage, creating its schemas and its landing area if missing."""
-        system, location = files.locate(spark, root)
-        lake = cls(spark, system.makeQualified(location).toString(), name, file_format)
+        lake = cls(spark, files.absolute(spark, root), name, file_format)
         for layer in LAYERS:
             catalog.create_schema(spark, lake.schema(layer), f"{lake.root}/{layer}")
         files.make_folder(spark, f"{lake.root}/landing")

@@ -60,16 +60,17 @@ def add_lineage(scan: DataFrame, source: str, ingested_at: datetime | None = Non
 
 
 def land_csv(rows: DataFrame, path: str) -> None:
-    """Land rows as CSV with a header, replacing an earlier copy."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, quoteAll=True).csv(path)
+    """Land rows as CSV with a header, replacing an earlier copy. Null is an empty field, empty text a quoted one."""
+    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read CSV, taking names from the header and types from the content. Empty fields are null.
+    """Read CSV, taking names from the header and types from the content. Unquoted empty fields are null.
 
     `text_columns` stay text even if every value looks like a number, so that '007' keeps its zeros.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True)
+    # By default quoted empty text is null too. A marker that no text holds keeps the two apart.
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\uffff")
     text = {name.lower() for name in text_columns}
     fields = [
         StructField(field.name, StringType()) if field.name.lower() in text else field

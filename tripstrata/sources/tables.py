@@ -10,16 +10,19 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tripstrata.functions.quoting import all_quoted, literal, quoted
-from tripstrata.operators.frames import conform
+from tripstrata.operators.frames import conform, empty_frame
 from tripstrata.sources import files
 from tripstrata.sources.layout import NULL_PARTITION, UNPARTITIONED, Layout
 
+# Tracking the least and greatest file path costs a tenth of a write. Scans skip by its dictionary anyway.
+_WRITE_OPTIONS = {"parquet.column.statistics.enabled#_source_file": "false"}
+
 
 class SchemaMismatch(ValueError):
     """An append was refused. `misfits` says for each offending column what is wrong with it."""
@@ -57,6 +60,11 @@ class _CatalogTable:
         columns = self._schema().names
         return self.spark.table(self.name).selectExpr(*all_quoted(columns))
 
+    def _replacing(self, rows: DataFrame, partition_mode: str) -> DataFrameWriter:
+        """A writer that replaces every partition ('static') or only those that get rows ('dynamic')."""
+        writer = self.layout.within(rows.columns).writer(rows).format(self.file_format).mode("overwrite")
+        return writer.options(partitionOverwriteMode=partition_mode, **_WRITE_OPTIONS)
+
     def _define(self, schema: StructType, partition_by: Collection[str], notes: Mapping[str, Any]) -> None:
         fields = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
         self._definitions.append({"schema": fields.jsonValue(), "partition_by": list(partition_by), "notes": notes})
@@ -97,10 +105,8 @@ class Table(_CatalogTable):
 
     def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the data, the schema and every partition. `notes` are kept with the table."""
-        layout = self.layout.within(rows.columns)
-        writer = layout.writer(rows).format(self.file_format).mode("overwrite")
-        writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.name)
-        self._define(rows.schema, layout.columns, dict(notes or {}))
+        self._replacing(rows, "static").saveAsTable(self.name, path=self.path)
+        self._define(rows.schema, self.layout.within(rows.columns).columns, dict(notes or {}))
 
     def notes(self) -> dict[str, Any]:
         """What the last overwrite noted about the table."""
@@ -142,12 +148,15 @@ class Table(_CatalogTable):
         filled = self.layout.partitions_of(rows)
         if strays := filled - set(partitions):
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
-        writer = self.layout.writer(rows).format(self.file_format).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        emptied = set(partitions) - filled
+        numeric_nulls = {f"{field.name}={NULL_PARTITION}" for field in schema if isinstance(field.dataType, NumericType)}
+        if any(numeric_nulls.intersection(partition.split("/")) for partition in emptied):
+            raise ValueError("Spark cannot empty the null partition of a numeric column; use a SnapshotTable")
+        self._replacing(rows, "dynamic").save(self.path)
         # A dynamic overwrite passes over a partition that receives no rows.
-        nothing = rows.drop(*self.layout.columns).limit(0)
-        for emptied in set(partitions) - filled:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_clause(emptied)} TABLE {{rows}}", rows=nothing)
+        nothing = empty_frame(self.spark, rows.drop(*self.layout.columns).schema)
+        for partition in emptied:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_clause(partition)} TABLE {{rows}}", rows=nothing)
         self._register_partitions(filled)
 
 
@@ -160,8 +169,7 @@ class BatchTable(_CatalogTable):
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Save the rows of a micro-batch and return them read back, for the next layer to work on."""
         batch = f"batch_id={batch_id}"
-        writer = self.layout.writer(rows).format(self.file_format).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").save(f"{self.path}/{batch}")
+        self._replacing(rows, "static").save(f"{self.path}/{batch}")
         if not self.exists():
             schema = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema
             self._define(schema, ["batch_id", *self.layout.columns], {})
@@ -178,10 +186,19 @@ class BatchTable(_CatalogTable):
         return self._batches("true")
 
     def saved_before(self, batch_id: int, like: DataFrame) -> DataFrame | None:
-        """What earlier micro-batches saved in the partitions that the rows of `like` fall into, if there were any."""
+        """What earlier micro-batches saved, if there were any, narrowed to the values that occur in `like`.
+
+        Give `like` only columns with few values, such as dates. They prune partitions and row groups.
+        """
         if not self.exists():
             return None
-        return self._batches(f"batch_id < {batch_id}").where(self.layout.among(self.layout.partitions_of(like)))
+        earlier = self._batches(f"batch_id < {batch_id}")
+        occurring = like.distinct().collect()
+        for place, name in enumerate(all_quoted(like.columns)):
+            values = {row[place] for row in occurring}
+            wanted = F.col(name).isin(sorted(values - {None}))
+            earlier = earlier.where(wanted | F.isnull(name) if None in values else wanted)
+        return earlier
 
     def _batches(self, condition: str) -> DataFrame:
         return super().read().where(condition).drop("batch_id")

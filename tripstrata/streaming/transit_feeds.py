@@ -126,9 +126,9 @@ class PositionFeed(Feed):
         rivals = self.clean.read_partitions(_BY_HOUR.partitions_of(sound)).unionByName(sound).drop(*_BY_HOUR.columns)
         unsound = positions.unsound_reports(messages)
         faulty = stack([unsound, positions.duplicate_reports(rivals)])
-        received = {"event_date": F.to_date("received_at")}
-        seen = self.quarantine.saved_before(load.number, like=messages.withColumns(received))
-        self.quarantine.append_batch(unseen_rows(faulty.withColumns(received), seen), load.number)
+        received = F.to_date("received_at").alias("event_date")
+        seen = self.quarantine.saved_before(load.number, like=messages.select(received))
+        self.quarantine.append_batch(unseen_rows(faulty.select("*", received), seen), load.number)
         self._keep_clean(messages, load)
 
     def keep_route_activity(self, messages: DataFrame, load: Load) -> None:
@@ -167,7 +167,9 @@ class ArrivalFeed(Feed):
         return [self.raw, self.last_predictions, self.route_delays]
 
     def keep_everything(self, messages: DataFrame, load: Load) -> None:
-        predictions = _with_hour(arrivals.predictions(messages), hour_start("arrival_time"))
+        # Stops without a time are filed by their report. One partition for them all would grow for ever.
+        hour = F.coalesce(hour_start("arrival_time"), hour_start("reported_at"))
+        predictions = _with_hour(arrivals.predictions(messages), hour)
         merge_updates(self.last_predictions, predictions, arrivals.STOP, arrivals.PREDICTION_ORDER, load)
         refresh_derived(self.route_delays, self.last_predictions, _hourly(arrivals.route_delays))
 

@@ -30,7 +30,7 @@ from tripstrata.trips.zones import read_zone_lookup
 def append_clean(table: BatchTable, raw: DataFrame, batch_id: int, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """Append the clean trips of a micro-batch that the table does not hold yet, and return them."""
     valid = valid_trips(raw, rules)
-    seen = table.saved_before(batch_id, like=with_trip_times(valid))
+    seen = table.saved_before(batch_id, like=with_trip_times(valid).select("file_month", "pickup_date"))
     return table.append_batch(with_trip_times(unseen_rows(valid, seen, ignore=LINEAGE_COLUMNS)), batch_id)
 
 

@@ -47,6 +47,15 @@ def source_columns(trips: DataFrame) -> list[str]:
     return [name for name in trips.columns if name not in LINEAGE_COLUMNS + DERIVED_COLUMNS]
 
 
+def _not_compared(raw: DataFrame) -> tuple[str, ...]:
+    """The columns in which two copies of a trip may differ.
+
+    A trip repeats only within its monthly file. Where `file_month` names that file, a month can land
+    in any number of parts. Otherwise the path of the landed file has to tell the months apart.
+    """
+    return LINEAGE_COLUMNS if "file_month" in raw.columns else ()
+
+
 def valid_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """The rows that pass every rule, repeats included, without derived columns."""
     return keep_valid(with_trip_times(raw), rules).drop(*DERIVED_COLUMNS)
@@ -55,10 +64,9 @@ def valid_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataF
 def clean_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """The distinct valid rows with their derived columns. Columns that no rule names pass through.
 
-    Lineage is kept but not compared, so the result does not depend on how a month is split into
-    files. Invalid rows leave before the shuffle and derived columns are added after it.
+    Invalid rows leave before the shuffle and derived columns are added after it.
     """
-    return with_trip_times(distinct_rows(valid_trips(raw, rules), ignore=LINEAGE_COLUMNS))
+    return with_trip_times(distinct_rows(valid_trips(raw, rules), _not_compared(raw)))
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
@@ -68,7 +76,7 @@ def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> Da
 
 def counted_trips(raw: DataFrame) -> DataFrame:
     """Each different row, valid or not, with its number of copies and its derived columns."""
-    return with_trip_times(count_copies(raw, ignore=LINEAGE_COLUMNS))
+    return with_trip_times(count_copies(raw, _not_compared(raw)))
 
 
 def flag_incomplete(trips: DataFrame) -> DataFrame:

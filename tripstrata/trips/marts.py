@@ -104,6 +104,18 @@ def busiest_zones(zone_mart: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def borough_shares(zone_mart: DataFrame, k: int = 20) -> DataFrame:
+    """Per borough: its zones with pickups, how many of them are among the `k` busiest, its trips and their share."""
+    top = busiest_zones(zone_mart, k).selectExpr("borough", "true AS in_top")
+    boroughs = stack([zone_mart, top]).groupBy("borough").agg(
+        F.count("total_trips").alias("zones"),
+        F.count("in_top").alias("top_zones"),
+        F.sum("total_trips").alias("total_trips"),
+    )
+    # One window is safe here: it holds a row per borough of the lookup.
+    return boroughs.withColumn("trip_share", F.expr("total_trips / sum(total_trips) OVER ()"))
+
+
 def hour_findings(hour_mart: DataFrame) -> DataFrame:
     """The hours with the most trips, the fewest trips and the highest mean fare. Ties go to the earliest."""
     least = {"most_trips": "-total_trips", "fewest_trips": "total_trips", "highest_avg_fare": "-avg_fare"}

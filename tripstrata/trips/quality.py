@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import sum_if, sum_or_zero
@@ -12,7 +12,10 @@ from tripstrata.functions.times import month_start, seconds_between
 from tripstrata.operators import profiling
 from tripstrata.operators.dedup import COPIES
 from tripstrata.operators.frames import aggregate_lines
+from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.merge import with_keys
 from tripstrata.operators.rules import Rule, passes
+from tripstrata.sources.scratch import stage
 from tripstrata.trips.cleaning import CAPS, CLEANING_RULES, DROPOFF, PICKUP, counted_trips, with_trip_times
 
 # Suspicious values, counted independently of each other and before any rule is chosen.
@@ -127,6 +130,43 @@ def control_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def judge_daily_volumes(clean: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Every day of the filed months with `total_trips`, `usual_trips` and a `verdict`.
+
+    The usual number is the median of the same weekday in the same month. A day is 'missing' without
+    trips, 'low' or 'high' if it is off the usual number by more than `factor`, and otherwise 'ok'.
+    Unlike a fixed row count, this can judge a month that nobody has seen yet.
+    """
+    counts = stage(control_totals(clean))
+    months = counts.select("file_month").distinct()
+    calendar = months.selectExpr("explode(sequence(file_month, last_day(file_month))) AS pickup_date")
+    days = (
+        calendar.join(counts, "pickup_date", "left")
+        .groupBy("pickup_date")
+        .agg(sum_or_zero("total_trips").alias("total_trips"))
+    )
+    peers = Window.partitionBy(F.trunc("pickup_date", "month"), F.weekday("pickup_date"))
+    trips, usual = F.col("total_trips"), F.col("usual_trips")
+    verdict = F.when(trips == 0, "missing").when(trips * factor < usual, "low").when(trips > usual * factor, "high")
+    return days.withColumn("usual_trips", F.median(trips).over(peers)).withColumn("verdict", verdict.otherwise("ok"))
+
+
+def uncancelled_refunds(raw: DataFrame) -> DataFrame:
+    """The refunded fares that the marts still count: `trip_id`, `fare_amount`, `clean_rows` and `refund_rows`.
+
+    A refund repeats a trip's id with the fare negated. Cleaning quarantines that row and keeps the
+    charge that it cancels. Both sides are counted in one aggregation, so a much-used id forms no pairs.
+    """
+    is_clean, is_refund = passes(CLEANING_RULES), F.col("fare_amount") < 0
+    refunded = broadcast_if_small(stage(raw.where(is_refund).select("trip_id").distinct()))
+    return (
+        counted_trips(with_keys(raw, refunded))
+        .groupBy("trip_id", F.abs("fare_amount").alias("fare_amount"))
+        .agg(F.count_if(is_clean).alias("clean_rows"), F.count_if(is_refund).alias("refund_rows"))
+        .where("clean_rows > 0 AND refund_rows > 0")
+    )
+
+
 def compare_partition_keys(
     clean: DataFrame, candidates: Mapping[str, Sequence[str]] = PARTITION_CANDIDATES
 ) -> DataFrame:

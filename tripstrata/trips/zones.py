@@ -16,13 +16,15 @@ ENDS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 _TEXT_COLUMNS = ("borough", "zone", "service_zone")
 
 
-def read_zone_lookup(spark: SparkSession, path: str, check_unique: bool = False) -> DataFrame:
+def read_zone_lookup(
+    spark: SparkSession, path: str, check_unique: bool = False, empty_as_null: bool = False
+) -> DataFrame:
     """Read the lookup from CSV. `check_unique` fails on a repeated id, which would double that zone's trips."""
     found = read_csv(spark, path, _TEXT_COLUMNS)
     zones = found.selectExpr("CAST(locationid AS BIGINT) AS locationid", *_TEXT_COLUMNS)
     if check_unique:
         require_unique(zones, "locationid")
-    return zones
+    return zones.replace("", None) if empty_as_null else zones
 
 
 def _at_both_ends(rows: DataFrame, zones: DataFrame, columns: Mapping[str, str]) -> DataFrame:
