@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tripstrata.functions.quoting import all_quoted
 
+_SKETCHING_TASKS = 8192
+
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """The few lines of a job's report as a DataFrame, built without starting a Python worker."""
@@ -49,3 +51,12 @@ def lines(rows: Iterable[Mapping[str, Column]]) -> Column:
 def aggregate_lines(data: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One row per mapping of column names to aggregates, all computed in a single pass."""
     return data.agg(lines(rows).alias("lines")).select(F.inline("lines"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle.
+
+    Every task makes its own sketch and a single task merges them all. With a task per file of a huge
+    table, that merge would take longer than the scan.
+    """
+    return rows.coalesce(_SKETCHING_TASKS)

@@ -12,6 +12,9 @@ from tripstrata.functions.quoting import quoted
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
+# What a broadcast hash table spends on each row besides its values.
+_ROW_OVERHEAD_BYTES = 56
+
 
 def _variable_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -25,9 +28,9 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """Measure one side of a join, and mark it for broadcast only if it is within the limit.
 
     A larger side comes back unmarked. Its join is then shuffled, and adaptive execution splits the
-    other side's hot keys over many tasks. Measuring runs the plan, so pass a saved or staged frame.
+    other side's hot keys over many tasks. Measuring runs the plan, so stage a costly one first.
     """
-    fixed = 8 * (len(side.columns) + 1)
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(side.columns)
     row_bytes = " + ".join([f"{fixed}L", *map(_variable_bytes, side.schema)])
     size = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(side) if size <= limit_bytes else side

@@ -1,4 +1,8 @@
-"""Merging changed rows into a table, and comparing two states of one."""
+"""Merging changed rows into a table, and comparing two states of one.
+
+Keys are matched with null equal to null. That also keeps a later aggregation from reusing the join's
+partitioning, which would stop adaptive execution from splitting a hot key over many tasks.
+"""
 
 from __future__ import annotations
 
@@ -12,15 +16,25 @@ from tripstrata.operators.dedup import latest_per_key
 from tripstrata.operators.frames import conform
 
 
+def _join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, condition: str = "true") -> DataFrame:
+    same_key = " AND ".join(f"own.{name} <=> other.{name}" for name in all_quoted(key))
+    return rows.alias("own").join(others.alias("other"), F.expr(f"{same_key} AND {condition}"), how)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is listed. The columns of `keys` name the key."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*all_quoted(rows.columns))
+    return _join(rows, keys, keys.columns, "left_semi")
 
 
 def replace_keys(target: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """The target without any row of the listed keys, plus the replacements in the target's columns."""
-    untouched = target.join(keys, keys.columns, "left_anti").selectExpr(*all_quoted(target.columns))
-    return untouched.union(conform(replacements, target.schema))
+    return _join(target, keys, keys.columns, "left_anti").union(conform(replacements, target.schema))
+
+
+def newer_than(updates: DataFrame, held: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The updates that come later by `order` than every row that `held` has for their key. Nulls come first."""
+    own, other = (", ".join(f"{side}.{name}" for name in all_quoted(order)) for side in ("own", "other"))
+    return _join(updates, held, key, "left_anti", f"struct({other}) >= struct({own})")
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import finite, percent, sum_or_zero
 from tripstrata.functions.quoting import quoted
+from tripstrata.operators.frames import for_sketching
 from tripstrata.operators.joins import join_segments
 from tripstrata.operators.quantiles import UNIT_RANGE, Range, exact_quantiles, exact_quantiles_by, sketch
 from tripstrata.sources.scratch import stage
@@ -60,7 +61,7 @@ class Fences:
 def _sketched(rows: DataFrame, column: str, by: Sequence[str], rank_error: float) -> DataFrame:
     value = finite(column)
     quartiles = sketch(value, QUARTILES, rank_error)
-    return rows.groupBy(*by).agg(F.count(value).alias("value_count"), quartiles.alias("quantiles"))
+    return for_sketching(rows).groupBy(*by).agg(F.count(value).alias("value_count"), quartiles.alias("quantiles"))
 
 
 def _with_bounds(quartiles: DataFrame, reach: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiles of any table. Each is one pass that shuffles a single row per task."""
+"""Profiles of any table. Each is one pass that shuffles a few rows per task."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from tripstrata.functions.numbers import finite, percent
 from tripstrata.functions.quoting import literal, quoted
-from tripstrata.operators.frames import aggregate_lines, report_frame
+from tripstrata.operators.frames import aggregate_lines, for_sketching, report_frame
 from tripstrata.operators.quantiles import sketch
 from tripstrata.operators.rules import Rule
 from tripstrata.sources.scratch import stage
@@ -19,10 +19,6 @@ from tripstrata.sources.scratch import stage
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _CARDINALITY_BITS = 15
 
-_STATISTICS = (
-    "array<struct<column_name: string, value_count: bigint, non_finite_count: bigint,"
-    " mean: double, stddev: double, min_value: double, max_value: double>>"
-)
 _TEXT_STATISTICS = (
     "array<struct<column_name: string, value_count: bigint, blank_count: bigint, padded_count: bigint,"
     " max_length: int, min_value: string, max_value: string>>"
@@ -59,23 +55,8 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return rows.agg(_null_counts(rows)).select("nulls.*")
 
 
-def _numeric_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-
-
-def _with_finite(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"_finite_{place}": finite(name) for place, name in enumerate(_numeric_columns(rows))})
-
-
-def _statistics(rows: DataFrame) -> Column:
-    described = []
-    for place, name in enumerate(_numeric_columns(rows)):
-        value = f"_finite_{place}"
-        described.append(
-            f"struct({literal(name)}, count({value}), count({quoted(name)}) - count({value}),"
-            f" avg({value}), stddev_samp({value}), min({value}), max({value}))"
-        )
-    return F.expr(f"CAST(array({', '.join(described)}) AS {_STATISTICS}) AS statistics")
+def _columns_of_type(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
@@ -83,13 +64,32 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
     NaN and infinite values are counted apart, since one of them would spoil a whole column's figures.
     """
-    return _with_finite(rows).agg(_statistics(rows)).select(F.inline("statistics"))
+    names = _columns_of_type(rows, NumericType)
+    # Stacked cells need six aggregates in all. Six per column would be too wide for code generation.
+    numbers = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names)
+    cells = rows.selectExpr(f"posexplode(CAST(array({numbers}) AS ARRAY<DOUBLE>)) AS (place, cell)")
+    a_null_per_column = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT)", "NULL")
+    return (
+        cells.union(a_null_per_column)
+        .withColumn("value", finite("cell"))
+        .groupBy("place")
+        .agg(
+            F.lit(names).cast("array<string>")[F.col("place")].alias("column_name"),
+            F.count("value").alias("value_count"),
+            (F.count("cell") - F.count("value")).alias("non_finite_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        .drop("place")
+    )
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
     """For each text column: its values, the blank ones, the others with outer spaces, the longest and the extremes."""
     described = []
-    for name in (field.name for field in rows.schema if isinstance(field.dataType, StringType)):
+    for name in _columns_of_type(rows, StringType):
         text = quoted(name)
         described.append(
             f"struct({literal(name)}, count({text}), count_if(trim({text}) = ''),"
@@ -109,7 +109,7 @@ def cardinalities(rows: DataFrame) -> DataFrame:
             f"struct({literal(name)} AS column_name, count({quoted(name)}) AS non_null_count,"
             f" hll_sketch_estimate(hll_sketch_agg({hashed}, {_CARDINALITY_BITS})) AS distinct_estimate)"
         )
-    return rows.selectExpr(f"array({', '.join(described)}) AS lines").select(F.inline("lines"))
+    return for_sketching(rows).selectExpr(f"array({', '.join(described)}) AS lines").select(F.inline("lines"))
 
 
 def quantile_profile(
@@ -147,13 +147,12 @@ class Profile:
 
 
 def profile(rows: DataFrame, measures: Sequence[Column] = (), preview_rows: int = 20) -> Profile:
-    """Profile a table in one pass. The summary holds its shape and any further `measures`."""
-    everything = [*shape_measures(rows), *measures, _null_counts(rows), _statistics(rows)]
-    measured = stage(_with_finite(rows).agg(*everything))
+    """Profile a table. The summary holds its shape and any further `measures`, and shares a pass with the nulls."""
+    measured = stage(rows.agg(*shape_measures(rows), *measures, _null_counts(rows)))
     return Profile(
-        summary=measured.drop("nulls", "statistics"),
+        summary=measured.drop("nulls"),
         column_types=column_types(rows),
         null_counts=measured.select("nulls.*"),
-        statistics=measured.select(F.inline("statistics")),
+        statistics=column_statistics(rows),
         preview=rows.limit(preview_rows),
     )

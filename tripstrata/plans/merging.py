@@ -7,23 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tripstrata.operators.dedup import latest_per_key
-from tripstrata.operators.frames import conform, stack
+from tripstrata.operators.frames import stack
 from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.operators.merge import replace_keys, with_keys
+from tripstrata.operators.merge import newer_than, replace_keys, with_keys
 from tripstrata.sources.scratch import staged
 from tripstrata.sources.snapshots import Load, SnapshotTable
 from tripstrata.sources.tables import Table
 
 
-def _reached(table: Table | SnapshotTable, keys: DataFrame, incoming: DataFrame) -> set[str]:
-    """The partitions that hold one of the keys or will get a new row. Only key columns are scanned."""
-    return table.layout.partitions_of(stack([with_keys(table.read(), keys), incoming]))
+def _replaced(table: Table | SnapshotTable, keys: DataFrame, replacements: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The new rows and the names of the partitions that lose or gain one. Finding those scans only the keys."""
+    partitions = table.layout.partitions_of(stack([with_keys(table.read(), keys), replacements]))
+    return replace_keys(table.read_partitions(partitions), keys, replacements), partitions
 
 
 def replace_rows(table: Table | SnapshotTable, keys: DataFrame, replacements: DataFrame) -> None:
     """Remove every row of the listed keys, in whichever partition it lies, and add the replacements."""
-    partitions = _reached(table, keys, replacements)
-    table.replace_partitions(replace_keys(table.read_partitions(partitions), keys, replacements), partitions)
+    table.replace_partitions(*_replaced(table, keys, replacements))
 
 
 def merge_updates(
@@ -32,19 +32,18 @@ def merge_updates(
     """Make a version in which each key's last update by `order` is the only row of that key.
 
     If the table keeps the `order` columns, its rows compete too, so an old update that arrives late
-    changes nothing. Keys must not be null. A `load` that the table already includes is skipped.
+    changes nothing and costs no rewrite. A `load` that the table already includes is skipped.
     Unless the updated keys are too many to broadcast, no unchanged row is shuffled for the merge.
     """
     table.create_if_missing(updates.schema)
     if load and table.has_applied(load):
         return
-    with staged(latest_per_key(updates, key, order)) as winners:
-        keys = broadcast_if_small(winners.select(*key))
-        partitions = _reached(table, keys, winners)
-        saved = table.read_partitions(partitions)
-        if set(order) <= set(saved.columns):
-            winners = latest_per_key(with_keys(saved, keys).union(conform(winners, saved.schema)), key, order)
-        table.replace_partitions(replace_keys(saved, keys, winners), partitions, load)
+    latest, saved = latest_per_key(updates, key, order), table.read()
+    if table.partitions() and set(order) <= set(saved.columns):
+        ordered = saved.dropna("all", subset=list(order))
+        latest = newer_than(latest, with_keys(ordered, broadcast_if_small(updates.select(*key).distinct())), key, order)
+    with staged(latest) as winners:
+        table.replace_partitions(*_replaced(table, broadcast_if_small(winners.select(*key)), winners), load)
 
 
 def fold_into(table: SnapshotTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load) -> bool:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +18,6 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
-# Streaming state grows with the traffic inside a watermark's delay, so it belongs on disk.
-CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # One machine lists its own folders faster than it can launch a job to list them.
 LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -37,6 +30,24 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to the settings that the session has left unset."""
+    borrowed = _set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def build_session(
     app_name: str = "tripstrata", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -49,12 +60,8 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
 
+    _set_if_unset(spark, SQL_DEFAULTS)
     if runs_locally(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults = SQL_DEFAULTS | LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
-    else:
-        defaults = SQL_DEFAULTS | CLUSTER_DEFAULTS
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        _set_if_unset(spark, LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores})
     return spark

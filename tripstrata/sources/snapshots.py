@@ -55,6 +55,10 @@ class SnapshotTable:
         note = self._note(version)
         return self._scan(note, note["writes"])
 
+    def partitions(self) -> set[str]:
+        """The names of the current partitions."""
+        return set(self._note()["writes"])
+
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The current rows of these partitions. No other partition is listed or opened."""
         note = self._note()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripstrata.session import defaulting_to
 from tripstrata.sources import files, schemas
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.tables import SinkTable
@@ -30,6 +31,7 @@ class StreamJob:
 
     The sink is a table to append to, or a function of a micro-batch and its id. After a crash Spark
     offers the last micro-batch again under the same id, so such a function must be idempotent.
+    `settings` apply to this stream alone, and only where the session has left them unset.
     """
 
     stream: DataFrame
@@ -37,6 +39,7 @@ class StreamJob:
     checkpoint: str
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Look for files at an interval such as '1 minute', or only once."""
@@ -45,7 +48,8 @@ class StreamJob:
         else:
             writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.sink)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with defaulting_to(self.stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self) -> None:
         """Process the files that have landed since the last run, then stop."""

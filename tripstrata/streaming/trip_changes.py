@@ -9,7 +9,7 @@ from tripstrata.plans.corrections import UPDATE_ORDER, current_trips, merge_trip
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.snapshots import Load
 from tripstrata.streaming.runner import StreamJob, follow
-from tripstrata.streaming.watermarks import first_sightings
+from tripstrata.streaming.watermarks import STATE_ON_DISK, first_sightings
 from tripstrata.trips.cleaning import PICKUP, valid_trips
 
 
@@ -21,7 +21,7 @@ def dedup_job(lake: Lakehouse, delay: str = "35 days") -> StreamJob:
     """
     table = lake.batch_table("silver", "trips_once")
     records = first_sightings(valid_trips(follow(lake, "trips")), PICKUP, delay, ignore=["file_month"])
-    return StreamJob(records, table.append_batch, lake.progress("trips_once"), table.read, output_mode="update")
+    return StreamJob(records, table.append_batch, lake.progress("trips_once"), table.read, "update", STATE_ON_DISK)
 
 
 def seed_upsert_target(lake: Lakehouse, trips: DataFrame) -> None:

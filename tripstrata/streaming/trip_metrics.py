@@ -17,7 +17,7 @@ from tripstrata.sources.layout import Layout
 from tripstrata.sources.snapshots import Load
 from tripstrata.streaming.runner import StreamJob, follow
 from tripstrata.streaming.trip_layers import append_clean
-from tripstrata.streaming.watermarks import closed_hours
+from tripstrata.streaming.watermarks import STATE_ON_DISK, closed_hours
 from tripstrata.trips.cleaning import PICKUP, valid_trips
 from tripstrata.trips.fares import fare_outliers
 from tripstrata.trips.marts import BY_DISTANCE, add_totals, mart_totals, present_mart
@@ -95,7 +95,7 @@ def closed_windows_job(lake: Lakehouse, delay: str = "30 minutes") -> StreamJob:
     table = lake.sink_table("gold", "closed_windows")
     measures = [F.count("*").alias("total_trips"), F.avg("fare_amount").alias("avg_fare")]
     hours = closed_hours(valid_trips(follow(lake, "trips")), PICKUP, delay, measures)
-    return StreamJob(hours, table, lake.progress("closed_windows"), table.read)
+    return StreamJob(hours, table, lake.progress("closed_windows"), table.read, settings=STATE_ON_DISK)
 
 
 def outlier_alerts_job(lake: Lakehouse, fences: Fences) -> StreamJob:

@@ -1,8 +1,7 @@
 """Stateful operators whose state a watermark keeps bounded.
 
 Repeats are removed by aggregating rather than with `dropDuplicates`, which would send every copy of
-a hot row to one task. State is in proportion to the rows within the delay, so on a cluster give these
-jobs the RocksDB state store.
+a hot row to one task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,13 @@ from pyspark.sql import functions as F
 from tripstrata.functions.quoting import all_quoted, quoted
 from tripstrata.functions.times import as_utc, hour_start
 
+# State is in proportion to the rows within the delay, which is more than an executor's heap may hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _EVENT_TIME = "_event_time"
 
 

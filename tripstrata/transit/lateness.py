@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import seconds_between
-from tripstrata.operators.frames import stack
+from tripstrata.operators.frames import for_sketching, stack
 from tripstrata.operators.quantiles import sketch
 
 LAG_SHARES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 
+def _lags(messages: DataFrame) -> DataFrame:
+    timed = messages.where("reported_at IS NOT NULL")
+    return timed.select("message_id", seconds_between("reported_at", "received_at").alias("lag")).distinct()
+
+
 def feed_lateness(feeds: Mapping[str, DataFrame], rank_error: float = 0.001) -> DataFrame:
     """Per feed: its messages, those from a clock that runs ahead or over 30 minutes late, and lag quantiles.
 
@@ -27,9 +32,5 @@ def feed_lateness(feeds: Mapping[str, DataFrame], rank_error: float = 0.001) ->
         *[quantiles[place].alias(name) for place, name in enumerate(LAG_SHARES)],
     ]
     return stack(
-        messages.where("reported_at IS NOT NULL")
-        .select("message_id", seconds_between("reported_at", "received_at").alias("lag"))
-        .distinct()
-        .agg(F.lit(feed).alias("feed"), *measures)
-        for feed, messages in feeds.items()
+        for_sketching(_lags(messages)).agg(F.lit(feed).alias("feed"), *measures) for feed, messages in feeds.items()
     )
