@@ -17,6 +17,7 @@ from tripstrata.sources.lakehouse import Lakehouse
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--thorough", action="store_true", help="compare every query with its SQL on every data folder")
+    parser.addoption("--data", default="sf0.01", help="the folder of generated data, within TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +52,8 @@ def tables(lake: Lakehouse) -> TripTables:
 
 
 @pytest.fixture(scope="session")
-def generated_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def generated_data(pytestconfig: pytest.Config) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--data", default="sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,8 @@ def test_a_lakehouse_is_built_checked_and_corrected(spark, tmp_path, capsys):
     assert main(["report", *lake]) == 0
     assert "# Data quality report" in capsys.readouterr().out
     assert main(["stream", *lake, "trips-once"]) == 0
-    assert spark.table("by_hand_silver.trips_once").count() == 2
+    assert main(["sql", *lake, "SELECT count(*) || ' records' FROM by_hand_silver.trips_once"]) == 0
+    assert "|2 records" in capsys.readouterr().out
 
 
 def test_a_query_is_saved_whole(spark, awkward_data, tmp_path):

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows
 from tests.samples import frame, trip
 from tripstrata.operators.dedup import latest_per_key
 from tripstrata.operators.joins import broadcast_if_small, enrich
+from tripstrata.operators.merge import with_keys
 from tripstrata.operators.outliers import Fences
 from tripstrata.plans.silver import read_date_range
 from tripstrata.queries import cleaning, fares, marts, profiling
@@ -85,6 +86,18 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark, plan):
     assert_same_rows(small, large)
 
 
+def test_a_hot_key_is_split_in_a_shuffled_join_even_before_an_aggregation(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = session.range(30_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    found = with_keys(rows, session.range(3).toDF("key")).distinct().groupBy().count()
+    assert found.collect() == [(10_002,)]
+    assert "skew=true" in plan(found)
+
+
 def test_the_busiest_zones_need_no_full_sort(spark, plan, awkward_data):
     assert "TakeOrderedAndProject" in plan(marts.top_zones(spark, awkward_data))
 

@@ -61,6 +61,15 @@ def test_a_job_can_keep_running(lake):
     assert rows_of(job.result().select("trip_id")) == [(1,), (2,)]
 
 
+def test_the_settings_of_a_stream_do_not_leak_into_the_session(spark, lake):
+    deliver(lake, "trips", [trip(1)])
+    before = spark.conf.getAll
+    query = trip_changes.dedup_job(lake).start()
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_month_in_pieces_and_a_crash_double_nothing_in_any_layer(spark, lake):
     tables = TripTables(lake, streamed=True)
     land_zones(tables, frame(spark, "zones", ZONES))

@@ -72,6 +72,30 @@ def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, lake):
     assert_same_rows(lake.table("silver", "things", BY_DAY).read(), rows)
 
 
+def test_sql_sees_the_current_version_of_every_kind_of_table(spark, lake):
+    rows = frame(spark, SCHEMA, [(1, 1), (None, 2)])
+    split, whole = lake.snapshot_table("gold", "split", BY_DAY), lake.snapshot_table("gold", "whole")
+    unwritten, batches = lake.snapshot_table("gold", "unwritten"), lake.batch_table("bronze", "batches", BY_DAY)
+    split.overwrite(rows)
+    whole.overwrite(rows)
+    unwritten.create_if_missing(rows.schema)
+    batches.append_batch(rows, 0)
+    lake.register_tables()
+    split.replace_partitions(frame(spark, SCHEMA, [(3, 3)]), {"day=1", "day=3"})
+    assert lake.register_tables() == [table.name for table in (batches, split, unwritten, whole)]
+    for table in (batches, split, unwritten, whole):
+        assert_same_rows(spark.sql(f"SELECT day, id FROM {table.name}"), table.read())
+    assert_same_rows(split.read(version=1), rows)
+
+
+def test_a_managed_table_is_never_dropped_for_its_name(spark, lake):
+    name = f"{lake.schema('gold')}.managed"
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.unregister_table(spark, name)
+    assert spark.table(name).count() == 3
+
+
 def test_a_lakehouse_cannot_take_the_name_of_another(spark, lake, tmp_path):
     assert Lakehouse.open(spark, lake.root, lake.name) == lake
     with pytest.raises(ValueError, match="already lies at"):

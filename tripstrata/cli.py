@@ -31,15 +31,18 @@ from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.streaming.transit_feeds import TransitMedallion
 from tripstrata.streaming.trip_changes import dedup_job, upsert_job
 from tripstrata.streaming.trip_layers import medallion_job
-from tripstrata.streaming.trip_metrics import closed_windows_job, trips_by_window_job
+from tripstrata.streaming.trip_metrics import closed_windows_job, demand_by_window_job, trips_by_window_job
 
 logger = logging.getLogger(__name__)
 
+Command = Callable[[SparkSession, Namespace], None]
+
 STREAMS = {
     "trips": medallion_job,
     "trips-once": dedup_job,
     "trip-updates": upsert_job,
     "trips-by-window": trips_by_window_job,
+    "demand-by-window": demand_by_window_job,
     "closed-windows": closed_windows_job,
     "transit": TransitMedallion,
 }
@@ -115,29 +118,40 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         job.drain()
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run one ready-made query over a data folder."""
-    result = named_queries()[options.query](spark, options.data_dir)
+def _put_out(result: DataFrame, options: Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL statement over the saved tables."""
+    Lakehouse.open(spark, options.root, options.name).register_tables()
+    _put_out(spark.sql(options.statement), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run one ready-made query over a data folder."""
+    _put_out(named_queries()[options.query](spark, options.data_dir), options)
+
+
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tripstrata", description="Bronze, silver and gold tables for trips and transit feeds.")
+    parser = ArgumentParser("tripstrata", description="Bronze, silver and gold tables for trips and transit feeds.")
     parser.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    lake, source, quartiles = (ArgumentParser(add_help=False) for _ in range(3))
+    lake, source, quartiles, output = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("root", help="the lakehouse's folder, on storage that every executor can reach")
     lake.add_argument("--name", default="cabs", help="the prefix of its three schemas (default: %(default)s)")
     source.add_argument("--source", default=DEFAULT_SOURCE, help="the label that raw rows carry in _source")
     quartiles.add_argument(
         "--exact", dest="rank_error", action="store_const", const=EXACT, default=RANK_ERROR, help="use exact quartiles"
     )
+    output.add_argument("--out", help="save the whole result as Parquet in this new folder")
+    output.add_argument("--rows", type=int, default=100, help="how many rows to print without --out")
 
-    def command(name: str, action: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+    def command(name: str, action: Command, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
         added.set_defaults(action=action)
         return added
@@ -157,11 +171,11 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, and look for files at an interval such as '1 minute'")
-    query = command("query", _query)
+    sql = command("sql", _sql, lake, output)
+    sql.add_argument("statement", help="such as 'SELECT * FROM cabs_gold.trips_by_hour'")
+    query = command("query", _query, output)
     query.add_argument("query", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="a folder with one <input>.parquet per input")
-    query.add_argument("--out", help="save the whole result as Parquet in this new folder")
-    query.add_argument("--rows", type=int, default=100, help="how many rows to print without --out")
     return parser
 
 

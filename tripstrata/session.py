@@ -1,14 +1,17 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. No result depends on them.
+
+They are only defaults: a value given by spark-submit, spark-defaults.conf or the caller wins.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
-# Defaults only: a value given by spark-submit, spark-defaults.conf or the caller wins.
-SQL_DEFAULTS = {
+_EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even if that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,52 +19,53 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that feeds only a few partitions writes them side by side instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # With a class loader of its own, a stream would compile all its code again each time that it starts.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # One machine lists its own folders faster than it can launch a job to list them.
-LOCAL_DEFAULTS = {
+_ON_ONE_MACHINE = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+_borrowing = RLock()
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def _apply_defaults(spark: SparkSession, more: Mapping[str, str]) -> list[str]:
+    defaults = {**_EVERYWHERE, **more}
+    if runs_locally(spark):
+        defaults |= _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, defaults[key])
     return unset
 
 
 @contextmanager
-def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, give these values to the settings that the session has left unset."""
-    borrowed = _set_if_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+def tuned(spark: SparkSession, more: Mapping[str, str]) -> Iterator[None]:
+    """Apply the defaults and `more` inside the block only. A stream that starts there keeps its own copy."""
+    with _borrowing:
+        borrowed = _apply_defaults(spark, more)
+        try:
+            yield
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)
 
 
 def build_session(
     app_name: str = "tripstrata", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Leave `master` unset under spark-submit.
-
-    No result depends on these settings, so every job also accepts a session built elsewhere.
-    """
+    """Start a session with the defaults. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-
-    _set_if_unset(spark, SQL_DEFAULTS)
-    if runs_locally(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        _set_if_unset(spark, LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores})
+    _apply_defaults(spark, {})
     return spark

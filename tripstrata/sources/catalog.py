@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from tripstrata.functions.quoting import literal, quoted
+from tripstrata.functions.quoting import all_quoted, literal, quoted
 from tripstrata.sources import files
+from tripstrata.sources.layout import NULL_PARTITION
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -22,6 +26,44 @@ def register_parquet(spark: SparkSession, schema: str, table: str, path: str) ->
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(schema)}.{quoted(table)} USING parquet LOCATION {location}")
 
 
+def register_table(
+    spark: SparkSession,
+    name: str,
+    columns: StructType,
+    partition_by: Sequence[str],
+    folder: str,
+    file_format: str = "parquet",
+) -> None:
+    """Like `register_parquet`, with known columns. The partitions still have to be added."""
+    split = f"PARTITIONED BY ({', '.join(all_quoted(partition_by))})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING {file_format} {split} LOCATION {literal(folder)}"
+    )
+
+
+def unregister_table(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog. A managed table is refused, because Spark would delete its files too."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def partition_clause(partition: str) -> str:
+    """A partition's folder name as SQL."""
+    levels = (level.split("=", 1) for level in partition.split("/"))
+    values = (f"{quoted(name)} = {'NULL' if value == NULL_PARTITION else literal(value)}" for name, value in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -> None:
+    """Tell the catalog the folder of each of some partitions, and make it list the table's files anew."""
+    if folders:
+        clauses = (f"{partition_clause(partition)} LOCATION {literal(folders[partition])}" for partition in folders)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    spark.catalog.refreshTable(name)
+
+
 def list_schemas(spark: SparkSession, pattern: str = "*") -> list[str]:
     """The names of the schemas that match a pattern."""
     return sorted(row.namespace for row in spark.sql(f"SHOW SCHEMAS LIKE {literal(pattern)}").collect())

@@ -39,11 +39,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _matches(spark: SparkSession, path: str, levels: list[str]) -> list[str]:
+    system, pattern = locate(spark, "/".join([path, *levels]))
+    found = (entry.getPath().toString() for entry in system.globStatus(pattern) or [])
+    return sorted("/".join(match.split("/")[-len(levels) :]) for match in found)
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what a folder holds."""
+    return _matches(spark, path, ["*"])
+
+
 def partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
     """The `column=value` folders `depth` levels below a path, relative to it and sorted."""
-    system, pattern = locate(spark, path + "/*=*" * depth)
-    found = system.globStatus(pattern) or []
-    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+    return _matches(spark, path, ["*=*"] * depth)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -67,5 +67,18 @@ class Lakehouse:
         """A table with versions, for merges."""
         return SnapshotTable(*self._address(layer, name), layout)
 
+    def register_tables(self) -> list[str]:
+        """Make every saved table readable with SQL, versioned ones as they are now, and return their names."""
+        candidates = [
+            kind(layer, name)
+            for layer in LAYERS
+            for name in files.entries(self.spark, f"{self.root}/{layer}")
+            for kind in (self.table, self.snapshot_table)
+        ]
+        saved = [table for table in candidates if table.exists()]
+        for table in saved:
+            table.register()
+        return [table.name for table in saved]
+
     def _address(self, layer: str, name: str) -> tuple[SparkSession, str, str]:
         return self.spark, f"{self.schema(layer)}.{name}", f"{self.root}/{layer}/{name}"

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.operators.frames import conform, empty_frame
-from tripstrata.sources import files
+from tripstrata.sources import catalog, files
 from tripstrata.sources.layout import UNPARTITIONED, Layout
 
 
@@ -104,6 +104,20 @@ class SnapshotTable:
         """Make a version equal to an earlier one, without reading or writing a row, and return its number."""
         return self._versions.append(self._note(version))
 
+    def register(self) -> None:
+        """Point the table's name in the session's catalog at the current version, for reading with SQL."""
+        note = self._note()
+        folders = self._folders(note, note["writes"])
+        partition_by = [level.partition("=")[0] for level in min(folders, default="").split("/") if level]
+        home = folders.pop("", f"{self.path}/empty")
+        files.make_folder(self.spark, home)
+        catalog.unregister_table(self.spark, self.name)
+        catalog.register_table(self.spark, self.name, StructType.fromJson(note["schema"]), partition_by, home)
+        catalog.add_partitions(self.spark, self.name, folders)
+
+    def _folders(self, note: dict[str, Any], partitions: Collection[str]) -> dict[str, str]:
+        return {name: f"{self.path}/data/write_id={note['writes'][name]}/{name}" for name in sorted(partitions)}
+
     def _note(self, version: int | None = None) -> dict[str, Any]:
         return self._versions.read(self.version() if version is None else version)
 
@@ -118,7 +132,6 @@ class SnapshotTable:
         schema = StructType.fromJson(note["schema"])
         if not partitions:
             return empty_frame(self.spark, schema)
-        data = f"{self.path}/data"
-        folders = [f"{data}/write_id={note['writes'][partition]}/{partition}" for partition in sorted(partitions)]
         reader = self.spark.read.schema(StructType([*schema, StructField("write_id", StringType())]))
-        return reader.option("basePath", data).parquet(*folders).selectExpr(*all_quoted(schema.names))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*self._folders(note, partitions).values())
+        return rows.selectExpr(*all_quoted(schema.names))

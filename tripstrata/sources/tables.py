@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from tripstrata.functions.quoting import all_quoted, literal, quoted
+from tripstrata.functions.quoting import all_quoted
 from tripstrata.operators.frames import conform, empty_frame
-from tripstrata.sources import files
+from tripstrata.sources import catalog, files
 from tripstrata.sources.layout import NULL_PARTITION, UNPARTITIONED, Layout
 
 # Tracking the least and greatest file path costs a tenth of a write. Scans skip by its dictionary anyway.
@@ -33,12 +33,6 @@ class SchemaMismatch(ValueError):
         super().__init__(f"cannot append to {table}: {problems}")
 
 
-def _partition_clause(partition: str) -> str:
-    levels = (level.split("=", 1) for level in partition.split("/"))
-    values = (f"{quoted(name)} = {'NULL' if value == NULL_PARTITION else literal(value)}" for name, value in levels)
-    return f"PARTITION ({', '.join(values)})"
-
-
 @dataclass(frozen=True)
 class _CatalogTable:
     spark: SparkSession
@@ -55,6 +49,10 @@ class _CatalogTable:
         """Whether the table has been written."""
         return self._definitions.last_number() > 0
 
+    def register(self) -> None:
+        """Make sure that the session's catalog knows the table."""
+        self._definition()
+
     def read(self) -> DataFrame:
         """The table's rows, with the columns in the order in which they were written."""
         columns = self._schema().names
@@ -75,13 +73,8 @@ class _CatalogTable:
         if definition is None:
             raise FileNotFoundError(f"{self.name} has not been written to {self.path}")
         if not self.spark.catalog.tableExists(self.name):
-            columns = StructType.fromJson(definition["schema"]).toDDL()
-            partition_by = ", ".join(all_quoted(definition["partition_by"]))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.file_format} "
-                + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
-                + f"LOCATION {literal(self.path)}"
-            )
+            columns, partition_by = StructType.fromJson(definition["schema"]), definition["partition_by"]
+            catalog.register_table(self.spark, self.name, columns, partition_by, self.path, self.file_format)
             if partition_by:
                 self.spark.catalog.recoverPartitions(self.name)
         return definition
@@ -90,10 +83,7 @@ class _CatalogTable:
         return StructType.fromJson(self._definition()["schema"])
 
     def _register_partitions(self, partitions: Collection[str]) -> None:
-        if partitions:
-            clauses = " ".join(_partition_clause(partition) for partition in sorted(partitions))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
-        self.spark.catalog.refreshTable(self.name)
+        catalog.add_partitions(self.spark, self.name, {name: f"{self.path}/{name}" for name in partitions})
 
 
 class Table(_CatalogTable):
@@ -149,14 +139,14 @@ class Table(_CatalogTable):
         if strays := filled - set(partitions):
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
         emptied = set(partitions) - filled
-        numeric_nulls = {f"{field.name}={NULL_PARTITION}" for field in schema if isinstance(field.dataType, NumericType)}
-        if any(numeric_nulls.intersection(partition.split("/")) for partition in emptied):
+        numeric = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+        if any(f"{name}={NULL_PARTITION}" in partition.split("/") for name in numeric for partition in emptied):
             raise ValueError("Spark cannot empty the null partition of a numeric column; use a SnapshotTable")
         self._replacing(rows, "dynamic").save(self.path)
         # A dynamic overwrite passes over a partition that receives no rows.
         nothing = empty_frame(self.spark, rows.drop(*self.layout.columns).schema)
-        for partition in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_clause(partition)} TABLE {{rows}}", rows=nothing)
+        for clause in map(catalog.partition_clause, emptied):
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} TABLE {{rows}}", rows=nothing)
         self._register_partitions(filled)
 
 
@@ -173,7 +163,7 @@ class BatchTable(_CatalogTable):
         if not self.exists():
             schema = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema
             self._define(schema, ["batch_id", *self.layout.columns], {})
-        self._definition()
+        self.register()
         if self.layout.columns:
             inside = files.partition_folders(self.spark, f"{self.path}/{batch}", len(self.layout.columns))
             self._register_partitions([f"{batch}/{partition}" for partition in inside])
@@ -211,11 +201,11 @@ class SinkTable(_CatalogTable):
         """A writer that appends a stream to the table."""
         if not self.exists():
             self._define(stream.schema, (), {})
-        self._definition()
+        self.register()
         return stream.writeStream.format(self.file_format).outputMode("append").option("path", self.path)
 
     def read(self) -> DataFrame:
         """The rows that the stream has committed so far."""
-        self._definition()
+        self.register()
         self.spark.catalog.refreshTable(self.name)
         return super().read()

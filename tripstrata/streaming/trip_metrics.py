@@ -21,6 +21,7 @@ from tripstrata.streaming.watermarks import STATE_ON_DISK, closed_hours
 from tripstrata.trips.cleaning import PICKUP, valid_trips
 from tripstrata.trips.fares import fare_outliers
 from tripstrata.trips.marts import BY_DISTANCE, add_totals, mart_totals, present_mart
+from tripstrata.trips.zones import read_zone_lookup
 
 _BY_WINDOW_MONTH = Layout(("window_month",))
 
@@ -59,8 +60,13 @@ def trips_by_window_job(lake: Lakehouse) -> StreamJob:
     return _counting_job(lake, "trips_by_window", count, lambda: table.read().drop("window_month", "fare_sum"))
 
 
-def demand_by_window_job(lake: Lakehouse, zones: DataFrame) -> StreamJob:
-    """Keep trips per clock hour and named pickup zone in `demand_by_window`. A late trip revises its hour."""
+def demand_by_window_job(lake: Lakehouse, zones: DataFrame | None = None) -> StreamJob:
+    """Keep trips per clock hour and named pickup zone in `demand_by_window`. A late trip revises its hour.
+
+    Names come from the landed lookup unless `zones` is given.
+    """
+    if zones is None:
+        zones = read_zone_lookup(lake.spark, TripTables(lake).zones_landing)
     table = lake.snapshot_table("gold", "demand_by_window", _BY_WINDOW_MONTH)
     key = ["window_month", "window_start", "pulocationid"]
 
