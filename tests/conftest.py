@@ -35,7 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    session = build_session("tests", "local[4]", settings)
+    four_cores_and_two_attempts = "local[4,2]"
+    session = build_session("tests", four_cores_and_two_attempts, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.samples import FEBRUARY, ZONES, frame, trip, update
@@ -145,6 +147,18 @@ def test_a_resumed_run_repeats_only_the_task_that_failed(spark, tables):
     assert len(tables.read_all()) == 7
 
 
+def test_tasks_that_die_halfway_lose_and_double_no_row(spark, tables, generated_data):
+    def survives(pickup):
+        if TaskContext.get().attemptNumber() == 0 and pickup is not None and (pickup.month, pickup.day) == (3, 15):
+            raise RuntimeError("executor lost")
+        return True
+
+    raw = read_dataset(spark, generated_data, "trips")
+    fragile = raw.where(F.udf(survives, "boolean").asNondeterministic()("tpep_pickup_datetime"))
+    silver.write_silver(tables, fragile)
+    assert_silver_equals_a_fresh_run(tables, raw)
+
+
 def test_reloading_a_month_equals_a_rebuild_and_shows_gold_to_be_stale(spark, tables):
     january = [trip(1), trip(2, "2024-02-01 00:05"), trip(3, fare_amount=-1.0)]
     withdrawn = [trip(4, "2024-02-02 08:00", file_month=FEBRUARY), trip(5, seconds=0, file_month=FEBRUARY)]

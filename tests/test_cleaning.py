@@ -53,15 +53,18 @@ def test_strict_rules_name_the_missing_measure(spark):
 
 def test_times_are_read_as_utc_across_a_clock_change_and_midnight(spark):
     raw = frame(spark, "trips", [trip(1, "2024-03-10 01:50", seconds=4800), trip(2, "2024-01-15 23:55:00.250")])
-    assert rows_of(cleaning.with_trip_times(raw).select("trip_id", "pickup_ts", "pickup_date", "trip_duration_min")) == [
+    timed = cleaning.with_trip_times(raw)
+    assert rows_of(timed.select("trip_id", "pickup_ts", "pickup_date", "trip_duration_min")) == [
         (1, datetime(2024, 3, 10, 1, 50), date(2024, 3, 10), 80.0),
         (2, datetime(2024, 1, 15, 23, 55, 0, 250_000), date(2024, 1, 15), 10.0),
     ]
 
 
 def test_a_trip_repeats_only_within_its_monthly_file(spark):
-    landed = [("january-1", trip(1)), ("january-2", trip(1)), ("february", trip(1, file_month=FEBRUARY))]
-    first, second, third = (frame(spark, "trips", [row]).withColumn("_source_file", F.lit(name)) for name, row in landed)
+    first, second, third = (
+        frame(spark, "trips", [row]).withColumn("_source_file", F.lit(name))
+        for name, row in [("january-1", trip(1)), ("january-2", trip(1)), ("february", trip(1, file_month=FEBRUARY))]
+    )
     in_parts = cleaning.clean_trips(first.union(second).union(third))
     assert rows_of(in_parts.select("_source_file")) == [("february",), ("january-1",)]
     without_month = cleaning.clean_trips(first.union(first).union(third).drop("file_month"))

@@ -11,7 +11,7 @@ from tripstrata.cli import main, named_queries
 def test_a_lakehouse_is_built_checked_and_corrected(spark, tmp_path, capsys):
     trips = [trip(1), trip(2, fare_amount=0.0), trip(3, file_month=FEBRUARY)]
     data = write_data_folder(tmp_path, trips=trips, zones=ZONES, trip_updates=[update(1, trip(2))])
-    lake = [str(tmp_path / "lake"), "--name", "by_hand"]
+    lake = [str(tmp_path / "my lake"), "--name", "by_hand"]
     expected = tmp_path / "counts.json"
     expected.write_text(json.dumps({"trips_clean": 3, "trips_rejected": 0}))
 

@@ -72,4 +72,4 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """For each key, the row that comes last by `order`. Nulls come first."""
     values = all_quoted(name for name in rows.columns if name not in key)
     latest = rows.groupBy(*all_quoted(key)).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_kept"))
-    return latest.selectExpr(*[f"_kept.{column}" if column in values else column for column in all_quoted(rows.columns)])
+    return latest.selectExpr(*[f"_kept.{name}" if name in values else name for name in all_quoted(rows.columns)])

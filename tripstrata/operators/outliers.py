@@ -135,7 +135,8 @@ def trim_until_stable(
     low, high = float("-inf"), float("inf")
     while fences.value_count:
         low, high = max(low, fences.lower_bound), min(high, fences.upper_bound)
-        tighter = draw_fences(counts.where(F.col("value").between(low, high)), "value", EXACT, reach, "count", usual_range)
+        remaining = counts.where(F.col("value").between(low, high))
+        tighter = draw_fences(remaining, "value", EXACT, reach, "count", usual_range)
         removed = fences.value_count - tighter.value_count
         yield fences, removed
         if not removed:

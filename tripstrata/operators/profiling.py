@@ -129,9 +129,8 @@ def check_impact(rows: DataFrame, checks: Sequence[Rule]) -> DataFrame:
     described = []
     for check in checks:
         affected = F.count_if(check.broken)
-        described.append(
-            {"check_name": F.lit(check.name), "affected_rows": affected, "affected_pct": percent(affected, F.count("*"))}
-        )
+        share = percent(affected, F.count("*"))
+        described.append({"check_name": F.lit(check.name), "affected_rows": affected, "affected_pct": share})
     return aggregate_lines(rows, described)
 
 

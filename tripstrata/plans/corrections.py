@@ -67,7 +67,8 @@ def changed_trips(before: DataFrame, after: DataFrame, among: DataFrame | None =
         )
     )
     change = "CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted' ELSE 'updated' END"
-    return per_trip.where("differs").selectExpr(*TRIP, f"{change} AS change", "rows_before", "fare_before", "fare_after")
+    changed = per_trip.where("differs")
+    return changed.selectExpr(*TRIP, f"{change} AS change", "rows_before", "fare_before", "fare_after")
 
 
 def correct_silver(tables: TripTables, updates: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> None:

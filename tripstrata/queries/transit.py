@@ -83,7 +83,9 @@ def transit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(feed, feed.keep_everything, feed.route_delays, data_dir)
 
 
-def transit_current_alerts(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 4, 2, 12)) -> DataFrame:
+def transit_current_alerts(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 4, 2, 12)
+) -> DataFrame:
     """The current version of every alert per affected route, and whether it applies at a moment."""
     feed = AlertFeed(Lakehouse.scratch(spark))
     return active_at(_kept(feed, feed.keep_everything, feed.by_route, data_dir), moment)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -14,8 +15,10 @@ from tripstrata.sources.layout import NULL_PARTITION
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create a schema if it is missing. One of that name that lies elsewhere is refused: its tables are others."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
-    found = spark.catalog.getDatabase(schema).locationUri
+    if not spark.catalog.databaseExists(schema):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
+        return
+    found = unquote(spark.catalog.getDatabase(schema).locationUri)
     if files.absolute(spark, found) != files.absolute(spark, location):
         raise ValueError(f"schema {schema} already lies at {found}, not at {location}")
 

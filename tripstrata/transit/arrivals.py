@@ -14,9 +14,9 @@ PREDICTION_ORDER = ("reported_at", "message_id", "list_position")
 
 def predictions(messages: DataFrame) -> DataFrame:
     """One row per listed prediction that has a journey, a stop and a time of reporting."""
-    listed = messages.where("run_id IS NOT NULL AND reported_at IS NOT NULL").select(
-        "message_id", "reported_at", "run_id", "route_id", F.posexplode("stop_time_updates").alias("list_position", "stop")
-    )
+    usable = messages.where("run_id IS NOT NULL AND reported_at IS NOT NULL")
+    stops = F.posexplode("stop_time_updates").alias("list_position", "stop")
+    listed = usable.select("message_id", "reported_at", "run_id", "route_id", stops)
     return listed.select("*", "stop.*").drop("stop").where("stop_sequence IS NOT NULL")
 
 
