@@ -12,6 +12,7 @@ from tripstrata.plans.bronze import DEFAULT_SOURCE, land_zones
 from tripstrata.plans.corrections import current_trips
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.queries.streams import stream_bronze_ingest
+from tripstrata.session import stream_settings
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.landing import LINEAGE_COLUMNS
 from tripstrata.streaming import trip_changes, trip_layers, trip_metrics
@@ -70,6 +71,12 @@ def test_the_settings_of_a_stream_do_not_leak_into_the_session(spark, lake):
     assert spark.conf.getAll == before
 
 
+def test_starting_a_stream_does_not_change_how_other_threads_write(spark):
+    bare = spark.newSession()
+    with stream_settings(bare, {}):
+        assert bare.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_month_in_pieces_and_a_crash_double_nothing_in_any_layer(spark, lake):
     tables = TripTables(lake, streamed=True)
     land_zones(tables, frame(spark, "zones", ZONES))

@@ -19,8 +19,6 @@ _EVERYWHERE = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that feeds only a few partitions writes them side by side instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # With a class loader of its own, a stream would compile all its code again each time that it starts.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # One machine lists its own folders faster than it can launch a job to list them.
@@ -37,21 +35,30 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _apply_defaults(spark: SparkSession, more: Mapping[str, str]) -> list[str]:
-    defaults = {**_EVERYWHERE, **more}
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    # With a class loader of its own, a stream would compile all its code again each time that it starts.
+    defaults = {"spark.sql.artifact.isolation.enabled": "false"}
     if runs_locally(spark):
-        defaults |= _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, defaults[key])
+        spark.conf.set(key, settings[key])
     return unset
 
 
 @contextmanager
-def tuned(spark: SparkSession, more: Mapping[str, str]) -> Iterator[None]:
-    """Apply the defaults and `more` inside the block only. A stream that starts there keeps its own copy."""
+def stream_settings(spark: SparkSession, more: Mapping[str, str]) -> Iterator[None]:
+    """Apply the defaults for streams, and `more`, inside the block. A stream that starts there keeps a copy.
+
+    Other threads of the session see them come and go. So they must not include a setting that Spark
+    reads both when it plans a job and when it runs it, such as the number of concurrent file writers.
+    """
     with _borrowing:
-        borrowed = _apply_defaults(spark, more)
+        borrowed = _set_if_unset(spark, _stream_defaults(spark) | dict(more))
         try:
             yield
         finally:
@@ -67,5 +74,5 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _apply_defaults(spark, {})
+    _set_if_unset(spark, _EVERYWHERE | _stream_defaults(spark) | (_ON_ONE_MACHINE if runs_locally(spark) else {}))
     return spark

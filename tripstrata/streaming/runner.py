@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.session import tuned
+from tripstrata.session import stream_settings
 from tripstrata.sources import files, schemas
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.tables import SinkTable
@@ -48,7 +48,7 @@ class StreamJob:
         else:
             writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.sink)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with tuned(self.stream.sparkSession, self.settings):
+        with stream_settings(self.stream.sparkSession, self.settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def drain(self) -> None:
