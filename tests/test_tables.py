@@ -147,6 +147,7 @@ def test_a_replayed_micro_batch_replaces_itself(spark, lake):
         assert rows_of(table.append_batch(frame(spark, SCHEMA, [(1, 4)]), 1)) == [(1, 4)]
     assert rows_of(table.read()) == [(1, 1), (1, 4), (2, 2), (None, 3)]
     assert rows_of(table.saved_before(1, like=frame(spark, "day int", [(1,), (None,)]))) == [(1, 1), (None, 3)]
+    assert table.saved_before(1, like=frame(spark, "day int", [(9,)])) is None
 
 
 def test_a_failed_write_leaves_a_versioned_table_whole(spark, lake):

@@ -176,7 +176,7 @@ class BatchTable(_CatalogTable):
         return self._batches("true")
 
     def saved_before(self, batch_id: int, like: DataFrame) -> DataFrame | None:
-        """What earlier micro-batches saved, if there were any, narrowed to the values that occur in `like`.
+        """What earlier micro-batches saved under the values that occur in `like`, or None if that is nothing.
 
         Give `like` only columns with few values, such as dates. They prune partitions and row groups.
         """
@@ -188,7 +188,7 @@ class BatchTable(_CatalogTable):
             values = {row[place] for row in occurring}
             wanted = F.col(name).isin(sorted(values - {None}))
             earlier = earlier.where(wanted | F.isnull(name) if None in values else wanted)
-        return earlier
+        return None if earlier.isEmpty() else earlier
 
     def _batches(self, condition: str) -> DataFrame:
         return super().read().where(condition).drop("batch_id")

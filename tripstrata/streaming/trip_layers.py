@@ -1,8 +1,8 @@
 """Bronze, silver and gold over a stream of landed trip files.
 
 No trip is too late here, so there is no watermark and no state store. Repeats across micro-batches
-are found in the saved clean table instead, in just the months and dates that a micro-batch touches.
-When a month arrives in one piece, that is nothing.
+are found in the saved clean table instead. A micro-batch scans only its own months and dates there,
+and shuffles only the rows of its own trip ids. When a month arrives in one piece, that is nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from tripstrata.operators.dedup import unseen_rows
 from tripstrata.operators.frames import stack
+from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.merge import with_keys
 from tripstrata.operators.rules import Rule
 from tripstrata.plans.bronze import DEFAULT_SOURCE
 from tripstrata.plans.refresh import RunningMarts
@@ -31,6 +33,8 @@ def append_clean(table: BatchTable, raw: DataFrame, batch_id: int, rules: Sequen
     """Append the clean trips of a micro-batch that the table does not hold yet, and return them."""
     valid = valid_trips(raw, rules)
     seen = table.saved_before(batch_id, like=with_trip_times(valid).select("file_month", "pickup_date"))
+    if seen is not None:
+        seen = with_keys(seen, broadcast_if_small(valid.select("trip_id")))
     return table.append_batch(with_trip_times(unseen_rows(valid, seen, ignore=LINEAGE_COLUMNS)), batch_id)
 
 
