@@ -47,11 +47,12 @@ def enrich(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, column
     return rows.join(entries, F.expr(f"{quoted(key)} = _lookup_key"), "left").drop("_lookup_key")
 
 
-def join_segments(rows: DataFrame, segments: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_segments(rows: DataFrame, segments: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its segment, with null as a segment of its own.
 
     `segments` is a saved or staged frame with one row per segment.
     """
     aliases = {name: f"_segment_{place}" for place, name in enumerate(by)}
     same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    return rows.join(broadcast_if_small(segments.withColumnsRenamed(aliases)), F.expr(same)).drop(*aliases.values())
+    renamed = broadcast_if_small(segments.withColumnsRenamed(aliases))
+    return rows.join(renamed, F.expr(same), how).drop(*aliases.values())
