@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.llm.decontamination import flag_contaminated, split_off_answers
 from tripstrata.llm.exact_dedup import exact_duplicates
+from tripstrata.llm.licenses import scan_licenses, train_classifier
 from tripstrata.llm.packing import cut_into_pieces, place_pieces
+from tripstrata.llm.quality import judge_quality
 from tripstrata.llm.sharding import shard_documents
 from tripstrata.llm.simhash import near_duplicates
 from tripstrata.llm.token_files import read_token_files, write_token_files
@@ -40,6 +43,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good."""
+    return read_as_stored(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as questions and answers."""
+    return split_off_answers(read_as_stored(spark, data_dir, "benchmark"))
+
+
 def sequence_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of at most one sequence, with their ids and the ids' checksum."""
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file(TOKENIZER))
@@ -52,6 +65,11 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_as_stored(spark, data_dir, "pages"), rules)
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items have leaked into it."""
+    return flag_contaminated(_documents(spark, data_dir), benchmark_items(spark, data_dir))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report from the files where each lies and what it holds."""
     folder = scratch_path(spark, "tokens")
@@ -84,3 +102,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays."""
     return exact_duplicates(_documents(spark, data_dir)).drop("text_hash")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its perplexity under a model of the good ones, and tell whether it stays."""
+    return judge_quality(_documents(spark, data_dir), trusted_ids(spark, data_dir)).drop("text_hash")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the license family that it declares, or `unknown`."""
+    docs = _documents(spark, data_dir)
+    return scan_licenses(docs, train_classifier(docs))
