@@ -1,8 +1,7 @@
-"""K-means in a few dimensions, with very few passes over the data.
+"""K-means in a few dimensions.
 
-One pass reduces the points to the weighted cells of a bounded grid. Many starts are tried on that
-summary, which guards against a poor local optimum at no cost in passes. Lloyd's iteration over all
-points then finishes from the best start, usually in one more pass.
+Spark ML's k-means runs over all points from several starts, which guards against a poor local optimum.
+Lloyd's iteration then finishes from the best one, so that ties, sizes and means are exact.
 """
 
 from __future__ import annotations
@@ -11,18 +10,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.quoting import all_quoted
 
-# A grid with more occupied cells than this is made coarser; no point is ever left out of it.
-MAX_CELLS = 20_000
-_STARTS = 12
-_STEPS_PER_START = 100
-# The grid is made finer while it hides more than this share of the clusters' own spread.
-_HIDDEN_SPREAD = 0.05
-
 Point = tuple[float, ...]
 
 
@@ -33,59 +27,18 @@ class Cluster(NamedTuple):
     size: int
 
 
-class _Grid(NamedTuple):
-    means: np.ndarray
-    weights: np.ndarray
-    hidden_spread: float
-
-
-def _summarise(points: DataFrame, columns: Sequence[str], width: float) -> _Grid | None:
-    names = all_quoted(columns)
-    cells = points.groupBy(*[F.expr(f"floor({name} / double('{width!r}'))") for name in names]).agg(
-        F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS mean"),
-        F.expr("count(*) AS weight"),
-        F.expr(f"{' + '.join(f'var_pop({name})' for name in names)} AS spread"),
-    )
-    found = cells.select("mean", "weight", "spread").orderBy("mean").take(MAX_CELLS + 1)
-    if len(found) > MAX_CELLS:
-        return None
-    weights = np.array([cell.weight for cell in found], dtype=float)
-    weights /= weights.sum() or 1
-    return _Grid(np.array([cell.mean for cell in found]), weights, weights @ [cell.spread for cell in found])
-
-
-def _squared_distances(means: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((means[:, [axis]] - centres[:, axis]) ** 2 for axis in range(means.shape[1]))
-
-
-def _one_start(grid: _Grid, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ seeding (Arthur and Vassilvitskii, 2007) and Lloyd's iteration on the cells."""
-    means, weights = grid.means, grid.weights
-    centres = means[[random.choice(len(means), p=weights)]]
-    while len(centres) < k and (pull := weights * _squared_distances(means, centres).min(axis=1)).any():
-        centres = np.vstack([centres, means[random.choice(len(means), p=pull / pull.sum())]])
-    for _ in range(_STEPS_PER_START):
-        nearest = _squared_distances(means, centres).argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, shares @ means / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ _squared_distances(means, centres).min(axis=1), centres
-
-
-def _best_start(points: DataFrame, columns: Sequence[str], k: int, width: float, seed: int) -> list[Point]:
-    while (grid := _summarise(points, columns, width)) is None:
-        width *= 2
-    if not len(grid.means):
-        return []
-    random = np.random.default_rng(seed)
-    while grid is not None:
-        cost, centres = min((_one_start(grid, k, random) for _ in range(_STARTS)), key=lambda start: start[0])
-        if grid.hidden_spread <= max(_HIDDEN_SPREAD * cost, 1e-18):
-            break
-        width /= 4
-        grid = _summarise(points, columns, width)
-    return [tuple(centre) for centre in centres.tolist()]
+def _best_start(points: DataFrame, columns: Sequence[str], k: int, tolerance: float, starts: int) -> list[Point]:
+    # Equal points become one with a weight. Sorting them makes the random starts the same on every run.
+    weighted = points.groupBy(F.array(*all_quoted(columns)).alias("point")).count().sortWithinPartitions("point")
+    features = weighted.select(array_to_vector(F.col("point")).alias("features"), "count").persist()
+    try:
+        if features.isEmpty():
+            return []
+        learners = (KMeans(k=k, seed=start, tol=tolerance / 2, weightCol="count") for start in range(starts))
+        best = min((learner.fit(features) for learner in learners), key=lambda model: model.summary.trainingCost)
+        return [tuple(centre.tolist()) for centre in best.clusterCenters()]
+    finally:
+        features.unpersist()
 
 
 def assign_clusters(points: DataFrame, columns: Sequence[str], centres: Sequence[Point]) -> DataFrame:
@@ -103,9 +56,9 @@ def assign_clusters(points: DataFrame, columns: Sequence[str], centres: Sequence
 
 
 def k_means(
-    points: DataFrame, columns: Sequence[str], k: int, cell_width: float = 0.2, tolerance: float = 0.02, seed: int = 0
+    points: DataFrame, columns: Sequence[str], k: int, tolerance: float = 0.02, starts: int = 4
 ) -> list[Cluster]:
-    """Find `k` clusters of finite points, or one per point if fewer than `k` points differ.
+    """Find `k` clusters of finite points, two or more, or one per point if fewer than `k` points differ.
 
     No cluster is empty, and each coordinate of a centre is within `tolerance` of its members' mean.
     Clusters are ordered by their last coordinate. The points are read more than once, so stage them.
@@ -113,7 +66,7 @@ def k_means(
     names = all_quoted(columns)
     # Clamping makes the mean of equal points exactly that point.
     mean = ", ".join(f"least(greatest(avg({name}), min({name})), max({name}))" for name in names)
-    centres = _best_start(points, columns, k, cell_width, seed)
+    centres = _best_start(points, columns, k, tolerance, starts)
     while centres:
         centres = sorted(set(centres), key=lambda centre: centre[::-1])
         assigned = assign_clusters(points, columns, centres)

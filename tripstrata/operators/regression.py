@@ -4,47 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tripstrata.sources.scratch import stage
+
 # Features whose squared correlation is this close to 1 lie on one line, up to rounding.
 _COLLINEAR = 1e-12
+_PRODUCTS = ("xx", "zz", "yy", "xz", "xy", "zy")
 
 
-def fit_plane(rows: DataFrame, target: str, x: str, z: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fit target = intercept + x_slope * x + z_slope * z, overall or per segment, in one pass.
-
-    Returns `row_count`, `target_mean`, the three coefficients and `rmse`. The last four are null when
-    no single plane fits best. Rows with a null or NaN in any of the three columns take no part. Moments
-    are taken about the mean, so precision does not fall as rows are added.
-    """
-    moments = (
-        rows.dropna(subset=[target, x, z])
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg(target).alias("target_mean"),
-            F.avg(x).alias("x_mean"),
-            F.avg(z).alias("z_mean"),
-            F.var_pop(x).alias("xx"),
-            F.var_pop(z).alias("zz"),
-            F.var_pop(target).alias("yy"),
-            F.covar_pop(x, z).alias("xz"),
-            F.covar_pop(x, target).alias("xy"),
-            F.covar_pop(z, target).alias("zy"),
-            ((F.min(x) < F.max(x)) & (F.min(z) < F.max(z))).alias("both_vary"),
-        )
+def _moments(segments: GroupedData, y: str, x: str, z: str, *more: Column) -> DataFrame:
+    names = {"x": x, "y": y, "z": z}
+    return segments.agg(
+        F.count("*").alias("row_count"),
+        *[F.avg(name).alias(f"{short}_mean") for short, name in names.items()],
+        *[F.covar_pop(names[a], names[b]).alias(a + b) for a, b in _PRODUCTS],
+        ((F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(z) < F.max(z))).alias("spread_out"),
+        *more,
     )
-    unique = f"row_count >= 3 AND both_vary AND xx * zz - xz * xz > {_COLLINEAR} * xx * zz"
+
+
+def _solve(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    unique = f"spread_out AND xx * zz - xz * xz > {_COLLINEAR} * xx * zz"
     slopes = moments.selectExpr("*", f"if({unique}, xx * zz - xz * xz, NULL) AS determinant").selectExpr(
         "*", "(xy * zz - zy * xz) / determinant AS x_slope", "(zy * xx - xy * xz) / determinant AS z_slope"
     )
     return slopes.select(
         *by,
         "row_count",
-        "target_mean",
-        F.expr("target_mean - x_slope * x_mean - z_slope * z_mean AS intercept"),
+        F.col("y_mean").alias("target_mean"),
+        F.expr("y_mean - x_slope * x_mean - z_slope * z_mean AS intercept"),
         "x_slope",
         "z_slope",
         F.expr("if(determinant IS NULL, NULL, sqrt(greatest(yy - x_slope * xy - z_slope * zy, 0))) AS rmse"),
     )
+
+
+def fit_plane(rows: DataFrame, target: str, x: str, z: str, by: Sequence[str] = ()) -> DataFrame:
+    """Fit target = intercept + x_slope * x + z_slope * z, overall or per segment, in one pass.
+
+    Returns `row_count`, `target_mean`, the three coefficients and `rmse`. The last four are null when
+    no single plane fits best. Rows with a null or NaN in any of the three columns take no part. Moments
+    are taken about the mean, so precision does not fall as rows are added.
+    """
+    return _solve(_moments(rows.dropna(subset=[target, x, z]).groupBy(*by), target, x, z), by)
+
+
+def fit_shrunk_planes(rows: DataFrame, target: str, x: str, z: str, by: str, prior_rows: float) -> DataFrame:
+    """`fit_plane` per segment, each drawn towards the plane of all rows. That one comes too, marked `overall`.
+
+    A segment is fitted as if it also held `prior_rows` rows that are spread like all rows together. So a
+    single row already moves its plane, and the more rows it has, the less the others matter.
+    """
+    complete = rows.dropna(subset=[target, x, z])
+    moments = stage(_moments(complete.rollup(by), target, x, z, (F.grouping(by) == 1).alias("overall")))
+    if prior := moments.where("overall").first():
+        own = F.col("row_count") / (F.col("row_count") + prior_rows)
+        apart = {short: F.col(f"{short}_mean") - prior[f"{short}_mean"] for short in "xyz"}
+        means = {f"{short}_mean": prior[f"{short}_mean"] + own * apart[short] for short in "xyz"}
+        products = {
+            a + b: own * F.col(a + b) + (1 - own) * (prior[a + b] + own * apart[a] * apart[b]) for a, b in _PRODUCTS
+        }
+        moments = moments.withColumns(means | products | {"spread_out": F.lit(prior.spread_out)})
+    return _solve(moments, [by, "overall"])

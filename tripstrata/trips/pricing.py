@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.clustering import Cluster, assign_clusters, k_means
-from tripstrata.operators.regression import fit_plane
+from tripstrata.operators.joins import join_segments
+from tripstrata.operators.regression import fit_plane, fit_shrunk_planes
 from tripstrata.trips.fares import FARE
 
-# The rate codes with prices of their own: metered, flat airport fare, far airport, out of town, agreed.
-RATE_CODES = (1, 2, 3, 4, 5)
-_OTHER_CODES = 0
-
 # A fare is suspect if it is off the expected one by more than this factor.
 SUSPECT_FACTOR = 2.0
 
 # Each refit leaves out the fares that are off the fit before it by more than the next of these factors.
 _REFIT_FACTORS = (SUSPECT_FACTOR, 1.5)
-_MIN_TRIPS_PER_TARIFF = 12
+# The overall tariff weighs as much as this many trips in the fit of each rate code.
+_PRIOR_TRIPS = 0.1
 _LOWEST_FARE = 0.01
 
 TYPE_FEATURES = {"log_distance": "trip_distance", "log_minutes": "trip_duration_min", "log_fare": FARE}
@@ -36,79 +32,51 @@ def fit_tariff(clean: DataFrame) -> DataFrame:
     )
 
 
-class Tariff(NamedTuple):
-    """A linear price."""
+@dataclass(frozen=True)
+class FareModel:
+    """A linear tariff for every rate code that was seen, and the `overall` one for any other."""
 
-    base_fare: float
-    per_mile: float = 0.0
-    per_minute: float = 0.0
+    tariffs: DataFrame
 
-    def sql(self) -> str:
-        """The price of a trip, as an expression."""
-        return f"{self.base_fare!r}D + {self.per_mile!r}D * trip_distance + {self.per_minute!r}D * trip_duration_min"
+    def score(self, clean: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+        """Add a positive `expected_fare`, and `suspect` if the fare is off by more than the factor.
 
+        Unlike a fence, this lets a long trip have a high fare. A model of no trips gives no rows.
+        """
+        overall = self.tariffs.where("overall").first()
+        priced = join_segments(clean, self.tariffs.where("NOT overall").drop("overall"), ["ratecodeid"], "left")
+        tariff = F.coalesce("tariff", F.lit(overall.tariff if overall else [0.0] * 3))
+        price = tariff[0] + tariff[1] * F.col("trip_distance") + tariff[2] * F.col("trip_duration_min")
+        expected = F.greatest(price, F.lit(_LOWEST_FARE))
+        suspect = ~F.col(FARE).between(expected / factor, expected * factor)
+        scored = priced.withColumns({"expected_fare": expected, "suspect": suspect}).drop("tariff")
+        return scored if overall else scored.limit(0)
 
-@dataclass(frozen=True)
-class FareModel:
-    """A tariff for each rate code that had enough trips, and one for all other trips."""
-
-    tariffs: Mapping[int, Tariff]
-    fallback: Tariff
-
-    def expected_fare(self) -> Column:
-        """What a clean trip should cost. It is positive whatever the rate code."""
-        price = self.fallback.sql()
-        for code, tariff in self.tariffs.items():
-            price = f"if(ratecodeid = {code}, {tariff.sql()}, {price})"
-        return F.expr(f"greatest({price}, {_LOWEST_FARE}D)")
-
-    def misses_by(self, factor: float) -> Column:
-        """True if a trip's fare is below or above the expected one by more than a factor."""
-        expected = self.expected_fare()
-        return ~F.col(FARE).between(expected / factor, expected * factor)
-
-    def score(self, clean: DataFrame) -> DataFrame:
-        """Add `expected_fare` and `suspect`. Unlike a fence, this lets a long trip have a high fare."""
-        return clean.withColumns({"expected_fare": self.expected_fare(), "suspect": self.misses_by(SUSPECT_FACTOR)})
-
-
-def _fit_per_rate_code(trips: DataFrame) -> FareModel | None:
-    coded = trips.withColumn("code", F.expr(f"if(ratecodeid IN {RATE_CODES}, ratecodeid, {_OTHER_CODES})"))
-    fits = fit_plane(coded, FARE, "trip_distance", "trip_duration_min", by=["code"]).collect()
-    if not fits:
-        return None
-    tariffs = {
-        fit.code: Tariff(fit.intercept, fit.x_slope, fit.z_slope)
-        for fit in fits
-        if fit.intercept is not None and fit.row_count >= _MIN_TRIPS_PER_TARIFF
-    }
-    commonest = max(fits, key=lambda fit: (fit.row_count, fit.code))
-    fallback = tariffs.pop(_OTHER_CODES, None) or tariffs.get(commonest.code) or Tariff(commonest.target_mean)
-    return FareModel(tariffs, fallback)
-
-
-def learn_fare_model(clean: DataFrame) -> FareModel | None:
-    """Learn a tariff per rate code, or None without trips. The trips are read three times, so save them first.
+
+def _fit_per_rate_code(trips: DataFrame) -> FareModel:
+    fits = fit_shrunk_planes(trips, FARE, "trip_distance", "trip_duration_min", "ratecodeid", _PRIOR_TRIPS)
+    tariff = "if(intercept IS NULL, array(target_mean, 0, 0), array(intercept, x_slope, z_slope)) AS tariff"
+    return FareModel(fits.selectExpr("ratecodeid", "overall", tariff))
+
+
+def learn_fare_model(clean: DataFrame) -> FareModel:
+    """Learn a tariff per rate code. The trips are read three times, so save them first.
 
     Capture errors would bend a least-squares fit towards themselves, so it is repeated without the
     fares that it explains worst.
     """
     model = _fit_per_rate_code(clean)
-    if model is None:
-        return None
     for factor in _REFIT_FACTORS:
-        if refitted := _fit_per_rate_code(clean.where(~model.misses_by(factor))):
-            model = replace(refitted, tariffs={**model.tariffs, **refitted.tariffs})
+        refitted = _fit_per_rate_code(model.score(clean, factor).where("NOT suspect"))
+        if not refitted.tariffs.isEmpty():
+            model = refitted
     return model
 
 
 def score_month(clean: DataFrame, month: date) -> DataFrame:
     """Score one monthly file's trips with a model of the files before it. Without those there are no rows."""
     filed = F.col("file_month")
-    model = learn_fare_model(clean.where(filed < month))
-    if model is None:
-        return FareModel({}, Tariff(_LOWEST_FARE)).score(clean.limit(0))
-    return model.score(clean.where(filed == month))
+    return learn_fare_model(clean.where(filed < month)).score(clean.where(filed == month))
 
 
 def with_type_features(clean: DataFrame) -> DataFrame:
