@@ -67,8 +67,10 @@ def test_a_trip_repeats_only_within_its_monthly_file(spark):
     )
     in_parts = cleaning.clean_trips(first.union(second).union(third))
     assert rows_of(in_parts.select("_source_file")) == [("february",), ("january-1",)]
-    without_month = cleaning.clean_trips(first.union(first).union(third).drop("file_month"))
-    assert rows_of(without_month.select("_source_file")) == [("february",), ("january-1",)]
+    without_month = first.union(first).union(third).drop("file_month")
+    per_file = cleaning.clean_trips(without_month, ignore=cleaning.WITHIN_EACH_FILE)
+    assert rows_of(per_file.select("_source_file")) == [("february",), ("january-1",)]
+    assert cleaning.clean_trips(without_month).count() == 1
 
 
 def test_cleaning_twice_changes_nothing(spark, awkward_data):

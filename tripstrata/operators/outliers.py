@@ -1,7 +1,7 @@
 """Outliers by Tukey's fences: values more than `reach` interquartile ranges beyond a quartile.
 
 A `rank_error` of 0 asks for exact quartiles, which are the same on every cluster. Any other value
-allows a one-pass sketch to be off by that share of the rows.
+lets them be off by that share of the rows, which can save passes.
 """
 
 from __future__ import annotations
@@ -58,25 +58,12 @@ class Fences:
         return [F.lit(getattr(self, name)).cast("double").alias(name) for name in names]
 
 
-def _sketched(rows: DataFrame, column: str, by: Sequence[str], rank_error: float) -> DataFrame:
-    value = finite(column)
-    quartiles = sketch(value, QUARTILES, rank_error)
-    return for_sketching(rows).groupBy(*by).agg(F.count(value).alias("value_count"), quartiles.alias("quantiles"))
-
-
 def _with_bounds(quartiles: DataFrame, reach: float) -> DataFrame:
     named = quartiles.selectExpr("*", "quantiles[0] AS q1", "quantiles[1] AS q3").drop("quantiles")
     margin = f"double('{reach!r}') * (q3 - q1)"
     return named.selectExpr("*", "q3 - q1 AS iqr", f"q1 - {margin} AS lower_bound", f"q3 + {margin} AS upper_bound")
 
 
-def estimate_fences(
-    rows: DataFrame, column: str, by: Sequence[str] = (), rank_error: float = RANK_ERROR, reach: float = REACH
-) -> DataFrame:
-    """Sketch `value_count`, `q1`, `q3`, `iqr`, `lower_bound` and `upper_bound`, overall or per segment."""
-    return _with_bounds(_sketched(rows, column, by, rank_error), reach)
-
-
 def draw_fences(
     rows: DataFrame,
     column: str,
@@ -85,12 +72,9 @@ def draw_fences(
     weight: str | None = None,
     usual_range: Range = UNIT_RANGE,
 ) -> Fences:
-    """One pair of fences for a whole table. Rows with a `weight` always get exact quartiles."""
-    if rank_error == EXACT or weight:
-        count, quartiles = exact_quantiles(rows, column, QUARTILES, weight, usual_range)
-    else:
-        count, quartiles = _sketched(rows, column, (), rank_error).first()
-    return Fences(count, *(quartiles or (None, None)), reach)
+    """One pair of fences for a whole table, from a histogram whose cells are merged in parallel."""
+    count, quartiles = exact_quantiles(rows, column, QUARTILES, weight, usual_range, rank_error)
+    return Fences(count, *quartiles, reach)
 
 
 def draw_segment_fences(
@@ -101,10 +85,15 @@ def draw_segment_fences(
     reach: float = REACH,
     usual_range: Range = UNIT_RANGE,
 ) -> DataFrame:
-    """The columns of `estimate_fences` per segment, staged so that every later task sees the same fences."""
+    """`value_count`, `q1`, `q3`, `iqr`, `lower_bound` and `upper_bound` per segment.
+
+    They are staged, so that every later task sees the same fences.
+    """
     if rank_error == EXACT:
         return _with_bounds(exact_quantiles_by(rows, column, QUARTILES, by, usual_range=usual_range), reach)
-    return stage(estimate_fences(rows, column, by, rank_error, reach))
+    value = finite(column)
+    measures = [F.count(value).alias("value_count"), sketch(value, QUARTILES, rank_error).alias("quantiles")]
+    return stage(_with_bounds(for_sketching(rows).groupBy(*by).agg(*measures), reach))
 
 
 def judge_by_segment(rows: DataFrame, column: str, by: Sequence[str], fences: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiles of any table. Each is one pass that shuffles a few rows per task."""
+"""Profiles of any table. Each reads it once and aggregates before it shuffles."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tripstrata.functions.numbers import finite, percent
-from tripstrata.functions.quoting import literal, quoted
+from tripstrata.functions.numbers import finite, percent, sum_if
+from tripstrata.functions.quoting import all_quoted, literal, quoted
 from tripstrata.operators.frames import aggregate_lines, for_sketching, report_frame
-from tripstrata.operators.quantiles import sketch
+from tripstrata.operators.quantiles import exact_quantiles_by, quantiles_of
 from tripstrata.operators.rules import Rule
 from tripstrata.sources.scratch import stage
 
@@ -112,16 +112,22 @@ def cardinalities(rows: DataFrame) -> DataFrame:
     return for_sketching(rows).selectExpr(f"array({', '.join(described)}) AS lines").select(F.inline("lines"))
 
 
-def quantile_profile(
-    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float], rank_error: float
-) -> DataFrame:
-    """For each column, the number of finite values and one approximate quantile per named share."""
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `count` of each different finite `value` of each `measure`. Tasks' counts are merged in parallel."""
+    values = rows.select(*[finite(name).alias(name) for name in columns])
+    stacked = values.unpivot([], all_quoted(columns), "measure", "value")
+    return stacked.where("value IS NOT NULL").groupBy("measure", "value").count()
+
+
+def quantile_profile(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """For each column, the number of finite values and one quantile per named share, found from their counts."""
+    found = exact_quantiles_by(stage(count_values(rows, columns)), "value", list(shares.values()), ["measure"], "count")
     described = []
     for name in columns:
-        quantiles = sketch(finite(name), list(shares.values()), rank_error)
-        named = {label: quantiles[place] for place, label in enumerate(shares)}
-        described.append({"measure": F.lit(name), "value_count": F.count(finite(name)), **named})
-    return aggregate_lines(rows, described)
+        named = {label: quantiles_of("measure", name)[place] for place, label in enumerate(shares)}
+        counted = sum_if(F.col("measure") == name, F.col("value_count"))
+        described.append({"measure": F.lit(name), "value_count": counted, **named})
+    return aggregate_lines(found, described)
 
 
 def check_impact(rows: DataFrame, checks: Sequence[Rule]) -> DataFrame:

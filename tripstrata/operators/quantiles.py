@@ -65,16 +65,22 @@ def _narrow(values: DataFrame, by: Sequence[str]) -> DataFrame:
         {"_reached": F.sum("_count").over(search.orderBy("_cell")), "_total": F.sum("_count").over(search)}
     )
     found = ranked.where("greatest(ceil(_share * _total), 1) BETWEEN _reached - _count + 1 AND _reached")
-    return found.select(*by, "_search", "_share", "_low", "_high", "_total")
+    return found.select(*by, "_search", "_share", "_low", "_high", "_count", "_total")
 
 
 def exact_quantiles(
-    rows: DataFrame, column: str, shares: Sequence[float], weight: str | None = None, usual_range: Range = UNIT_RANGE
+    rows: DataFrame,
+    column: str,
+    shares: Sequence[float],
+    weight: str | None = None,
+    usual_range: Range = UNIT_RANGE,
+    rank_error: float = 0.0,
 ) -> tuple[int, list[float | None]]:
     """The number n of finite values, and for each share the value at place share * n, rounded up.
 
     `weight` names a column saying how many values a row stands for. `usual_range` is where the first
-    pass looks; it affects the number of passes and never the result.
+    pass looks; it affects the number of passes and never the result. With a `rank_error`, the search
+    stops early, at occurring values that stand within `rank_error` * n places of the exact ones.
     """
     values = _values(rows, column, (), weight)
     ranges = [usual_range] * len(shares)
@@ -83,7 +89,7 @@ def exact_quantiles(
         if not found:
             return 0, [None] * len(shares)
         ranges = [(row["_low"], row["_high"]) for row in found]
-        if all(low == high for low, high in ranges):
+        if all(row["_low"] == row["_high"] or row["_count"] <= rank_error * row["_total"] for row in found):
             return found[0]["_total"], [low for low, _ in ranges]
 
 
@@ -107,3 +113,8 @@ def exact_quantiles_by(
         if segments.where("exists(_searches, search -> search._low < search._high)").isEmpty():
             return segments.select(*by, F.expr("_total AS value_count"), F.expr("_searches._low AS quantiles"))
         searching = join_segments(values, segments.drop("_total"), by)
+
+
+def quantiles_of(quantiles_by: str, segment: str) -> Column:
+    """An aggregate over a result of `exact_quantiles_by`: one segment's quantiles, or null if it has no values."""
+    return F.max(F.when(F.col(quantiles_by) == segment, F.col("quantiles")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.frames import report_frame
-from tripstrata.operators.outliers import EXACT, estimate_fences
+from tripstrata.operators.outliers import EXACT
 from tripstrata.plans.gold import publish_outliers
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources.datasets import read_dataset
@@ -24,7 +24,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated quartiles of all clean fares, and the fences that follow from them."""
-    return estimate_fences(_clean(spark, data_dir), FARE).withColumnRenamed("value_count", "clean_trips")
+    fences = fares.fare_fences(_clean(spark, data_dir))
+    counted = report_frame(spark, [(fences.value_count,)], "clean_trips bigint")
+    quartiles = counted.select("*", *fences.columns("q1", "q3"))
+    return quartiles.select("*", F.expr("q3 - q1 AS iqr"), *fences.columns("lower_bound", "upper_bound"))
 
 
 def gold_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def lineage_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips on every day of the filed months, marking the days that look half loaded or loaded twice."""
-    return quality.judge_daily_volumes(clean_trips(read_dataset(spark, data_dir, "trips")))
+    """Raw rows and clean trips on every day of the filed months, marking days that are missing, thin or doubled."""
+    return quality.judge_daily_volumes(read_dataset(spark, data_dir, "trips"))
 
 
 def partition_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,23 @@ DAILY_VOLUMES = f"""
 WITH {LAYERS},
 calendar AS (
     SELECT unnest(range(file_month, file_month + INTERVAL 1 MONTH, INTERVAL 1 DAY))::DATE AS pickup_date
-    FROM (SELECT DISTINCT file_month FROM clean)),
-days AS (SELECT pickup_date, count(trip_id) AS total_trips FROM calendar LEFT JOIN clean USING (pickup_date) GROUP BY 1)
-SELECT *, median(total_trips) OVER (PARTITION BY date_trunc('month', pickup_date), isodow(pickup_date)) AS usual_trips,
-       CASE WHEN total_trips = 0 THEN 'missing' WHEN 3 * total_trips < 2 * usual_trips THEN 'low'
-            WHEN 2 * total_trips > 3 * usual_trips THEN 'high' ELSE 'ok' END AS verdict
-FROM days
+    FROM (SELECT DISTINCT file_month FROM trips)),
+days AS (
+    SELECT pickup_date, date_trunc('month', pickup_date) AS month, isodow(pickup_date) AS weekday,
+           (SELECT count(*) FROM typed WHERE typed.pickup_date = calendar.pickup_date) AS raw_rows,
+           (SELECT count(*) FROM clean WHERE clean.pickup_date = calendar.pickup_date) AS total_trips
+    FROM calendar),
+medians AS (
+    SELECT month, weekday, median(raw_rows) AS median_rows, median(total_trips) AS median_trips
+    FROM days WHERE total_trips > 0 GROUP BY ALL),
+usual AS (
+    SELECT pickup_date, raw_rows, total_trips, -quantile_disc(-median_rows, 0.5) AS usual_rows,
+           quantile_disc(median_trips, 0.5) AS usual_trips
+    FROM days LEFT JOIN medians ON days.weekday = medians.weekday AND days.month <> medians.month GROUP BY ALL)
+SELECT *, CASE WHEN total_trips = 0 THEN 'missing' WHEN usual_trips IS NULL THEN 'unjudged'
+               WHEN 3 * total_trips < 2 * usual_trips THEN 'low' WHEN 2 * raw_rows > 3 * usual_rows THEN 'high'
+               ELSE 'ok' END AS verdict
+FROM usual
 """
 
 ANOMALY_IMPACT = f"WITH {LAYERS} " + " UNION ALL ".join(

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.frames import for_sketching
 from tripstrata.operators.quantiles import sketch
 from tripstrata.sources import files
 from tripstrata.sources.lakehouse import Lakehouse
@@ -46,5 +47,5 @@ def by_time_of_receipt(messages: DataFrame, parts: int) -> Column:
     """Delivery numbers that cut messages into about equal parts, in the order of `received_at`."""
     second = F.unix_timestamp("received_at")
     shares = [part / parts for part in range(1, parts + 1)]
-    last_seconds = messages.agg(sketch(second, shares, rank_error=0.1)).first()[0] or []
+    last_seconds = for_sketching(messages).agg(sketch(second, shares, rank_error=0.1)).first()[0] or []
     return sum(((second > last).cast("int") for last in last_seconds[:-1]), F.lit(0))

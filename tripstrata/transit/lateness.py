@@ -7,11 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.numbers import sum_if
 from tripstrata.functions.times import seconds_between
-from tripstrata.operators.frames import for_sketching, stack
-from tripstrata.operators.quantiles import sketch
+from tripstrata.operators.frames import aggregate_lines, stack
+from tripstrata.operators.quantiles import exact_quantiles_by, quantiles_of
+from tripstrata.sources.scratch import stage
 
 LAG_SHARES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
+_USUAL_LAGS = (0.0, 12 * 3600.0)
 
 
 def _lags(messages: DataFrame) -> DataFrame:
@@ -19,18 +22,21 @@ def _lags(messages: DataFrame) -> DataFrame:
     return timed.select("message_id", seconds_between("reported_at", "received_at").alias("lag")).distinct()
 
 
-def feed_lateness(feeds: Mapping[str, DataFrame], rank_error: float = 0.001) -> DataFrame:
+def feed_lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed: its messages, those from a clock that runs ahead or over 30 minutes late, and lag quantiles.
 
     A lag is in seconds. A message that came twice counts once, and one without a report time not at all.
     """
-    quantiles = sketch(F.col("lag"), list(LAG_SHARES.values()), rank_error)
-    measures = [
-        F.expr("count(*) AS messages"),
-        F.expr("count_if(lag < 0) AS ahead"),
-        F.expr("count_if(lag > 1800) AS over_30_minutes"),
-        *[quantiles[place].alias(name) for place, name in enumerate(LAG_SHARES)],
-    ]
-    return stack(
-        for_sketching(_lags(messages)).agg(F.lit(feed).alias("feed"), *measures) for feed, messages in feeds.items()
+    lags = stack(_lags(messages).withColumn("feed", F.lit(feed)) for feed, messages in feeds.items())
+    counts = stage(lags.groupBy("feed", "lag").count())
+    found = exact_quantiles_by(counts, "lag", list(LAG_SHARES.values()), ["feed"], "count", _USUAL_LAGS)
+    kinds = {"messages": F.lit(True), "ahead": F.col("lag") < 0, "over_30_minutes": F.col("lag") > 1800}
+    described = (
+        {
+            "feed": F.lit(feed),
+            **{name: sum_if((F.col("feed") == feed) & kind, F.col("count")) for name, kind in kinds.items()},
+            **{name: quantiles_of("feed", feed)[place].cast("bigint") for place, name in enumerate(LAG_SHARES)},
+        }
+        for feed in feeds
     )
+    return aggregate_lines(stack([counts, found]), described)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ CLEANING_RULES = tuple(
 # The same, but a missing measure is quarantined too instead of just dropped.
 STRICT_RULES = (*CLEANING_RULES, *required(CAPS))
 
+# What copies may differ in if a trip that two landed files hold is to count in both.
+WITHIN_EACH_FILE = ("_ingested_at", "_source")
+
 # Gaps in secondary columns. They mark a trip as incomplete without invalidating it.
 INCOMPLETE_FLAGS = (
     Rule("passengers_missing", "passenger_count IS NULL"),
@@ -47,26 +50,20 @@ def source_columns(trips: DataFrame) -> list[str]:
     return [name for name in trips.columns if name not in LINEAGE_COLUMNS + DERIVED_COLUMNS]
 
 
-def _not_compared(raw: DataFrame) -> tuple[str, ...]:
-    """The columns in which two copies of a trip may differ.
-
-    A trip repeats only within its monthly file. Where `file_month` names that file, a month can land
-    in any number of parts. Otherwise the path of the landed file has to tell the months apart.
-    """
-    return LINEAGE_COLUMNS if "file_month" in raw.columns else ()
-
-
 def valid_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """The rows that pass every rule, repeats included, without derived columns."""
     return keep_valid(with_trip_times(raw), rules).drop(*DERIVED_COLUMNS)
 
 
-def clean_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
+def clean_trips(
+    raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES, ignore: Collection[str] = LINEAGE_COLUMNS
+) -> DataFrame:
     """The distinct valid rows with their derived columns. Columns that no rule names pass through.
 
-    Invalid rows leave before the shuffle and derived columns are added after it.
+    Copies may differ in the columns of `ignore`, so by default it does not matter how the rows were
+    split into files. Invalid rows leave before the shuffle and derived columns are added after it.
     """
-    return with_trip_times(distinct_rows(valid_trips(raw, rules), _not_compared(raw)))
+    return with_trip_times(distinct_rows(valid_trips(raw, rules), ignore))
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
@@ -74,9 +71,9 @@ def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> Da
     return quarantine(with_trip_times(raw), rules)
 
 
-def counted_trips(raw: DataFrame) -> DataFrame:
+def counted_trips(raw: DataFrame, ignore: Collection[str] = LINEAGE_COLUMNS) -> DataFrame:
     """Each different row, valid or not, with its number of copies and its derived columns."""
-    return with_trip_times(count_copies(raw, _not_compared(raw)))
+    return with_trip_times(count_copies(raw, ignore))
 
 
 def flag_incomplete(trips: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import sum_if, sum_or_zero
@@ -70,9 +70,9 @@ def anomaly_impact(raw: DataFrame) -> DataFrame:
     return profiling.check_impact(with_trip_times(raw), ANOMALIES)
 
 
-def measure_tails(raw: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def measure_tails(raw: DataFrame) -> DataFrame:
     """The middle and the tails of raw fares, distances and durations, which show where caps belong."""
-    return profiling.quantile_profile(with_trip_times(raw), list(CAPS), TAIL_SHARES, rank_error)
+    return profiling.quantile_profile(with_trip_times(raw), list(CAPS), TAIL_SHARES)
 
 
 def fault_combinations(raw: DataFrame) -> DataFrame:
@@ -130,25 +130,43 @@ def control_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def judge_daily_volumes(clean: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Every day of the filed months with `total_trips`, `usual_trips` and a `verdict`.
-
-    The usual number is the median of the same weekday in the same month. A day is 'missing' without
-    trips, 'low' or 'high' if it is off the usual number by more than `factor`, and otherwise 'ok'.
-    Unlike a fixed row count, this can judge a month that nobody has seen yet.
-    """
-    counts = stage(control_totals(clean))
+def _daily_volumes(raw: DataFrame) -> DataFrame:
+    counts = counted_trips(raw).groupBy("file_month", "pickup_date")
+    counts = stage(counts.agg(F.sum(COPIES).alias("raw_rows"), F.count_if(passes(CLEANING_RULES)).alias("total_trips")))
     months = counts.select("file_month").distinct()
     calendar = months.selectExpr("explode(sequence(file_month, last_day(file_month))) AS pickup_date")
-    days = (
-        calendar.join(counts, "pickup_date", "left")
-        .groupBy("pickup_date")
-        .agg(sum_or_zero("total_trips").alias("total_trips"))
+    days = calendar.join(counts, "pickup_date", "left").groupBy("pickup_date")
+    return days.agg(*[sum_or_zero(name).alias(name) for name in ("raw_rows", "total_trips")])
+
+
+def judge_daily_volumes(raw: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Every day of the filed months with its `raw_rows`, clean `total_trips`, what is usual, and a `verdict`.
+
+    The yardstick is the other months, so a damaged file cannot vouch for itself. Each gives the median
+    of its loaded days of the same weekday. `usual_trips` is the lower median of those and `usual_rows` the
+    upper, so one damaged month among three does not make the other two look wrong.
+
+    A day is 'missing' without clean trips, 'low' if it has too few of them by more than `factor`, and
+    'high' if it has that many raw rows too many, as when it was loaded twice. Otherwise it is 'ok', or
+    'unjudged' if there is no other month.
+    """
+    month, weekday = F.trunc("pickup_date", "month"), F.weekday("pickup_date")
+    days = _daily_volumes(raw).withColumns({"month": month, "weekday": weekday})
+    medians = days.where("total_trips > 0").groupBy("month", "weekday")
+    medians = medians.agg(F.median("total_trips").alias("trips"), F.median("raw_rows").alias("rows"))
+    weekdays = medians.groupBy("weekday").agg(F.collect_list(F.struct("month", "trips", "rows")).alias("months"))
+    others = F.filter("months", lambda other: other["month"] != F.col("month"))
+    usual_trips = F.get(F.sort_array(others["trips"]), F.floor((F.size(others) - 1) / 2).cast("int"))
+    usual_rows = F.get(F.sort_array(others["rows"]), F.floor(F.size(others) / 2).cast("int"))
+    verdict = (
+        F.when(F.col("total_trips") == 0, "missing")
+        .when(usual_trips.isNull(), "unjudged")
+        .when(F.col("total_trips") * factor < usual_trips, "low")
+        .when(F.col("raw_rows") > usual_rows * factor, "high")
+        .otherwise("ok")
     )
-    peers = Window.partitionBy(F.trunc("pickup_date", "month"), F.weekday("pickup_date"))
-    trips, usual = F.col("total_trips"), F.col("usual_trips")
-    verdict = F.when(trips == 0, "missing").when(trips * factor < usual, "low").when(trips > usual * factor, "high")
-    return days.withColumn("usual_trips", F.median(trips).over(peers)).withColumn("verdict", verdict.otherwise("ok"))
+    judged = {"usual_rows": usual_rows, "usual_trips": usual_trips, "verdict": verdict}
+    return days.join(weekdays, "weekday", "left").withColumns(judged).drop("month", "weekday", "months")
 
 
 def uncancelled_refunds(raw: DataFrame) -> DataFrame:
