@@ -52,6 +52,11 @@ def update(update_id: int, state: Record, at: str = "10:00", batch_no: int = 1)
     return {"update_id": update_id, "batch_no": batch_no, "updated_at": _time(at)} | state
 
 
+def withdrawal(delete_id: int, trip_id: int | None, batch_no: int = 1) -> Record:
+    """A message that withdraws a trip."""
+    return {"delete_id": delete_id, "batch_no": batch_no, "deleted_at": _time("10:00"), "trip_id": trip_id}
+
+
 def _message(message_id: int, at: str | None, lag: float) -> Record:
     received = _time(at or "08:00") + timedelta(seconds=lag)
     return {"message_id": message_id, "reported_at": _time(at), "received_at": received}
@@ -96,9 +101,11 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 
 def write_data_folder(folder: Path, **inputs: list[Record]) -> str:
-    """Write a data folder. An input that is not given has no rows."""
+    """Write a data folder, with each input dealt over three files. An input that is not given has no rows."""
     for name in schemas.BY_NAME:
-        pq.write_table(_table(name, inputs.get(name, [])), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(_table(name, inputs.get(name, [])[part::3]), folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 
@@ -163,6 +170,18 @@ def _awkward_updates() -> list[Record]:
     ]
 
 
+def _awkward_withdrawals() -> list[Record]:
+    first = [withdrawal(number, trip_id) for number, trip_id in enumerate([40, 10, None, 777])]
+    return [*first, first[0], withdrawal(5, 40, batch_no=2), withdrawal(6, 29, batch_no=2)]
+
+
+def _awkward_deliveries() -> list[Record]:
+    april = trip(90, "2024-04-01 09:00", file_month=APRIL)
+    first = [april, april, trip(36), trip(36, file_month=APRIL), april | {"fare_amount": 0.0}]
+    second = [april, april | {"tip_amount": 5.0}, april | {"fare_amount": 0.0}, april | {"fare_amount": None}]
+    return [row | {"delivery_no": number} for number, rows in [(2, first), (10, second)] for row in rows]
+
+
 def _awkward_positions() -> list[Record]:
     return [
         *[position(100 + step, f"bus {step % 3}", f"{8 + step // 6:02}:{step % 6}0") for step in range(12)],
@@ -229,6 +248,8 @@ def awkward_inputs() -> dict[str, list]:
     return {
         "trips": _awkward_trips(),
         "trip_updates": _awkward_updates(),
+        "trip_deletes": _awkward_withdrawals(),
+        "trip_deliveries": _awkward_deliveries(),
         "zip_trips": [{name: row[name] for name in measures} | {"pickup_zip": 99901} for row in earlier],
         "zones": ZONES,
         "vehicle_positions": _awkward_positions(),

@@ -1,23 +1,18 @@
 """What the batch jobs save and report, beyond the rows that their queries return."""
 
-from datetime import date
-
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.lakes import assert_silver_equals_a_fresh_run, land
 from tests.samples import FEBRUARY, ZONES, frame, trip, update
 from tripstrata.operators.outliers import EXACT
-from tripstrata.operators.rules import Rule
 from tripstrata.operators.validation import ValidationError
-from tripstrata.plans import bronze, corrections, gold, medallion, silver
-from tripstrata.plans.consistency import check_consistency
+from tripstrata.plans import bronze, gold, medallion, silver
 from tripstrata.plans.dashboard import dashboard_panels
 from tripstrata.plans.quality_report import render_markdown
 from tripstrata.plans.refresh import RunningMarts, redraw_fences_by_month
-from tripstrata.plans.reloading import reload_month
-from tripstrata.plans.rule_changes import reapply_rules, write_reversible_silver
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.queries import marts_sql, medallion_sql
 from tripstrata.queries.medallion import bronze_ingest, medallion_full_run
@@ -26,23 +21,13 @@ from tripstrata.queries.shared_sql import LAYERS
 from tripstrata.sources import files
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
-from tripstrata.sources.landing import LINEAGE_COLUMNS, land_delivery
+from tripstrata.sources.landing import LINEAGE_COLUMNS
 from tripstrata.sources.scratch import stage
 from tripstrata.sources.snapshots import Load
-from tripstrata.trips.cleaning import CLEANING_RULES, clean_trips, rejected_trips
+from tripstrata.trips.cleaning import WITHIN_EACH_FILE, clean_trips
 from tripstrata.trips.marts import BY_HOUR, BY_ZONE
 
 
-def land(tables, trips):
-    bronze.land_trips(tables, trips)
-    bronze.land_zones(tables, frame(tables.spark, "zones", ZONES))
-
-
-def assert_silver_equals_a_fresh_run(tables, raw, rules=CLEANING_RULES):
-    for table, fresh in [(tables.clean, clean_trips(raw, rules)), (tables.rejected, rejected_trips(raw, rules))]:
-        assert_same_rows(table.read().select(fresh.columns), fresh)
-
-
 @pytest.fixture(scope="module")
 def built(spark, awkward_data):
     tables = TripTables(Lakehouse.scratch(spark))
@@ -126,7 +111,7 @@ def test_published_files_load_as_they_are(spark, tables):
         published.write.parquet(f"{tables.trips_landing}/{name}.parquet")
     bronze.land_zones(tables, frame(spark, "zones", ZONES))
     assert bronze.build_bronze(tables) == (6, 6)
-    report = silver.build_silver(tables, tables.raw.read())
+    report = silver.build_silver(tables, tables.raw.read(), ignore=WITHIN_EACH_FILE)
     assert report == silver.SilverReport(6, 2, {"fare_amount <= 0": 2})
     assert (report.rejected_rows, report.retained_pct) == (2, 33.33)
     assert gold.build_gold(tables).outlier_rows == 0
@@ -159,46 +144,6 @@ def test_tasks_that_die_halfway_lose_and_double_no_row(spark, tables, generated_
     assert_silver_equals_a_fresh_run(tables, raw)
 
 
-def test_reloading_a_month_equals_a_rebuild_and_shows_gold_to_be_stale(spark, tables):
-    january = [trip(1), trip(2, "2024-02-01 00:05"), trip(3, fare_amount=-1.0)]
-    withdrawn = [trip(4, "2024-02-02 08:00", file_month=FEBRUARY), trip(5, seconds=0, file_month=FEBRUARY)]
-    republished = [trip(number, "2024-02-01 08:00", file_month=FEBRUARY) for number in (6, 7, 7)]
-    land(tables, frame(spark, "trips", january + withdrawn))
-    medallion.run_medallion(tables)
-    land_delivery(frame(spark, "trips", republished), tables.trips_landing, FEBRUARY)
-    for _ in range(2):
-        reload_month(tables, FEBRUARY)
-    now = frame(spark, "trips", january + republished)
-    assert_same_rows(tables.raw.read().drop(*LINEAGE_COLUMNS), now)
-    assert_silver_equals_a_fresh_run(tables, now)
-    failed = [row.check_name for row in check_consistency(tables).collect() if not row.ok]
-    assert failed == [f"{mart}_counts_every_clean_trip" for mart in tables.marts]
-
-
-def test_corrections_move_trips_between_dates_and_tables_and_can_be_repeated(spark, tables):
-    untouched = [trip(1), trip(2, seconds=0), trip(2, seconds=0)]
-    before = [trip(3, "2024-01-20 08:00"), trip(4), trip(5, fare_amount=0.0), trip(6)]
-    after = [trip(3, "2024-01-21 08:00"), trip(4, trip_distance=0.0), trip(5), trip(6, fare_amount=None), trip(7)]
-    silver.write_silver(tables, frame(spark, "trips", untouched + before))
-    updates = frame(spark, "trip_updates", [update(number, state) for number, state in enumerate(after)])
-    for _ in range(2):
-        corrections.correct_silver(tables, updates)
-    assert_silver_equals_a_fresh_run(tables, frame(spark, "trips", untouched + after))
-    assert silver.read_date_range(tables, date(2024, 1, 20), date(2024, 1, 20)).isEmpty()
-
-
-def test_changed_rules_give_what_a_fresh_run_would_and_can_be_changed_back(spark, tables):
-    rows = [trip(1), trip(2, fare_amount=0.5), trip(3, trip_distance=0.0), trip(4, trip_distance=None)]
-    raw = frame(spark, "trips", rows * 2)
-    write_reversible_silver(tables, raw)
-    fares_only = [Rule.against("fare_amount <= 1")]
-    moved = reapply_rules(tables, fares_only)
-    assert rows_of(moved.select("trip_id", "moved_to")) == [(2, "rejected"), (3, "clean"), (4, "clean")]
-    assert_silver_equals_a_fresh_run(tables, raw, fares_only)
-    reapply_rules(tables, CLEANING_RULES)
-    assert_silver_equals_a_fresh_run(tables, raw)
-
-
 def test_running_marts_remember_their_months_and_drop_emptied_groups(spark, tables):
     trips = frame(spark, "trips", [trip(1), trip(2, "2024-02-01 09:00", file_month=FEBRUARY)])
     months = bronze.land_trips(tables, trips)

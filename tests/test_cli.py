@@ -4,13 +4,14 @@ import json
 
 import pyarrow.parquet as pq
 
-from tests.samples import FEBRUARY, ZONES, trip, update, write_data_folder
+from tests.samples import FEBRUARY, ZONES, trip, update, withdrawal, write_data_folder
 from tripstrata.cli import main, named_queries
 
 
 def test_a_lakehouse_is_built_checked_and_corrected(spark, tmp_path, capsys):
     trips = [trip(1), trip(2, fare_amount=0.0), trip(3, file_month=FEBRUARY)]
-    data = write_data_folder(tmp_path, trips=trips, zones=ZONES, trip_updates=[update(1, trip(2))])
+    messages = {"trip_updates": [update(1, trip(2))], "trip_deletes": [withdrawal(1, 3)]}
+    data = write_data_folder(tmp_path, trips=trips, zones=ZONES, **messages)
     lake = [str(tmp_path / "my lake"), "--name", "by_hand"]
     expected = tmp_path / "counts.json"
     expected.write_text(json.dumps({"trips_clean": 3, "trips_rejected": 0}))
@@ -30,6 +31,11 @@ def test_a_lakehouse_is_built_checked_and_corrected(spark, tmp_path, capsys):
     assert main(["stream", *lake, "trips-once"]) == 0
     assert main(["sql", *lake, "SELECT count(*) || ' records' FROM by_hand_silver.trips_once"]) == 0
     assert "|2 records" in capsys.readouterr().out
+    assert main(["withdraw", *lake, f"{data}/trip_deletes.parquet"]) == 0
+    assert main(["stream", *lake, "trips"]) == 0
+    assert spark.table("by_hand_bronze.trips_raw").count() == 3
+    assert main(["run", *lake, "--resume", "--validate"]) == 0
+    assert main(["run", *lake, "--resume", "--expect", str(expected)]) == 1
 
 
 def test_a_query_is_saved_whole(spark, awkward_data, tmp_path):

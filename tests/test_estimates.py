@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tripstrata.queries import fares, profiling, transit, transit_sql
+from tripstrata.queries import fares, marts_sql, medallion, profiling, transit, transit_sql
 from tripstrata.queries.shared_sql import LAYERS
 
 
@@ -66,6 +66,29 @@ def test_saved_outliers_are_exact_for_their_quartiles(spark, data_dir, duck, cle
     assert_matches_sql(saved.drop("q1", "q3"), duck, f"WITH {LAYERS} FROM clean SEMI JOIN unusual USING (fare_amount)")
 
 
+def test_the_full_run_reports_the_true_size_of_every_table(spark, data_dir, duck, clean):
+    found = medallion.medallion_full_run(spark, data_dir).first()
+    layers = ("trips", "clean", "rejected", "by_hour", "by_zone", "by_distance")
+    sizes = ", ".join(f"(SELECT count(*) FROM {layer})" for layer in layers)
+    assert [found[:6]] == duck.sql(f"WITH {LAYERS} SELECT {sizes}").fetchall()
+    assert found.outlier_rows == len(outside(clean.fare_amount, found))
+
+
+def test_the_dashboard_is_exact_for_its_estimated_quartiles(spark, data_dir, duck, clean):
+    panels = medallion.dashboard_datasets(spark, data_dir)
+    (found,) = panels.where("panel = 'outliers'").collect()
+    unusual = outside(clean.fare_amount, found)
+    figures = (found.outlier_trips, found.outlier_avg_fare, found.outlier_revenue)
+    assert figures == pytest.approx((len(unusual), unusual.mean(), unusual.sum()))
+    charts = f"""
+        WITH {LAYERS}
+        SELECT 'top_zones' AS panel, pulocationid AS x, zone, borough, total_trips
+        FROM ({marts_sql.BUSIEST_ZONES}) WHERE place <= 10
+        UNION ALL BY NAME SELECT 'hours' AS panel, pickup_hour AS x, total_trips FROM by_hour
+        UNION ALL BY NAME SELECT 'distance' AS panel, distance_bucket AS x, avg_fare FROM by_distance"""
+    assert_matches_sql(panels.where("panel <> 'outliers'").select(*panels.columns[:6]), duck, charts)
+
+
 def test_every_zone_pair_gets_its_own_fences(spark, data_dir, duck):
     listed = duck.sql(f"WITH {LAYERS} SELECT pulocationid, dolocationid, list(fare_amount) FROM clean GROUP BY 1, 2")
     pairs = {(origin, destination): np.array(amounts) for origin, destination, amounts in listed.fetchall()}

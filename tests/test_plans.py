@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame, trip
+from tripstrata.operators import merge
 from tripstrata.operators.dedup import latest_per_key
 from tripstrata.operators.joins import broadcast_if_small, enrich
-from tripstrata.operators.merge import with_keys
+from tripstrata.operators.merge import listed, with_keys
 from tripstrata.operators.outliers import Fences
+from tripstrata.operators.profiling import count_values, quantile_profile
 from tripstrata.plans.silver import read_date_range
+from tripstrata.plans.trip_tables import TripTables
 from tripstrata.queries import cleaning, fares, marts, profiling
 from tripstrata.sources.datasets import read_dataset
+from tripstrata.streaming.trip_layers import earlier_namesakes
 from tripstrata.trips.cleaning import clean_trips
 from tripstrata.trips.fares import fare_outliers
 from tripstrata.trips.marts import mart_totals
@@ -98,6 +102,32 @@ def test_a_hot_key_is_split_in_a_shuffled_join_even_before_an_aggregation(spark,
     assert "skew=true" in plan(found)
 
 
+def test_a_micro_batch_collapses_its_ids_before_a_shuffled_search(lake, trips, monkeypatch):
+    monkeypatch.setattr(merge, "broadcast_if_small", lambda side: side.hint("merge"))
+    table = TripTables(lake, streamed=True).clean
+    table.append_batch(clean_trips(trips), 0)
+    search = earlier_namesakes(table, trips, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in search
+    below_the_last_shuffle = search.rpartition("Exchange")[2]
+    assert "HashAggregate(keys=[trip_id" in below_the_last_shuffle
+    assert "FileScan" in below_the_last_shuffle
+
+
+def test_the_bounds_of_listed_keys_reach_the_scan(spark, plan, trips):
+    found = listed(frame(spark, "trip_id bigint", [(20,), (22,), (None,)])).chosen(trips)
+    assert "GreaterThanOrEqual(trip_id,20),LessThanOrEqual(trip_id,22)" in line(plan(found), "PushedFilters")
+    assert found.count() == 2
+
+
+def test_no_task_of_a_quantile_profile_gets_something_from_every_file(plan, trips):
+    counting = plan(count_values(trips, ["fare_amount"]))
+    assert "hashpartitioning(measure" in counting
+    assert "SinglePartition" not in counting
+    last_step = quantile_profile(trips, ["fare_amount", "trip_distance"], {"median": 0.5})
+    assert "/trips.parquet" not in plan(last_step)
+    assert trips.sparkSession.read.parquet(*last_step.inputFiles()).count() == 2
+
+
 def test_the_busiest_zones_need_no_full_sort(spark, plan, awkward_data):
     assert "TakeOrderedAndProject" in plan(marts.top_zones(spark, awkward_data))
 

@@ -73,7 +73,8 @@ def test_each_learned_type_has_its_own_outlier(spark, tmp_path):
 
 def test_a_rare_rate_code_keeps_its_price_and_a_new_one_gets_the_overall_one(spark, tmp_path):
     def ride(number, miles, code, fare, **more):
-        return trip(number, seconds=300 + 60 * (number % 7), trip_distance=miles, ratecodeid=code, fare_amount=fare, **more)
+        seconds = 300 + 60 * (number % 7)
+        return trip(number, seconds=seconds, trip_distance=miles, ratecodeid=code, fare_amount=fare, **more)
 
     metered = [ride(number, 1.0 + number % 10, 1, 6.0 + 3 * (number % 10)) for number in range(300)]
     flat = [ride(number, miles, 17, 90.0) for number, miles in enumerate([3.0, 8.0, 5.0])]

@@ -7,9 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.lakes import assert_equals_a_rebuild, build, landed
 from tests.samples import FEBRUARY, JANUARY, MARCH, ZONES, alert, arrival, frame, position, stop, trip, update
+from tripstrata.operators.rules import Rule
 from tripstrata.plans.bronze import DEFAULT_SOURCE, land_zones
 from tripstrata.plans.corrections import current_trips
+from tripstrata.plans.repairs import correct_trips, reload_month
+from tripstrata.plans.rule_changes import reapply_rules
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.queries.streams import stream_bronze_ingest
 from tripstrata.session import stream_settings
@@ -17,7 +21,8 @@ from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.landing import LINEAGE_COLUMNS
 from tripstrata.streaming import trip_changes, trip_layers, trip_metrics
 from tripstrata.streaming.transit_feeds import AlertFeed, ArrivalFeed, PositionFeed, without_partitioning
-from tripstrata.trips.marts import BY_HOUR
+from tripstrata.trips.cleaning import clean_trips
+from tripstrata.trips.marts import BY_HOUR, fare_by_distance
 
 
 def deliver(lake, source, rows):
@@ -44,7 +49,8 @@ def test_streamed_bronze_holds_every_row_once_with_rising_load_times(spark, awkw
     assert_same_rows(raw.drop(*LINEAGE_COLUMNS), read_dataset(spark, awkward_data, "trips"))
     months, source_files, times, labels = zip(*rows_of(raw.select("file_month", *LINEAGE_COLUMNS).distinct()))
     assert all(f"/delivery={month}/" in source_file for month, source_file in zip(months, source_files))
-    assert times[0] < times[1] < times[2]
+    (_, first), (_, second), (_, third) = sorted(set(zip(months, times)))
+    assert first < second < third
     assert set(labels) == {DEFAULT_SOURCE}
 
 
@@ -89,6 +95,42 @@ def test_a_month_in_pieces_and_a_crash_double_nothing_in_any_layer(spark, lake):
     assert rows_of(tables.marts[BY_HOUR].read()) == [(8, 2, 12.5)]
 
 
+def test_a_month_in_ten_pieces_equals_the_batch_result_and_no_whole_trip_is_kept(spark, lake, awkward_data):
+    january = read_dataset(spark, awkward_data, "trips").where(f"file_month = '{JANUARY}'")
+    rows = [row.asDict() for row in january.collect()]
+    for piece in range(10):
+        deliver(lake, "trips", rows[piece::10] + rows[piece::7])
+        job = trip_metrics.fare_by_distance_job(lake)
+        job.drain()
+    assert_same_rows(job.result(), fare_by_distance(clean_trips(january)))
+    (remembered,) = (spark.table(name) for name in lake.register_tables() if "_silver." in name)
+    assert remembered.columns == ["trip_id", "digest_high", "digest_low", "batch_id", "file_month", "pickup_date"]
+
+
+def test_a_stream_continues_the_batch_job_across_a_crash_and_later_repairs(spark, lake, tables):
+    history, corrected = [trip(1), trip(2, fare_amount=0.0), trip(5)], trip(5, fare_amount=30.0)
+    build(tables, history)
+    correct_trips(tables, landed(tables, "trip_updates", [update(1, corrected)]))
+    built = set(tables.raw.read().inputFiles())
+    deliveries = [[trip(1), trip(3), trip(5)], [trip(1), trip(3), trip(4), history[1], trip(6, fare_amount=None)]]
+
+    deliver(lake, "trips", deliveries[0])
+    trip_layers.medallion_job(lake).drain()
+    assert built < set(tables.raw.read().inputFiles())
+    deliver(lake, "trips", deliveries[1])
+    crash_after_writing(trip_layers.medallion_job(lake))
+    trip_layers.medallion_job(lake).drain()
+
+    raw = [*history, *deliveries[0], *deliveries[1]]
+    standing = [corrected, *(row for row in raw if row["trip_id"] != 5)]
+    assert_equals_a_rebuild(tables, standing)
+    stricter = [Rule.against("fare_amount < 20")]
+    reapply_rules(tables, stricter)
+    assert_equals_a_rebuild(tables, standing, stricter)
+    reload_month(tables, JANUARY, rules=stricter)
+    assert_same_rows(tables.raw.read().drop(*LINEAGE_COLUMNS), frame(spark, "trips", raw))
+
+
 def test_a_late_trip_revises_its_window_and_a_repeat_does_not(lake):
     for rows in ([trip(1), trip(2, "2024-03-20 10:59:59.999")], [trip(1), trip(3, fare_amount=15.0)]):
         deliver(lake, "trips", rows)

@@ -14,24 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators.outliers import EXACT, RANK_ERROR
 from tripstrata.operators.validation import ValidationError, require_row_counts
-from tripstrata.plans.bronze import DEFAULT_SOURCE, land_trips, land_zones
+from tripstrata.plans.bronze import DEFAULT_SOURCE, land_data_folder
 from tripstrata.plans.consistency import check_consistency
-from tripstrata.plans.corrections import correct_silver
 from tripstrata.plans.dashboard import dashboard_panels
-from tripstrata.plans.gold import build_gold
+from tripstrata.plans.gold import refresh_outliers
 from tripstrata.plans.medallion import TaskFailed, check_row_counts, medallion_tasks, run_medallion, run_summary
 from tripstrata.plans.quality_report import build_quality_report, render_markdown
-from tripstrata.plans.reloading import reload_month
+from tripstrata.plans.repairs import correct_trips, reload_month, withdraw_trips
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.queries import cleaning, fares, incremental, marts, medallion, profiling, streams, transit
+from tripstrata.queries import cleaning, fares, incremental, marts, medallion, profiling, streams, transit, upkeep
 from tripstrata.session import build_session
-from tripstrata.sources import schemas
-from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
+from tripstrata.sources.landing import LINEAGE_COLUMNS
 from tripstrata.streaming.transit_feeds import TransitMedallion
 from tripstrata.streaming.trip_changes import dedup_job, upsert_job
 from tripstrata.streaming.trip_layers import medallion_job
 from tripstrata.streaming.trip_metrics import closed_windows_job, demand_by_window_job, trips_by_window_job
+from tripstrata.trips.cleaning import WITHIN_EACH_FILE
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +51,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `tripstrata.queries`, by name."""
     return {
         name: function
-        for module in (medallion, profiling, cleaning, marts, fares, incremental, streams, transit)
+        for module in (medallion, profiling, cleaning, marts, fares, incremental, streams, transit, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -62,39 +61,51 @@ def _tables(spark: SparkSession, options: Namespace) -> TripTables:
     return TripTables(Lakehouse.open(spark, options.root, options.name))
 
 
+def _read_counts(path: str) -> dict[str, int]:
+    return json.loads(Path(path).read_text())
+
+
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Copy the trips and zones of a data folder into the landing area."""
-    tables = _tables(spark, options)
-    land_trips(tables, read_dataset(spark, options.data_dir, "trips"))
-    land_zones(tables, read_dataset(spark, options.data_dir, "zones"))
+    land_data_folder(_tables(spark, options), options.data_dir)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Build bronze, silver and gold from the landed files."""
+    """Build bronze, silver and gold from the landed files, and validate them if asked."""
     tables = _tables(spark, options)
-    run_medallion(tables, medallion_tasks(tables, options.source, rank_error=options.rank_error), options.resume)
+    settings = {name: getattr(options, name) for name in ("source", "rank_error", "ignore", "validate", "expected")}
+    run_medallion(tables, medallion_tasks(tables, **settings), options.resume)
     run_summary(tables).show()
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Check the saved tables against expected row counts, or against each other."""
     tables = _tables(spark, options)
-    expected = options.expect and json.loads(options.expect.read_text())
-    require_row_counts(check_row_counts(tables, expected) if expected else check_consistency(tables))
+    if options.expected:
+        require_row_counts(check_row_counts(tables, options.expected))
+    else:
+        require_row_counts(check_consistency(tables, ignore=options.ignore))
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
-    """Load one new or republished month into bronze and silver, and rebuild gold."""
+    """Load one new or republished month through all layers."""
     tables = _tables(spark, options)
     reload_month(tables, options.month, options.source)
-    build_gold(tables, options.rank_error)
+    refresh_outliers(tables, options.rank_error)
 
 
 def _correct(spark: SparkSession, options: Namespace) -> None:
-    """Apply trip updates to silver, and rebuild gold."""
+    """Load new and corrected trips through all layers."""
     tables = _tables(spark, options)
-    correct_silver(tables, spark.read.schema(schemas.TRIP_UPDATES).parquet(options.updates))
-    build_gold(tables, options.rank_error)
+    correct_trips(tables, options.updates)
+    refresh_outliers(tables, options.rank_error)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take withdrawn trips out of silver and gold for good."""
+    tables = _tables(spark, options)
+    withdraw_trips(tables, options.withdrawals)
+    refresh_outliers(tables, options.rank_error)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -141,13 +152,22 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    lake, source, quartiles, output = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, quartiles, checks, output = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("root", help="the lakehouse's folder, on storage that every executor can reach")
     lake.add_argument("--name", default="cabs", help="the prefix of its three schemas (default: %(default)s)")
     source.add_argument("--source", default=DEFAULT_SOURCE, help="the label that raw rows carry in _source")
     quartiles.add_argument(
         "--exact", dest="rank_error", action="store_const", const=EXACT, default=RANK_ERROR, help="use exact quartiles"
     )
+    checks.add_argument("--expect", dest="expected", type=_read_counts, help="a JSON file of row counts by table name")
+    checks.add_argument(
+        "--per-file",
+        dest="ignore",
+        action="store_const",
+        const=WITHIN_EACH_FILE,
+        default=LINEAGE_COLUMNS,
+        help="for sources without file_month: count a trip once in each landed file that holds it",
+    )
     output.add_argument("--out", help="save the whole result as Parquet in this new folder")
     output.add_argument("--rows", type=int, default=100, help="how many rows to print without --out")
 
@@ -158,14 +178,16 @@ def _parser() -> ArgumentParser:
 
     land = command("land", _land, lake)
     land.add_argument("data_dir", help="a folder with trips.parquet and zones.parquet")
-    run = command("run", _run, lake, source, quartiles)
-    run.add_argument("--resume", action="store_true", help="skip the tasks that the last run finished")
-    validate = command("validate", _validate, lake)
-    validate.add_argument("--expect", type=Path, help="a JSON file that maps table names to row counts")
+    run = command("run", _run, lake, source, quartiles, checks)
+    run.add_argument("--resume", action="store_true", help="skip the tasks that are done and still have their tables")
+    run.add_argument("--validate", action="store_true", help="end by checking that the layers agree")
+    command("validate", _validate, lake, checks)
     reload = command("reload", _reload, lake, source, quartiles)
     reload.add_argument("month", type=date.fromisoformat, help="the month's first day, such as 2024-02-01")
     correct = command("correct", _correct, lake, quartiles)
     correct.add_argument("updates", help="Parquet files of trip updates")
+    withdraw = command("withdraw", _withdraw, lake, quartiles)
+    withdraw.add_argument("withdrawals", help="Parquet files of messages that withdraw trips")
     command("report", _report, lake)
     command("dashboard", _dashboard, lake)
     stream = command("stream", _stream, lake)

@@ -6,14 +6,17 @@ partitioning, which would stop adaptive execution from splitting a hot key over
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.operators.dedup import latest_per_key
 from tripstrata.operators.frames import conform
+from tripstrata.operators.joins import broadcast_if_small
 
 
 def _join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, condition: str = "true") -> DataFrame:
@@ -26,9 +29,45 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(rows, keys, keys.columns, "left_semi")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not listed. The columns of `keys` name the key."""
+    return _join(rows, keys, keys.columns, "left_anti")
+
+
+class Selection(NamedTuple):
+    """Some rows of any table: a function that keeps only them, and one that keeps all others."""
+
+    chosen: Callable[[DataFrame], DataFrame]
+    others: Callable[[DataFrame], DataFrame]
+
+
+EVERYTHING = Selection(lambda rows: rows, lambda rows: rows.limit(0))
+
+
+def meeting(condition: Column) -> Selection:
+    """The rows for which a condition is true."""
+    return Selection(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+
+def _within_bounds(keys: DataFrame) -> Column:
+    bounded = all_quoted(field.name for field in keys.schema if isinstance(field.dataType, (IntegralType, StringType)))
+    extremes = (f"struct(min({name}), max({name}), bool_or({name} IS NULL))" for name in bounded)
+    within = F.lit(True)
+    for name, (low, high, has_null) in zip(bounded, keys.selectExpr(*extremes, "count(*)").first()):
+        between = F.col(name).between(low, high)
+        within &= between | F.isnull(name) if has_null else between
+    return within
+
+
+def listed(keys: DataFrame) -> Selection:
+    """The rows with one of some distinct keys. Their least and greatest values reach the scan as literals."""
+    within, measured = _within_bounds(keys), broadcast_if_small(keys)
+    return Selection(lambda rows: with_keys(rows.where(within), measured), lambda rows: without_keys(rows, measured))
+
+
 def replace_keys(target: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """The target without any row of the listed keys, plus the replacements in the target's columns."""
-    return _join(target, keys, keys.columns, "left_anti").union(conform(replacements, target.schema))
+    return without_keys(target, keys).union(conform(replacements, target.schema))
 
 
 def newer_than(updates: DataFrame, held: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

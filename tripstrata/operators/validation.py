@@ -46,11 +46,20 @@ def require_row_counts(comparison: DataFrame) -> None:
     wrong = []
     for name, expected, actual, ok in comparison.collect():
         line = f"{name}: expected {expected}, found {actual}"
+        if not ok and expected == actual:
+            line += " with other content"
         logger.log(logging.INFO if ok else logging.ERROR, line)
         if not ok:
             wrong.append(line)
     if wrong:
-        raise ValidationError(f"{len(wrong)} row count(s) differ: {'; '.join(wrong)}")
+        raise ValidationError(f"{len(wrong)} check(s) failed: {'; '.join(wrong)}")
+
+
+def row_hashes(columns: Collection[str]) -> list[str]:
+    """Two different 64-bit hashes of a row's values in these columns, as expressions."""
+    # A hash passes over nulls, so without the flags (1, null) would equal (null, 1).
+    values = ", ".join(f"{column} IS NULL, {column}" for column in all_quoted(sorted(columns)))
+    return [f"xxhash64({seed}, {values})" for seed in (1, 2)]
 
 
 def checksums(tables: Mapping[str, DataFrame], ignore: Collection[str] = ()) -> DataFrame:
@@ -61,10 +70,8 @@ def checksums(tables: Mapping[str, DataFrame], ignore: Collection[str] = ()) ->
     """
 
     def measure(name: str, rows: DataFrame) -> DataFrame:
-        # A hash passes over nulls, so without the flags (1, null) would equal (null, 1).
-        columns = all_quoted(sorted(set(rows.columns) - set(ignore)))
-        values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
-        sums = ", ".join(f"CAST(sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0))) AS STRING)" for seed in (1, 2))
+        hashes = row_hashes(set(rows.columns) - set(ignore))
+        sums = ", ".join(f"CAST(sum(CAST({hashed} AS DECIMAL(38, 0))) AS STRING)" for hashed in hashes)
         return rows.selectExpr(
             f"{literal(name)} AS table_name", "count(*) AS row_count", f"concat_ws('/', {sums}) AS checksum"
         )

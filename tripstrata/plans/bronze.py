@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.validation import row_counts
+from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources import landing
+from tripstrata.sources.datasets import read_dataset
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +37,15 @@ def land_zones(tables: TripTables, zones: DataFrame) -> None:
     landing.land_csv(zones, tables.zones_landing)
 
 
+def land_data_folder(tables: TripTables, data_dir: str) -> None:
+    """Land the trips and the zones of a data folder."""
+    run_together(
+        tables.spark,
+        lambda: land_trips(tables, read_dataset(tables.spark, data_dir, "trips")),
+        lambda: land_zones(tables, read_dataset(tables.spark, data_dir, "zones")),
+    )
+
+
 def build_bronze(tables: TripTables, source: str = DEFAULT_SOURCE) -> BronzeReport:
     """Replace the raw table with all landed trip files. Nothing is filtered or shuffled."""
     landed = landing.read_landed(tables.spark, tables.trips_landing)

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.dedup import latest_per_key
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.operators.merge import compare_rows, with_keys
-from tripstrata.operators.rules import Rule, keep_valid, quarantine
-from tripstrata.plans.merging import merge_updates, replace_rows
-from tripstrata.plans.together import run_together
-from tripstrata.plans.trip_tables import BY_FILE_MONTH, TripTables
+from tripstrata.operators.merge import compare_rows, listed
+from tripstrata.plans.merging import merge_updates
 from tripstrata.sources.lakehouse import Lakehouse
-from tripstrata.sources.scratch import stage, staged
+from tripstrata.sources.layout import KeyRanges, Layout
+from tripstrata.sources.scratch import stage
 from tripstrata.sources.snapshots import Load, SnapshotTable
-from tripstrata.trips.cleaning import CLEANING_RULES, with_trip_times
 
 # An update is a trip's whole new state. The one that is last in this order wins.
 TRIP = ("trip_id",)
 UPDATE_ORDER = ("updated_at", "update_id")
 
+_BY_MONTH_AND_ID = Layout(("file_month",), sort_by=TRIP, ranges=KeyRanges(*TRIP))
+
 
 def current_trips(lake: Lakehouse) -> SnapshotTable:
     """The versioned table of unvalidated trips that corrections are merged into."""
-    return lake.snapshot_table("bronze", "trips", BY_FILE_MONTH)
+    return lake.snapshot_table("bronze", "trips", _BY_MONTH_AND_ID)
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -39,11 +35,17 @@ def merge_trip_updates(table: SnapshotTable, updates: DataFrame, load: Load | No
     merge_updates(table, updates, TRIP, UPDATE_ORDER, load)
 
 
-def roll_back(table: SnapshotTable) -> int:
-    """Undo the table's last change by restoring the version before it. Returns the new version."""
-    if table.version() < 2:
-        raise ValueError(f"{table.name} has no earlier version")
-    return table.restore(table.version() - 1)
+def roll_back(table: SnapshotTable, version: int) -> None:
+    """Undo the change that made a version by restoring the one before it. A retry changes nothing.
+
+    If the table has been changed again since, that change would be lost too, so this is refused.
+    """
+    if not 2 <= version <= table.version():
+        raise ValueError(f"{table.name} has no version {version} with an earlier one")
+    if table.version() == version:
+        table.restore(version - 1)
+    elif table.changed_since(version - 1):
+        raise ValueError(f"{table.name} has been changed since version {version}")
 
 
 def changed_trips(before: DataFrame, after: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -53,8 +55,7 @@ def changed_trips(before: DataFrame, after: DataFrame, among: DataFrame | None =
     ids that it holds, such as a merge's updates, which spares shuffling both versions whole.
     """
     if among is not None:
-        keys = broadcast_if_small(stage(among.select(*TRIP).distinct()))
-        before, after = with_keys(before, keys), with_keys(after, keys)
+        before, after = map(listed(stage(among.select(*TRIP).distinct())).chosen, (before, after))
     per_trip = (
         compare_rows(before, after)
         .groupBy(*TRIP)
@@ -69,18 +70,3 @@ def changed_trips(before: DataFrame, after: DataFrame, among: DataFrame | None =
     change = "CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted' ELSE 'updated' END"
     changed = per_trip.where("differs")
     return changed.selectExpr(*TRIP, f"{change} AS change", "rows_before", "fare_before", "fare_after")
-
-
-def correct_silver(tables: TripTables, updates: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> None:
-    """Apply updates to the saved clean and rejected tables. Doing it twice changes nothing.
-
-    Only the winning updates are validated. Each removes its trip from both tables and enters the one
-    that the rules choose, so a trip can be added, repaired, moved to another date or lost.
-    """
-    with staged(with_trip_times(winning_updates(updates))) as winners:
-        keys = broadcast_if_small(winners.select(*TRIP))
-        run_together(
-            tables.spark,
-            lambda: replace_rows(tables.clean, keys, keep_valid(winners, rules)),
-            lambda: replace_rows(tables.rejected, keys, quarantine(winners, rules)),
-        )

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tripstrata.operators.dedup import COPIES
 from tripstrata.operators.outliers import RANK_ERROR, Fences
+from tripstrata.plans.merging import fold_into
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
+from tripstrata.sources import files
 from tripstrata.sources.scratch import staged
+from tripstrata.sources.snapshots import Load
 from tripstrata.trips.fares import fare_fences, fare_outliers
-from tripstrata.trips.marts import mart_totals, present_mart
+from tripstrata.trips.marts import add_totals, change_of_totals, mart_totals, present_mart
 from tripstrata.trips.zones import read_zone_lookup
 
 logger = logging.getLogger(__name__)
 
+# The totals note each change of the clean table twice: before it is written, and once they include it.
+_BEGUN, _COUNTED = "change of the clean table begun", "change of the clean table counted"
+
 
 class OutlierReport(NamedTuple):
     """The fences that were used, and how many trips lie outside them."""
@@ -27,15 +36,56 @@ class OutlierReport(NamedTuple):
     outlier_rows: int
 
 
-def publish_marts(tables: TripTables, totals: DataFrame, zones: DataFrame | None) -> None:
-    """Replace the three marts with what saved totals say."""
+def _landed_zones(tables: TripTables) -> DataFrame | None:
+    landed = files.exists(tables.spark, tables.zones_landing)
+    return read_zone_lookup(tables.spark, tables.zones_landing) if landed else None
+
+
+def publish_marts(tables: TripTables, zones: DataFrame | None = None) -> None:
+    """Replace the three marts with what the saved totals say. Zones are named by the landed lookup unless given."""
+    totals, zones = tables.totals.read(), _landed_zones(tables) if zones is None else zones
     writes = [partial(table.overwrite, present_mart(totals, mart, zones)) for mart, table in tables.marts.items()]
     run_together(tables.spark, *writes)
 
 
+def mark_totals_stale(tables: TripTables) -> Load | None:
+    """Note that the totals, if any, no longer count the clean table. Adding the load returned lifts that note."""
+    if not tables.totals.exists():
+        return None
+    number = tables.totals.version()
+    tables.totals.replace_partitions(tables.totals.read(), set(), Load(_BEGUN, number))
+    return Load(_COUNTED, number)
+
+
+def totals_are_current(tables: TripTables) -> bool:
+    """Whether there are totals, and they include every change of the clean table that was begun."""
+    applied = tables.totals.applied()
+    return tables.totals.exists() and applied.get(_BEGUN) == applied.get(_COUNTED)
+
+
+@contextmanager
+def marts_following(tables: TripTables, removed: DataFrame, added: DataFrame) -> Iterator[None]:
+    """Update the marts, if there are any, from the clean trips alone that the block removes and adds.
+
+    If an earlier change died halfway, nobody knows what the totals include, so they are counted anew.
+    """
+    if not any(table.exists() for table in (tables.totals, *tables.marts.values())):
+        yield
+        return
+    if totals_are_current(tables):
+        with staged(change_of_totals(removed, added)) as change:
+            counted = mark_totals_stale(tables)
+            yield
+            fold_into(tables.totals, change, add_totals, counted)
+    else:
+        yield
+        tables.totals.overwrite(mart_totals(tables.clean.read()))
+    publish_marts(tables)
+
+
 def publish_outliers(tables: TripTables, clean: DataFrame, fences: Fences) -> OutlierReport:
     """Replace the outlier table with the whole clean rows outside the fences, and note the fences with it."""
-    tables.outliers.overwrite(fare_outliers(clean, fences), notes=asdict(fences))
+    tables.outliers.overwrite(fare_outliers(clean, fences).drop(COPIES), notes=asdict(fences))
     report = OutlierReport(fences, tables.outliers.read().count())
     logger.info(
         "gold: %d outliers among %d trips; quartiles %s and %s, fences %s and %s",
@@ -54,20 +104,26 @@ def saved_fences(tables: TripTables) -> Fences:
     return Fences(**tables.outliers.notes())
 
 
+def refresh_outliers(tables: TripTables, rank_error: float = RANK_ERROR) -> OutlierReport:
+    """Draw the fences over all saved clean trips, and replace the outlier table."""
+    clean = tables.clean.read()
+    return publish_outliers(tables, clean, fare_fences(clean, rank_error))
+
+
 def build_gold(tables: TripTables, rank_error: float = RANK_ERROR) -> OutlierReport:
-    """Replace the four gold tables from the saved clean table and the landed zone lookup.
+    """Replace the four gold tables and the marts' totals, from the saved clean table and the landed zone lookup.
 
     The clean table is scanned three times and never shuffled: four columns for all the marts, one
     for the quartiles, and whole rows behind a pushed-down filter for the outliers.
     """
-    clean = tables.clean.read()
 
     def build_marts() -> None:
-        zones = read_zone_lookup(tables.spark, tables.zones_landing)
-        with staged(mart_totals(clean)) as totals:
-            publish_marts(tables, totals, zones)
-
-    def build_outliers() -> OutlierReport:
-        return publish_outliers(tables, clean, fare_fences(clean, rank_error))
-
-    return run_together(tables.spark, build_marts, build_outliers)[-1]
+        zones, _ = run_together(
+            tables.spark,
+            lambda: read_zone_lookup(tables.spark, tables.zones_landing),
+            lambda: tables.totals.overwrite(mart_totals(tables.clean.read())),
+        )
+        publish_marts(tables, zones)
+
+    tables.clean.register()
+    return run_together(tables.spark, build_marts, partial(refresh_outliers, tables, rank_error))[-1]

@@ -7,23 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tripstrata.operators.dedup import latest_per_key
-from tripstrata.operators.frames import stack
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.operators.merge import newer_than, replace_keys, with_keys
+from tripstrata.operators.frames import conform, stack
+from tripstrata.operators.merge import Selection, listed, newer_than
 from tripstrata.sources.scratch import staged
 from tripstrata.sources.snapshots import Load, SnapshotTable
 from tripstrata.sources.tables import Table
 
 
-def _replaced(table: Table | SnapshotTable, keys: DataFrame, replacements: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The new rows and the names of the partitions that lose or gain one. Finding those scans only the keys."""
-    partitions = table.layout.partitions_of(stack([with_keys(table.read(), keys), replacements]))
-    return replace_keys(table.read_partitions(partitions), keys, replacements), partitions
+def _replaced(
+    table: Table | SnapshotTable, stale: Selection, found: DataFrame, replacements: DataFrame
+) -> tuple[DataFrame, set[str]]:
+    """The new rows and the names of the partitions that lose or gain one. `found` says where the stale rows lie."""
+    partitions = table.layout.partitions_of(stack([found, replacements]))
+    staying = stale.others(table.read_partitions(partitions))
+    return staying.union(conform(replacements, staying.schema)), partitions
 
 
-def replace_rows(table: Table | SnapshotTable, keys: DataFrame, replacements: DataFrame) -> None:
-    """Remove every row of the listed keys, in whichever partition it lies, and add the replacements."""
-    table.replace_partitions(*_replaced(table, keys, replacements))
+def replace_rows(table: Table, stale: Selection, replacements: DataFrame, found: DataFrame | None = None) -> None:
+    """Remove the stale rows, in whichever partition they lie, and add the replacements.
+
+    Pass the stale rows as `found` if they have been looked up already.
+    """
+    rows, partitions = _replaced(table, stale, stale.chosen(table.read()) if found is None else found, replacements)
+    if partitions:
+        table.replace_partitions(rows, partitions)
 
 
 def merge_updates(
@@ -33,17 +40,27 @@ def merge_updates(
 
     If the table keeps the `order` columns, its rows compete too, so an old update that arrives late
     changes nothing and costs no rewrite. A `load` that the table already includes is skipped.
-    Unless the updated keys are too many to broadcast, no unchanged row is shuffled for the merge.
+
+    One scan finds both the order and the partition of the saved rows. It opens only the key ranges that
+    are updated, and within files skips what lies beyond the least and greatest key. Unless the updated
+    keys are too many to broadcast, no unchanged row is shuffled for the merge.
     """
     table.create_if_missing(updates.schema)
     if load and table.has_applied(load):
         return
-    latest, saved = latest_per_key(updates, key, order), table.read()
-    if table.partitions() and set(order) <= set(saved.columns):
-        ordered = saved.dropna("all", subset=list(order))
-        latest = newer_than(latest, with_keys(ordered, broadcast_if_small(updates.select(*key).distinct())), key, order)
-    with staged(latest) as winners:
-        table.replace_partitions(*_replaced(table, broadcast_if_small(winners.select(*key)), winners), load)
+    with staged(latest_per_key(updates, key, order)) as latest:
+        keys = latest.select(*key)
+        updated, candidates = listed(keys), table.layout.could_hold(keys, table.partitions())
+        found = updated.chosen(table.read_partitions(candidates))
+        if not candidates or not set(order) <= set(found.columns):
+            table.replace_partitions(*_replaced(table, updated, found, latest), load)
+            return
+        with (
+            staged(found.select(*dict.fromkeys([*key, *order, *table.layout.inputs])).distinct()) as held,
+            staged(newer_than(latest, held.dropna("all", subset=list(order)), key, order)) as winners,
+        ):
+            beaten = listed(winners.select(*key))
+            table.replace_partitions(*_replaced(table, beaten, beaten.chosen(held), winners), load)
 
 
 def fold_into(table: SnapshotTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load) -> bool:

@@ -9,39 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import sum_if
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.operators.merge import with_keys
+from tripstrata.operators.merge import listed
 from tripstrata.operators.outliers import Fences
 from tripstrata.plans.corrections import TRIP, winning_updates
-from tripstrata.plans.gold import publish_marts, publish_outliers
+from tripstrata.plans.gold import mark_totals_stale, publish_marts, publish_outliers
 from tripstrata.plans.merging import fold_into
+from tripstrata.plans.repairs import reload_month
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources.landing import delivery_folder, read_landed
 from tripstrata.sources.scratch import staged
 from tripstrata.sources.snapshots import Load
 from tripstrata.trips.cleaning import clean_trips
 from tripstrata.trips.fares import FARE, count_fares, counted_fare_fences
-from tripstrata.trips.marts import add_totals, mart_totals, negate_totals
+from tripstrata.trips.marts import add_totals, change_of_totals, mart_totals
 
 
 class RunningMarts:
-    """The three marts, backed by the unrounded totals in `gold.mart_totals`.
+    """The three marts, changed through the unrounded totals behind them. Marts without totals are refused.
 
     The totals record which loads they include, so offering a load again changes no figure. The marts
-    are published from the totals all the same, which repairs a run that died between the two.
+    are published from the totals all the same, which repairs a run that died between the two. To change
+    the batch job's silver tables along with its marts, use `repairs`.
     """
 
     def __init__(self, tables: TripTables, zones: DataFrame | None = None):
+        if not tables.totals.exists() and any(mart.exists() for mart in tables.marts.values()):
+            raise ValueError(f"the marts of {tables.lake.name} have no totals to add to; build gold again")
         self.tables = tables
         self.zones = zones
-        self.totals = tables.lake.snapshot_table("gold", "mart_totals")
+        self._built_by_batch_job = tables.set_aside.exists()
 
     def add(self, clean: DataFrame, load: Load) -> bool:
         """Count clean trips that the marts do not hold yet. Returns whether the load was new."""
         return self._apply(mart_totals(clean), load)
 
     def add_month(self, month: date | str) -> bool:
-        """Clean and count one landed month, reading no other. Returns whether the month was new."""
+        """Clean and count one landed month, reading no other. Returns whether the month was new.
+
+        Where the batch job built the marts, its raw table says which months are in, and takes the new one too.
+        """
+        if self._built_by_batch_job:
+            if is_new := self.tables.raw.read_partitions({f"file_month={month}"}).isEmpty():
+                reload_month(self.tables, date.fromisoformat(str(month)))
+            return is_new
         landed = read_landed(self.tables.spark, delivery_folder(self.tables.trips_landing, month))
         return self.add(clean_trips(landed), Load(f"month {month}"))
 
@@ -52,13 +62,14 @@ class RunningMarts:
         trips are cleaned and aggregated.
         """
         with staged(winning_updates(updates)) as winners:
-            replaced = with_keys(trips, broadcast_if_small(winners.select(*TRIP)))
-            taken_back = negate_totals(mart_totals(clean_trips(replaced)))
-            return self._apply(taken_back.union(mart_totals(clean_trips(winners))), load)
+            replaced = listed(winners.select(*TRIP)).chosen(trips)
+            return self._apply(change_of_totals(clean_trips(replaced), clean_trips(winners)), load)
 
     def _apply(self, change: DataFrame, load: Load) -> bool:
-        was_new = fold_into(self.totals, change, add_totals, load)
-        publish_marts(self.tables, self.totals.read(), self.zones)
+        if self._built_by_batch_job:
+            mark_totals_stale(self.tables)
+        was_new = fold_into(self.tables.totals, change, add_totals, load)
+        publish_marts(self.tables, self.zones)
         return was_new
 
 

@@ -1,71 +1,52 @@
 """Changing the cleaning rules without going back to the source.
 
-The clean and rejected tables alone have lost two things that new rules may need: how many copies a
-clean trip had, and the rows that a null left undecided. `write_reversible_silver` keeps both, as the
-column `_copies` and the table `trips_undecided`. From these, `reapply_rules` gives exactly what a
-fresh run would.
+Cleaning accounts for every raw row: clean trips carry their number of copies, and `trips_set_aside` has
+what neither other table holds. From these, new rules give exactly what a fresh run would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.dedup import COPIES, restore_copies
 from tripstrata.operators.frames import stack
-from tripstrata.operators.rules import REASON, Rule, keep_valid, passes, quarantine, undecided
-from tripstrata.plans.together import run_together
+from tripstrata.operators.rules import REASON, Rule, keep_valid, passes
+from tripstrata.plans.gold import marts_following
+from tripstrata.plans.silver import finish_rewrite, rewrite_silver
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.sources.scratch import stage, staged
-from tripstrata.sources.tables import Table
-from tripstrata.trips.cleaning import CLEANING_RULES, counted_trips, rejected_trips, valid_trips, with_trip_times
+from tripstrata.sources.landing import LINEAGE_COLUMNS
+from tripstrata.sources.scratch import stage
+from tripstrata.trips.cleaning import IS_REPEAT, SilverRows, split_trips
 
 
-def _undecided_table(tables: TripTables) -> Table:
-    return tables.lake.table("silver", "trips_undecided")
+def reapply_rules(tables: TripTables, rules: Sequence[Rule], ignore: Collection[str] = LINEAGE_COLUMNS) -> DataFrame:
+    """Bring the saved silver tables and marts in line with new rules, and return the distinct rows that moved.
 
-
-def write_reversible_silver(tables: TripTables, raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> None:
-    """Replace the silver tables in a way that accounts for every raw row."""
-    run_together(
-        tables.spark,
-        lambda: tables.clean.overwrite(counted_trips(valid_trips(raw, rules))),
-        lambda: tables.rejected.overwrite(rejected_trips(raw, rules)),
-        lambda: _undecided_table(tables).overwrite(undecided(with_trip_times(raw), rules)),
-    )
-
-
-def reapply_rules(tables: TripTables, rules: Sequence[Rule]) -> DataFrame:
-    """Bring the saved silver tables in line with new rules, and return the distinct rows that moved.
-
-    `moved_to` is 'clean', 'rejected' or 'undecided'; a mere change of reason is no move. The clean
-    table is not deduplicated again, and only its dates that gain or lose a row are rewritten. On
-    tables that were not written reversibly, each clean trip counts as one copy.
+    `moved_to` is 'clean', 'rejected' or 'undecided'; a mere change of reason is no move. The clean table
+    is not deduplicated again, and only its dates that gain or lose a row are rewritten. After a failure,
+    the next call completes the earlier change first, so its moves are not returned again.
     """
-    clean = tables.clean.read()
-    reversible = COPIES in clean.columns
-    outside = tables.rejected.read().drop(REASON)
-    if reversible:
-        outside = stack([outside, _undecided_table(tables).read()])
-    else:
-        clean = clean.withColumn(COPIES, F.lit(1).cast("bigint"))
+    finish_rewrite(tables)
+    aside = tables.set_aside.read()
+    repeats = aside.where(IS_REPEAT)
+    outside = stack([tables.rejected.read().drop(REASON), aside.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT, COPIES)])
 
     verdict = F.when(passes(rules), "clean").when(~passes(rules), "rejected").otherwise("undecided")
-    crossing = stack([clean.where(verdict != "clean"), counted_trips(valid_trips(outside, rules))])
+    crossing = stack([tables.clean.read().where(verdict != "clean"), split_trips(outside, rules, ignore).clean])
     moved = stage(crossing.withColumn("moved_to", verdict))
-    admitted = moved.where("moved_to = 'clean'")
-    expelled = restore_copies(moved.where("moved_to <> 'clean'").drop("moved_to"))
-
-    def rewrite_clean() -> None:
-        dates = tables.clean.layout.partitions_of(moved)
-        staying = keep_valid(tables.clean.read_partitions(dates), rules)
-        tables.clean.replace_partitions(stack([staying, admitted]), dates)
-
-    with staged(stack([outside, expelled])) as candidates:
-        writes = [rewrite_clean, lambda: tables.rejected.overwrite(quarantine(candidates, rules))]
-        if reversible:
-            writes.append(lambda: _undecided_table(tables).overwrite(undecided(candidates, rules)))
-        run_together(tables.spark, *writes)
+    admitted, expelled = (moved.where(f"moved_to {test} 'clean'").drop("moved_to") for test in ("=", "<>"))
+
+    every_copy = restore_copies(stack([expelled, repeats.where(verdict != "clean").drop(IS_REPEAT)]))
+    dropped = split_trips(stack([outside, every_copy]), rules)
+    dates = tables.clean.layout.partitions_of(moved)
+    rows = SilverRows(
+        stack([keep_valid(tables.clean.read_partitions(dates), rules), admitted]),
+        dropped.rejected,
+        stack([dropped.set_aside, keep_valid(repeats, rules)]),
+    )
+    with marts_following(tables, expelled, admitted):
+        rewrite_silver(tables, rows, dates)
     return moved.drop(COPIES)

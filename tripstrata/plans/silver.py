@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.accounting import count_reasons
 from tripstrata.operators.rules import Rule
+from tripstrata.plans.amendments import amended
+from tripstrata.plans.gold import mark_totals_stale
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.trips.cleaning import CLEANING_RULES, clean_trips, rejected_trips
+from tripstrata.sources.files import Journal
+from tripstrata.sources.landing import LINEAGE_COLUMNS
+from tripstrata.sources.scratch import folder_until_done
+from tripstrata.trips.cleaning import CLEANING_RULES, SilverRows, split_trips
 
 logger = logging.getLogger(__name__)
 
@@ -38,18 +44,60 @@ class SilverReport:
         return round(100 * self.clean_rows / self.raw_rows, 2) if self.raw_rows else None
 
 
-def write_silver(tables: TripTables, raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> None:
-    """Replace the clean and the rejected table with what the rules make of the raw rows."""
-    run_together(
-        tables.spark,
-        lambda: tables.clean.overwrite(clean_trips(raw, rules)),
-        lambda: tables.rejected.overwrite(rejected_trips(raw, rules)),
-    )
-
-
-def build_silver(tables: TripTables, raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> SilverReport:
+def _rewrites(tables: TripTables) -> Journal:
+    """Its last note names the saved rows of an unfinished rewrite, or is empty."""
+    return Journal(tables.spark, tables.lake.progress("silver_rewrite"))
+
+
+def write_silver(
+    tables: TripTables,
+    raw: DataFrame,
+    rules: Sequence[Rule] = CLEANING_RULES,
+    ignore: Collection[str] = LINEAGE_COLUMNS,
+) -> None:
+    """Replace the silver tables with what the rules make of the raw rows and of the amendments saved in bronze."""
+    rows = split_trips(amended(tables, raw), rules, ignore)
+    mark_totals_stale(tables)
+    if _rewrites(tables).last():
+        _rewrites(tables).append({})
+    run_together(tables.spark, *[partial(table.overwrite, own) for table, own in zip(tables.silver, rows)])
+
+
+def rewrite_silver(tables: TripTables, rows: SilverRows, dates: Collection[str]) -> None:
+    """Replace these dates of the clean table, and the other two tables, by rows that are read from them.
+
+    The rows are saved first and stay until all three tables are written, so a failure loses none.
+    """
+    rewrites = _rewrites(tables)
+    with folder_until_done(tables.spark, rewrites.folder) as folder:
+        saves = [partial(own.write.parquet, f"{folder}/{name}") for name, own in rows._asdict().items()]
+        run_together(tables.spark, *saves)
+        rewrites.append({"folder": folder, "dates": sorted(dates)})
+        finish_rewrite(tables)
+
+
+def finish_rewrite(tables: TripTables) -> None:
+    """Write the tables from the rows that `rewrite_silver` saved, unless that has succeeded already."""
+    rewrites = _rewrites(tables)
+    if unfinished := rewrites.last():
+        rows = SilverRows(*[tables.spark.read.parquet(f"{unfinished['folder']}/{name}") for name in SilverRows._fields])
+        run_together(
+            tables.spark,
+            partial(tables.clean.replace_partitions, rows.clean, unfinished["dates"]),
+            partial(tables.rejected.overwrite, rows.rejected),
+            partial(tables.set_aside.overwrite, rows.set_aside),
+        )
+        rewrites.append({})
+
+
+def build_silver(
+    tables: TripTables,
+    raw: DataFrame,
+    rules: Sequence[Rule] = CLEANING_RULES,
+    ignore: Collection[str] = LINEAGE_COLUMNS,
+) -> SilverReport:
     """`write_silver`, and a report counted from the saved tables, so that cleaning runs only once."""
-    write_silver(tables, raw, rules)
+    write_silver(tables, raw, rules, ignore)
     counts = run_together(
         tables.spark,
         raw.count,

@@ -10,6 +10,7 @@ from tripstrata.trips.marts import MART_KEYS, stack_marts
 
 BY_FILE_MONTH = Layout(("file_month",))
 BY_PICKUP_DATE = Layout(("pickup_date",), rebalance=True)
+_BY_DELIVERY = Layout(("batch_no",), sort_by=("trip_id",))
 # The month lets a micro-batch look for repeats without opening the files of other months.
 BY_MONTH_AND_PICKUP_DATE = Layout(("file_month", "pickup_date"), rebalance=True)
 
@@ -18,8 +19,11 @@ class TripTables:
     """Where the trips of a lakehouse lie.
 
     Raw and rejected rows are split by the month of their file, which is the unit of reloading. Clean
-    rows are split by pickup date, which is what reports filter on. A lakehouse is loaded either by
-    the batch jobs or, with `streamed`, by the streaming ones.
+    rows are split by pickup date, which is what reports filter on. Pass `streamed` for a lakehouse
+    that a streaming job started.
+
+    Four more tables let jobs change the seven without rebuilding them: the `updates` and `withdrawals`
+    of trips, the rows that cleaning `set_aside`, and the unrounded `totals` behind the marts.
     """
 
     def __init__(self, lake: Lakehouse, streamed: bool = False):
@@ -33,6 +37,11 @@ class TripTables:
         self.rejected = loaded("silver", "trips_rejected", BY_FILE_MONTH)
         self.marts = {mart: lake.table("gold", mart) for mart in MART_KEYS}
         self.outliers = lake.table("gold", "outliers")
+        self.updates = lake.snapshot_table("bronze", "trip_updates", _BY_DELIVERY)
+        self.withdrawals = lake.snapshot_table("bronze", "trip_deletes", _BY_DELIVERY)
+        self.set_aside = lake.table("silver", "trips_set_aside", BY_FILE_MONTH)
+        self.totals = lake.snapshot_table("gold", "mart_totals")
+        self.silver = (self.clean, self.rejected, self.set_aside)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Those of the seven tables that exist, by bare name."""

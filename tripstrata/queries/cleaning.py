@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators import accounting
 from tripstrata.operators.rules import Rule
-from tripstrata.plans.rule_changes import reapply_rules, write_reversible_silver
+from tripstrata.plans.rule_changes import reapply_rules
+from tripstrata.plans.silver import write_silver
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
@@ -62,7 +63,7 @@ def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reapply_changed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the silver tables, bring them in line with the revised rules, and return the rows that moved."""
     tables = TripTables(Lakehouse.scratch(spark))
-    write_reversible_silver(tables, read_dataset(spark, data_dir, "trips"))
+    write_silver(tables, read_dataset(spark, data_dir, "trips"))
     moved = reapply_rules(tables, REVISED_RULES)
     return moved.select("trip_id", "file_month", "fare_amount", "trip_distance", "trip_duration_min", "moved_to")
 

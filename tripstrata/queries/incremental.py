@@ -11,13 +11,14 @@ from tripstrata.operators.frames import report_frame
 from tripstrata.plans import corrections
 from tripstrata.plans.bronze import land_trips
 from tripstrata.plans.refresh import RunningMarts, redraw_fences_by_month
+from tripstrata.plans.repairs import correct_trips
 from tripstrata.plans.silver import write_silver
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.sources.datasets import read_dataset
+from tripstrata.sources.datasets import dataset_path, read_dataset
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.snapshots import Load, SnapshotTable
 from tripstrata.sources.tables import SchemaMismatch
-from tripstrata.trips.cleaning import clean_trips
+from tripstrata.trips.cleaning import BOOKKEEPING_COLUMNS, clean_trips
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def rollback_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     in_last_delivery = F.col("batch_no") == updates.agg(F.max("batch_no")).first()[0]
     corrections.merge_trip_updates(table, updates.where(~in_last_delivery))
     corrections.merge_trip_updates(table, updates.where(in_last_delivery))
-    corrections.roll_back(table)
+    corrections.roll_back(table, table.version())
     return table.read()
 
 
@@ -57,8 +58,8 @@ def merge_silver_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the silver tables, apply the updates to them, and return the saved clean table."""
     tables = TripTables(Lakehouse.scratch(spark))
     write_silver(tables, read_dataset(spark, data_dir, "trips"))
-    corrections.correct_silver(tables, read_dataset(spark, data_dir, "trip_updates"))
-    return tables.clean.read()
+    correct_trips(tables, dataset_path(data_dir, "trip_updates"))
+    return tables.clean.read().drop(*BOOKKEEPING_COLUMNS)
 
 
 def refresh_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

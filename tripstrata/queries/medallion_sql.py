@@ -29,14 +29,24 @@ AGREEING_LAYERS = f"""
 {_TABLE_SIZES} SELECT check_name, actual AS expected, actual, true AS ok
 FROM sizes JOIN (VALUES
     ('trips_clean', 'clean_holds_each_valid_trip_once'),
-    ('trips_clean', 'clean_breaks_no_rule'),
     ('trips_rejected', 'rejected_holds_every_rule_breaker'),
-    ('trips_clean', 'trips_by_hour_counts_every_clean_trip'),
-    ('trips_clean', 'demand_by_zone_counts_every_clean_trip'),
-    ('trips_clean', 'fare_by_distance_counts_every_clean_trip'),
+    ('trips_by_hour', 'trips_by_hour_matches_the_clean_trips'),
+    ('demand_by_zone', 'demand_by_zone_matches_the_clean_trips'),
+    ('fare_by_distance', 'fare_by_distance_matches_the_clean_trips'),
+    ('trips_clean', 'fences_rest_on_every_clean_trip'),
     ('outliers', 'outliers_follow_their_fences')) checks(table_name, check_name) USING (table_name)
 """
 
+VALIDATION_REPORTS = f"""
+{_TABLE_SIZES}, reports AS (
+    SELECT attempt, table_name, if(attempt = 1, expected, actual) AS expected, actual
+    FROM sizes, (VALUES (1), (2), (3)) attempts(attempt))
+SELECT *, expected = actual AS ok,
+       attempt = 1 OR attempt = 3 AND table_name NOT IN ('trips_raw', 'trips_clean', 'trips_rejected') AS written,
+       bool_and(expected = actual) OVER (PARTITION BY attempt) AS job_succeeded
+FROM reports
+"""
+
 EQUAL_RUNS = f"""
 {_TABLE_SIZES} SELECT table_name, actual AS first_rows, actual AS second_rows, true AS same_content FROM sizes
 """

@@ -18,16 +18,53 @@ from tripstrata.functions.quoting import literal, quoted
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """A further level of folders, by ranges of a whole-number key. Their numbers wrap around, which bounds them."""
+
+    key: str
+    width: int = 1 << 20
+    folders: int = 1024
+
+    @property
+    def name(self) -> str:
+        """What the folders are called."""
+        return f"{self.key}_range"
+
+    @property
+    def number(self) -> str:
+        """A row's range, as an expression."""
+        return f"pmod({quoted(self.key)} div {self.width}, {self.folders})"
+
+
+def _folder(name: str, value: str) -> str:
+    return f"{literal(name + '=')} || coalesce(CAST({value} AS STRING), '{NULL_PARTITION}')"
+
+
 @dataclass(frozen=True)
 class Layout:
     """The partition columns of a table. They must hold dates or whole numbers.
 
     Set `rebalance` when there are many partitions: each task would otherwise write a small file into
-    every one. Rebalancing gathers the small partitions and splits a hot one over many tasks.
+    every one. Rebalancing gathers the small partitions and splits a hot one over many tasks. With
+    `sort_by`, a search for some keys can skip most of a file. Only versioned tables take `ranges`.
     """
 
     columns: tuple[str, ...] = ()
     rebalance: bool = False
+    sort_by: tuple[str, ...] = ()
+    ranges: KeyRanges | None = None
+
+    @property
+    def levels(self) -> dict[str, str]:
+        """The name of each level of folders, and the expression that gives a row's value there."""
+        stored = {name: quoted(name) for name in self.columns}
+        return stored | {self.ranges.name: self.ranges.number} if self.ranges else stored
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that decide a row's partition."""
+        return (*self.columns, self.ranges.key) if self.ranges else self.columns
 
     def within(self, available: Collection[str]) -> Layout:
         """This layout without the columns that a source lacks."""
@@ -35,27 +72,36 @@ class Layout:
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
-        levels = [
-            f"{literal(name + '=')} || coalesce(CAST({quoted(name)} AS STRING), '{NULL_PARTITION}')"
-            for name in self.columns
-        ]
-        return F.expr(" || '/' || ".join(levels) or "''")
+        return F.expr(" || '/' || ".join(_folder(*level) for level in self.levels.items()) or "''")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows fall into."""
-        return {row[0] for row in rows.select(*self.columns).distinct().select(self.partition()).collect()}
+        values = rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in self.levels.items()])
+        return {row[0] for row in values.distinct().select(Layout(tuple(self.levels)).partition()).collect()}
+
+    def could_hold(self, keys: DataFrame, partitions: Collection[str]) -> set[str]:
+        """Those of the partitions in which a row with one of these keys could lie."""
+        if not self.ranges or self.ranges.key not in keys.columns:
+            return set(partitions)
+        wanted = Layout(ranges=self.ranges).partitions_of(keys)
+        return {name for name in partitions if name.rpartition("/")[2] in wanted}
 
     def among(self, partitions: Collection[str]) -> Column:
         """A filter that prunes a scan to these partitions."""
         return self.partition().isin(sorted(partitions))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows, spread and sorted as they are to be written."""
+        if self.ranges:
+            rows = rows.withColumn(self.ranges.name, F.expr(self.ranges.number))
+        if self.rebalance and self.levels:
+            rows = rows.hint("rebalance", *self.levels)
+        return rows.sortWithinPartitions(*self.levels, *self.sort_by) if self.sort_by else rows
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that lays the rows out this way."""
-        if not self.columns:
-            return rows.write
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.columns)
-        return rows.write.partitionBy(*self.columns)
+        writer = self.arrange(rows).write
+        return writer.partitionBy(*self.levels) if self.levels else writer
 
 
 UNPARTITIONED = Layout()

@@ -10,6 +10,10 @@ TRIPS = """
 
 TRIP_UPDATES = f"update_id bigint, batch_no int, updated_at timestamp_ntz, {TRIPS}"
 
+TRIP_DELETES = "delete_id bigint, batch_no int, deleted_at timestamp_ntz, trip_id bigint, reason string"
+
+TRIP_DELIVERIES = f"{TRIPS}, delivery_no int"
+
 ZIP_TRIPS = """
     tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
     trip_distance double, fare_amount double, pickup_zip int, dropoff_zip int
@@ -40,6 +44,8 @@ SERVICE_ALERTS = f"""
 BY_NAME = {
     "trips": TRIPS,
     "trip_updates": TRIP_UPDATES,
+    "trip_deletes": TRIP_DELETES,
+    "trip_deliveries": TRIP_DELIVERIES,
     "zip_trips": ZIP_TRIPS,
     "zones": ZONES,
     "vehicle_positions": VEHICLE_POSITIONS,

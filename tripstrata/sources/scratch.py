@@ -43,6 +43,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, for work that ends inside the block: the folder made here is removed after it."""
@@ -51,5 +56,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield saved
     finally:
-        system, location = files.locate(rows.sparkSession, own_folder)
-        system.delete(location, True)
+        _remove(rows.sparkSession, own_folder)
+
+
+@contextmanager
+def folder_until_done(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder, made here, that is removed if the block succeeds and otherwise stays for the retry."""
+    own_folder = f"{parent}/{uuid4().hex}"
+    files.make_folder(spark, own_folder)
+    yield own_folder
+    _remove(spark, own_folder)

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.operators.frames import conform, empty_frame
@@ -112,7 +112,9 @@ class SnapshotTable:
         home = folders.pop("", f"{self.path}/empty")
         files.make_folder(self.spark, home)
         catalog.unregister_table(self.spark, self.name)
-        catalog.register_table(self.spark, self.name, StructType.fromJson(note["schema"]), partition_by, home)
+        stored = StructType.fromJson(note["schema"])
+        ranges = [StructField(name, LongType()) for name in partition_by if name not in stored.names]
+        catalog.register_table(self.spark, self.name, StructType([*stored, *ranges]), partition_by, home)
         catalog.add_partitions(self.spark, self.name, folders)
 
     def _folders(self, note: dict[str, Any], partitions: Collection[str]) -> dict[str, str]:
@@ -125,7 +127,7 @@ class SnapshotTable:
         write_id = uuid4().hex
         folder = f"{self.path}/data/write_id={write_id}"
         self.layout.writer(rows).parquet(folder)
-        depth = len(self.layout.columns)
+        depth = len(self.layout.levels)
         return dict.fromkeys(files.partition_folders(self.spark, folder, depth) if depth else [""], write_id)
 
     def _scan(self, note: dict[str, Any], partitions: Collection[str]) -> DataFrame:

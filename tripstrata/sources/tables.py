@@ -108,22 +108,30 @@ class Table(_CatalogTable):
         Before anything is written, `SchemaMismatch` is raised for a column of another type, and for
         an unknown column unless `evolve` allows adding it. Adding columns rewrites no saved file.
         """
-        definition = self._definition()
-        schema = StructType.fromJson(definition["schema"])
-        saved_types = {field.name.lower(): field.dataType.simpleString() for field in schema}
+        saved_types = {field.name.lower(): field.dataType.simpleString() for field in self._schema()}
         misfits, added = {}, []
         for field in rows.schema:
             offered, saved = field.dataType.simpleString(), saved_types.get(field.name.lower())
             if saved is None and evolve:
-                added.append(StructField(field.name, field.dataType))
+                added.append(field)
             elif saved != offered:
                 misfits[field.name] = "not in the table" if saved is None else f"{offered}, saved as {saved}"
         if misfits:
             raise SchemaMismatch(self.name, misfits)
-        if added:
+        self.add_columns(added)
+        columns = self.spark.table(self.name).schema
+        self.layout.within(columns.names).arrange(conform(rows, columns)).write.insertInto(self.name)
+        # The rows of a micro-batch are written by a session of their own.
+        self.spark.catalog.refreshTable(self.name)
+
+    def add_columns(self, fields: Collection[StructField]) -> None:
+        """Add those of the columns that the table lacks. They are null in its saved rows."""
+        definition = self._definition()
+        schema = StructType.fromJson(definition["schema"])
+        known = {name.lower() for name in schema.names}
+        if added := [StructField(field.name, field.dataType) for field in fields if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
             self._define(StructType([*schema, *added]), definition["partition_by"], definition["notes"])
-        conform(rows, self.spark.table(self.name).schema).write.insertInto(self.name)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of these partitions. No other partition is listed or opened."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +161,8 @@ class ArrivalFeed(Feed):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self.last_predictions = lake.snapshot_table("silver", "last_predictions", _BY_HOUR)
+        by_stop = replace(_BY_HOUR, sort_by=arrivals.STOP)
+        self.last_predictions = lake.snapshot_table("silver", "last_predictions", by_stop)
         self.route_delays = lake.snapshot_table("gold", "route_delays", _BY_HOUR)
 
     def tables(self) -> list[SnapshotTable | BatchTable]:
@@ -181,7 +183,7 @@ class AlertFeed(Feed):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)
-        self.current = lake.snapshot_table("silver", "current_alerts", _BY_DATE)
+        self.current = lake.snapshot_table("silver", "current_alerts", replace(_BY_DATE, sort_by=alerts.ALERT))
         self.by_route = lake.snapshot_table("gold", "alerts_by_route", _BY_DATE)
 
     def tables(self) -> list[SnapshotTable | BatchTable]:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripstrata.operators.dedup import unseen_rows
 from tripstrata.operators.frames import stack
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.operators.merge import with_keys
+from tripstrata.operators.merge import listed
 from tripstrata.operators.rules import Rule
 from tripstrata.plans.bronze import DEFAULT_SOURCE
 from tripstrata.plans.refresh import RunningMarts
@@ -24,17 +24,22 @@ from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.landing import LINEAGE_COLUMNS, add_lineage
 from tripstrata.sources.snapshots import Load
 from tripstrata.sources.tables import BatchTable
+from tripstrata.streaming.handover import continuing_job
 from tripstrata.streaming.runner import StreamJob, follow
-from tripstrata.trips.cleaning import CLEANING_RULES, rejected_trips, valid_trips, with_trip_times
+from tripstrata.trips.cleaning import CLEANING_RULES, PICKUP, rejected_trips, valid_trips, with_trip_times
 from tripstrata.trips.zones import read_zone_lookup
 
 
+def earlier_namesakes(table: BatchTable, valid: DataFrame, batch_id: int) -> DataFrame | None:
+    """What earlier micro-batches saved under the ids, months and dates of these trips, or None if that is nothing."""
+    earlier = table.saved_before(batch_id, like=valid.select("file_month", F.to_date(PICKUP).alias("pickup_date")))
+    return None if earlier is None else listed(valid.select("trip_id").distinct()).chosen(earlier)
+
+
 def append_clean(table: BatchTable, raw: DataFrame, batch_id: int, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """Append the clean trips of a micro-batch that the table does not hold yet, and return them."""
     valid = valid_trips(raw, rules)
-    seen = table.saved_before(batch_id, like=with_trip_times(valid).select("file_month", "pickup_date"))
-    if seen is not None:
-        seen = with_keys(seen, broadcast_if_small(valid.select("trip_id")))
+    seen = earlier_namesakes(table, valid, batch_id)
     return table.append_batch(with_trip_times(unseen_rows(valid, seen, ignore=LINEAGE_COLUMNS)), batch_id)
 
 
@@ -68,8 +73,10 @@ def medallion_job(lake: Lakehouse, source: str = DEFAULT_SOURCE, rules: Sequence
     """Carry newly landed files through the raw and silver tables to the three marts.
 
     Each layer reads back only what the one before it saved for the micro-batch. The zone lookup must
-    have landed before the job is made.
+    have landed before the job is made. Tables that the batch job built are continued, as `handover` describes.
     """
+    if TripTables(lake).set_aside.exists():
+        return continuing_job(TripTables(lake), rules)
     tables = TripTables(lake, streamed=True)
     marts = RunningMarts(tables, read_zone_lookup(lake.spark, tables.zones_landing))
 

@@ -9,31 +9,49 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.times import hour_start, month_start
 from tripstrata.operators.joins import enrich
+from tripstrata.operators.merge import without_keys
 from tripstrata.operators.outliers import Fences
+from tripstrata.operators.validation import row_hashes
 from tripstrata.plans.merging import fold_into
-from tripstrata.plans.trip_tables import BY_FILE_MONTH, TripTables
+from tripstrata.plans.together import run_together
+from tripstrata.plans.trip_tables import BY_FILE_MONTH, BY_MONTH_AND_PICKUP_DATE, TripTables
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.layout import Layout
+from tripstrata.sources.scratch import staged
 from tripstrata.sources.snapshots import Load
 from tripstrata.streaming.runner import StreamJob, follow
-from tripstrata.streaming.trip_layers import append_clean
+from tripstrata.streaming.trip_layers import append_clean, earlier_namesakes
 from tripstrata.streaming.watermarks import STATE_ON_DISK, closed_hours
-from tripstrata.trips.cleaning import PICKUP, valid_trips
+from tripstrata.trips.cleaning import PICKUP, valid_trips, with_trip_times
 from tripstrata.trips.fares import fare_outliers
-from tripstrata.trips.marts import BY_DISTANCE, add_totals, mart_totals, present_mart
+from tripstrata.trips.marts import BY_DISTANCE, MART_INPUTS, add_totals, mart_totals, present_mart
 from tripstrata.trips.zones import read_zone_lookup
 
 _BY_WINDOW_MONTH = Layout(("window_month",))
+_DIGEST = ("digest_high", "digest_low")
 
 
 def _counting_job(
     lake: Lakehouse, name: str, count: Callable[[DataFrame, Load], object], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """A job that offers every clean trip to `count` once, however late it comes or often it is sent."""
-    counted = lake.batch_table("silver", f"{name}_trips", BY_FILE_MONTH)
+    """A job that offers every clean trip to `count` once, however late it comes or often it is sent.
+
+    To know a repeat, it keeps only each trip's id and a 128-bit digest of its row, by month and pickup date.
+    """
+    counted = lake.batch_table("silver", f"{name}_digests", BY_MONTH_AND_PICKUP_DATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        count(append_clean(counted, batch, batch_id), Load(name, batch_id))
+        digest = [f"{hashed} AS {half}" for hashed, half in zip(row_hashes(batch.columns), _DIGEST)]
+        valid = with_trip_times(valid_trips(batch))
+        narrow = valid.selectExpr("trip_id", *digest, *counted.layout.columns, *MART_INPUTS)
+        with staged(narrow.distinct()) as trips:
+            seen = earlier_namesakes(counted, trips, batch_id)
+            new = trips if seen is None else without_keys(trips, seen.select("trip_id", *_DIGEST))
+            run_together(
+                lake.spark,
+                lambda: counted.append_batch(new.drop(*MART_INPUTS), batch_id),
+                lambda: count(new, Load(name, batch_id)),
+            )
 
     return StreamJob(follow(lake, "trips"), process, lake.progress(name), result)
 

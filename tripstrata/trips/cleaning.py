@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.functions.times import as_utc, seconds_between
-from tripstrata.operators.dedup import count_copies, distinct_rows
-from tripstrata.operators.rules import Rule, flag, keep_valid, quarantine, required
+from tripstrata.operators.dedup import COPIES, count_copies, distinct_rows
+from tripstrata.operators.rules import Rule, flag, keep_valid, quarantine, required, undecided
 from tripstrata.sources.landing import LINEAGE_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 DERIVED_COLUMNS = ("pickup_ts", "dropoff_ts", "pickup_date", "trip_duration_min")
+# Saved clean trips also say how many raw rows they stand for, and which correction they came from.
+BOOKKEEPING_COLUMNS = (COPIES, "update_id")
+IS_REPEAT = "_is_repeat"
 
 # A real trip's fare, miles and minutes lie strictly between 0 and these caps.
 CAPS = {"fare_amount": 500, "trip_distance": 100, "trip_duration_min": 180}
@@ -46,8 +50,8 @@ def with_trip_times(trips: DataFrame) -> DataFrame:
 
 
 def source_columns(trips: DataFrame) -> list[str]:
-    """The columns that came from the source: all but lineage and derived ones."""
-    return [name for name in trips.columns if name not in LINEAGE_COLUMNS + DERIVED_COLUMNS]
+    """The columns that came from the source: all but lineage, bookkeeping and derived ones."""
+    return [name for name in trips.columns if name not in LINEAGE_COLUMNS + BOOKKEEPING_COLUMNS + DERIVED_COLUMNS]
 
 
 def valid_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
@@ -76,6 +80,27 @@ def counted_trips(raw: DataFrame, ignore: Collection[str] = LINEAGE_COLUMNS) ->
     return with_trip_times(count_copies(raw, ignore))
 
 
+class SilverRows(NamedTuple):
+    """Every raw row, accounted for.
+
+    `clean` has each valid trip once, with its number of `_copies`. `set_aside` has the rows that a null
+    leaves undecided and, marked `_is_repeat`, any copies that arrived after their trip was saved.
+    """
+
+    clean: DataFrame
+    rejected: DataFrame
+    set_aside: DataFrame
+
+
+def split_trips(
+    raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES, ignore: Collection[str] = LINEAGE_COLUMNS
+) -> SilverRows:
+    """What the rules make of raw rows. Copies are counted in the one shuffle that removes them."""
+    marks = {COPIES: F.lit(1).cast("bigint"), IS_REPEAT: F.lit(False)}
+    set_aside = undecided(with_trip_times(raw), rules).withColumns(marks)
+    return SilverRows(counted_trips(valid_trips(raw, rules), ignore), rejected_trips(raw, rules), set_aside)
+
+
 def flag_incomplete(trips: DataFrame) -> DataFrame:
     """Add the flags for missing passengers, no passengers and an unknown rate code, and `incomplete`."""
     return flag(trips, INCOMPLETE_FLAGS, any_flag="incomplete")

@@ -21,6 +21,7 @@ BY_HOUR = "trips_by_hour"
 BY_ZONE = "demand_by_zone"
 BY_DISTANCE = "fare_by_distance"
 MART_KEYS = {BY_HOUR: "pickup_hour", BY_ZONE: "pulocationid", BY_DISTANCE: "distance_bucket"}
+MART_INPUTS = (PICKUP, "pulocationid", "trip_distance", "fare_amount")
 
 # With this many trips or fewer, one or two long rides move a bucket's mean fare.
 THIN_BUCKET_TRIPS = 32
@@ -28,20 +29,27 @@ THIN_BUCKET_TRIPS = 32
 _AVG_FARE = "round(fare_sum / total_trips, 2) AS avg_fare"
 
 
+def _fares_by_group(clean: DataFrame, marts: Sequence[str] = tuple(MART_KEYS)) -> DataFrame:
+    keys = {BY_HOUR: F.hour(PICKUP), BY_ZONE: F.col("pulocationid"), BY_DISTANCE: bucket("trip_distance")}
+    keyed = clean.select("fare_amount", *[keys[mart].cast("bigint").alias(mart) for mart in marts])
+    return keyed.unpivot("fare_amount", list(marts), "mart", "group_key")
+
+
 def mart_totals(clean: DataFrame, marts: Sequence[str] = tuple(MART_KEYS)) -> DataFrame:
     """`total_trips` and `fare_sum` per `mart` and `group_key`, for all the marts in one pass."""
-    keys = {BY_HOUR: F.hour(PICKUP), BY_ZONE: F.col("pulocationid"), BY_DISTANCE: bucket("trip_distance")}
-    return (
-        clean.select("fare_amount", *[keys[mart].cast("bigint").alias(mart) for mart in marts])
-        .unpivot("fare_amount", list(marts), "mart", "group_key")
-        .groupBy("mart", "group_key")
-        .agg(F.count("*").alias("total_trips"), F.sum("fare_amount").alias("fare_sum"))
-    )
+    groups = _fares_by_group(clean, marts).groupBy("mart", "group_key")
+    return groups.agg(F.count("*").alias("total_trips"), F.sum("fare_amount").alias("fare_sum"))
+
 
+def change_of_totals(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """What to add to the totals when some clean trips give way to others.
 
-def negate_totals(totals: DataFrame) -> DataFrame:
-    """The totals that take these back."""
-    return totals.withColumns({"total_trips": -F.col("total_trips"), "fare_sum": -F.col("fare_sum")})
+    Equal fares cancel before anything is summed, so replacing trips by themselves changes no digit.
+    """
+    signed = (_fares_by_group(rows).withColumn("trips", F.lit(sign)) for sign, rows in [(-1, removed), (1, added)])
+    net = stack(signed).groupBy("mart", "group_key", "fare_amount").agg(F.sum("trips").alias("trips"))
+    groups = net.where("trips <> 0").groupBy("mart", "group_key")
+    return groups.agg(F.sum("trips").alias("total_trips"), F.expr("sum(trips * fare_amount) AS fare_sum"))
 
 
 def add_totals(*parts: DataFrame) -> DataFrame:
