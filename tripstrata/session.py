@@ -50,6 +50,17 @@ def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]
     return unset
 
 
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has left unset, inside the block."""
+    borrowed = _set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, more: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults for streams, and `more`, inside the block. A stream that starts there keeps a copy.
@@ -57,13 +68,8 @@ def stream_settings(spark: SparkSession, more: Mapping[str, str]) -> Iterator[No
     Other threads of the session see them come and go. So they must not include a setting that Spark
     reads both when it plans a job and when it runs it, such as the number of concurrent file writers.
     """
-    with _borrowing:
-        borrowed = _set_if_unset(spark, _stream_defaults(spark) | dict(more))
-        try:
-            yield
-        finally:
-            for key in borrowed:
-                spark.conf.unset(key)
+    with _borrowing, borrowed_settings(spark, _stream_defaults(spark) | dict(more)):
+        yield
 
 
 def build_session(
