@@ -1,13 +1,26 @@
-"""Arrow batches inside a task: bounded slices, and flat numpy views of their columns."""
+"""Arrow batches of bounded size, and flat numpy views of their columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tripstrata.session import borrowed_settings
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python a few megabytes at a time in the jobs of a block.
+
+    A task holds several copies of its batch outside the heap, where Spark's default size costs hundreds
+    of megabytes per core.
+    """
+    return borrowed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def _is_list(column: pa.Array) -> bool:

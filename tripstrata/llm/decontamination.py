@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import flat, offsets_of, slices
+from tripstrata.llm.batches import flat, offsets_of, slices, small_batches
 from tripstrata.llm.bm25 import BlockMaxIndex, bm25_postings
 from tripstrata.llm.documents import id_and_text, text_hash, without
 from tripstrata.llm.ngrams import bigram_keys, extend_all, word_keys
@@ -145,7 +145,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = DEFAULT_S
     blocks = (items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == block) for block in range(passes))
     matchers = (_Matcher(block, entries, postings, search) for block in blocks)
     words = id_and_text(docs).select("doc_id", text_hash().alias("text_hash"), word_keys(F.col("text")).alias("words"))
-    matches = stack(stage(words.mapInArrow(matcher.match, _MATCHES)) for matcher in matchers)
+    with small_batches(docs.sparkSession):
+        matches = stack(stage(words.mapInArrow(matcher.match, _MATCHES)) for matcher in matchers)
 
     overlaps = {name: F.try_divide(f"{name}_words", F.size(name)) for name in ("question", "answer")}
     evidence = sum(

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import flat, slices
+from tripstrata.llm.batches import flat, slices, small_batches
 from tripstrata.llm.documents import id_and_text, text_hash
 from tripstrata.llm.ngrams import extend, extend_all, match_keys
 from tripstrata.operators.frames import stack
@@ -201,7 +201,9 @@ def perplexities(docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 <<
     screen = _Screen(models.weights, models.weights.where(is_hot), models.order)
     named = id_and_text(docs, "lang", text_hash().alias("text_hash"))
     tokenized = _tokenized(named, models.order, "doc_id", "text_hash", "lang")
-    partial = stage(tokenized.mapInArrow(screen.weigh, _PARTIAL).withColumn("serial", F.monotonically_increasing_id()))
+    weighed = tokenized.mapInArrow(screen.weigh, _PARTIAL)
+    with small_batches(docs.sparkSession):
+        partial = stage(weighed.withColumn("serial", F.monotonically_increasing_id()))
     asked = partial.select("serial", F.explode("rare").alias("key"))
     answered = asked.join(models.weights.where(~is_hot), "key").groupBy("serial").agg(F.sum("weight").alias("rest"))
     scored = partial.join(answered, "serial", "left").join(broadcast_if_small(models.floors), "model", "left")

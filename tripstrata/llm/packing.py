@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.quoting import all_quoted
-from tripstrata.llm.batches import binary_column, offsets_of, spans
+from tripstrata.llm.batches import binary_column, offsets_of, small_batches, spans
 from tripstrata.llm.documents import id_and_text
 from tripstrata.llm.numbering import number_rows
 from tripstrata.llm.tokenizing import SharedTokenizer
@@ -95,7 +95,8 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = 100_000) -
     """
     row = F.struct(*all_quoted(pieces.drop("sequence_id", "offset").columns))
     # Saving the serial numbers keeps them the same when a task is repeated.
-    saved = stage(pieces.select(row.alias("row"), F.monotonically_increasing_id().alias("serial")))
+    with small_batches(pieces.sparkSession):
+        saved = stage(pieces.select(row.alias("row"), F.monotonically_increasing_id().alias("serial")))
     sizes = saved.select("serial", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
     sizes = sizes.where(F.col("length").between(1, capacity))
     lanes = max(1, -(-sizes.count() // lane_pieces))

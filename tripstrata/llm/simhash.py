@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import flat, slices
+from tripstrata.llm.batches import flat, slices, small_batches
 from tripstrata.llm.components import component_roots
 from tripstrata.llm.documents import collapse_repeats, id_and_text, text_hash, without
 from tripstrata.operators.frames import stack
@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     count whole. A null id ranks last, so it names a component only if no member has an id. Repeated rows
     get equal results. An empty table gives no rows.
     """
-    return group_fingerprints(stage(fingerprints(docs, shingle_words)), max_distance)
+    with small_batches(docs.sparkSession):
+        return group_fingerprints(stage(fingerprints(docs, shingle_words)), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

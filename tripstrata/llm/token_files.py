@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import binary_column
+from tripstrata.llm.batches import binary_column, small_batches
 from tripstrata.llm.documents import id_and_text, text_hash
 from tripstrata.llm.tokenizing import SharedTokenizer
 from tripstrata.sources import files
@@ -91,7 +91,7 @@ def write_token_files(
 
     order = [F.col("doc_id").asc_nulls_last(), text_hash()]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    with staged(ordered.mapInArrow(write_range, _PARTS)) as parts:
+    with small_batches(spark), staged(ordered.mapInArrow(write_range, _PARTS)) as parts:
         so_far = Window.orderBy("partition", "place")
         bases = {
             "first_token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
