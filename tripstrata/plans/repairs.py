@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tripstrata.plans.merging import replace_rows
 from tripstrata.plans.silver import finish_rewrite, write_silver
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.sources import schemas
+from tripstrata.sources import files, schemas
 from tripstrata.sources.landing import add_lineage, delivery_folder, read_landed
 from tripstrata.sources.scratch import staged
 from tripstrata.trips.cleaning import CLEANING_RULES, source_columns, split_trips
@@ -45,6 +46,13 @@ def _replace_in_silver(tables: TripTables, stale: Selection, rows: DataFrame, ru
         )
 
 
+def _further_files(tables: TripTables, month: date) -> list[str]:
+    """The files outside a month's own delivery, such as streamed ones, that added to it and are still landed."""
+    own = F.col("_source_file").contains(f"{delivery_folder('', month)}/")
+    sources = tables.raw.read().where((F.col("file_month") == month) & ~own).select("_source_file").distinct()
+    return [name for (name,) in sources.collect() if files.exists(tables.spark, unquote(name))]
+
+
 def reload_month(
     tables: TripTables, month: date, source: str = DEFAULT_SOURCE, rules: Sequence[Rule] = CLEANING_RULES
 ) -> None:
@@ -56,10 +64,9 @@ def reload_month(
     finish_rewrite(tables)
     landed = add_lineage(read_landed(tables.spark, delivery_folder(tables.trips_landing, month)), source)
     of_month = F.col("file_month") == month
-    from_its_file = F.col("_source_file").contains(f"{delivery_folder('', month)}/")
     if not landed.where(~F.col("file_month").eqNullSafe(month)).isEmpty():
         raise ValueError(f"the delivery of {month} holds rows that are filed under another month")
-    replace_rows(tables.raw, meeting(of_month & from_its_file), landed)
+    replace_rows(tables.raw, meeting(of_month & ~F.col("_source_file").isin(_further_files(tables, month))), landed)
     stale = meeting(of_month)
     _replace_in_silver(tables, stale, amendments.amended(tables, tables.raw.read(), stale), rules)
 
