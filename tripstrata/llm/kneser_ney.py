@@ -33,6 +33,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are whole multiples of this, so that their sum does not depend on its order.
 _NAT = 2.0**-20
+_HEAT_STEPS = 256
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44, 50)
 _TOKENS_PER_SLICE = 1 << 19
@@ -41,7 +42,10 @@ _PARTIAL = "doc_id long, text_hash long, lang string, model long, n_tokens long,
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """`weights` has the `key`, `weight` and `uses` of each n-gram, and `floors` the `floor` of each `model`."""
+    """`weights` has the `key`, `weight` and `heat` of each n-gram, and `floors` the `floor` of each `model`.
+
+    Heat rises with how often the model expects an n-gram in new text.
+    """
 
     order: int
     weights: DataFrame
@@ -60,9 +64,13 @@ def _gram(length: int) -> list[str]:
     return ["model", *(f"w{back}" for back in reversed(range(length)))]
 
 
-def _weighted(rows: DataFrame, columns: list[str], log_weight: Column, uses: str) -> DataFrame:
+def _heat(expected_uses: Column) -> Column:
+    return F.floor(_HEAT_STEPS * F.log1p(expected_uses)).alias("heat")
+
+
+def _weighted(rows: DataFrame, columns: list[str], log_weight: Column, heat: Column) -> DataFrame:
     key, weight = reduce(extend, map(F.col, columns)), F.rint(log_weight / _NAT).cast("long")
-    return rows.select(key.alias("key"), weight.alias("weight"), F.col(uses).alias("uses"))
+    return rows.select(key.alias("key"), weight.alias("weight"), heat)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -117,18 +125,19 @@ def train(texts: DataFrame, order: int = 3) -> LanguageModels:
                 floors = stage(contexts.selectExpr("model", "ln(backoff * lower) AS floor"))
                 known = counts[length].join(broadcast_if_small(contexts), context)
             else:
-                weights.append(_weighted(contexts, context, F.log("backoff"), "total"))
+                weights.append(_weighted(contexts, context, F.log("backoff"), _heat(F.col("total") - 1)))
                 known = counts[length].join(shorter, _gram(length - 1)).join(contexts, context)
-            own = "(count - discounts[least(count, 3) - 1]) / total"
-            known = saved(known.selectExpr(*gram, "count", f"{own} AS own", "backoff * lower AS backed_off"))
-            weights.append(_weighted(known, gram, F.log1p(F.col("own") / F.col("backed_off")), "count"))
+            own, backed_off = F.expr("(count - discounts[least(count, 3) - 1]) / total"), F.expr("backoff * lower")
+            heat = _heat(F.col("total") * (own + backed_off) - backed_off)
+            known = saved(known.select(*gram, own.alias("own"), backed_off.alias("backed_off"), heat))
+            weights.append(_weighted(known, gram, F.log1p(F.col("own") / F.col("backed_off")), F.col("heat")))
             shorter = known.selectExpr(*gram, "own + backed_off AS lower")
-        summed = stack(weights).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
+        summed = stack(weights).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat"))
         return LanguageModels(order, stage(summed), floors)
 
 
 class _Screen:
-    """What every task knows of a model: the weights of its most used n-grams, and a Bloom filter of all keys.
+    """What every task knows of a model: the weights of its hottest n-grams, and a Bloom filter of all keys.
 
     The first keeps hot keys out of the join, and the second most n-grams that would find no partner there.
     """
@@ -179,13 +188,23 @@ class _Screen:
             yield pa.record_batch(carried | {"n_tokens": n_tokens, "weight": weight, "rare": rare})
 
 
-def _fewest_hot_uses(weights: DataFrame, limit: int) -> int:
-    """The lowest number of uses, but above one, that at most `limit` n-grams reach."""
-    for uses, grams in sorted(weights.groupBy("uses").count().collect(), reverse=True):
-        limit -= grams
-        if limit < 0:
-            return uses + 1
-    return 2
+def _is_hot(weights: DataFrame, limit: int) -> Column:
+    """True for the hottest n-grams: at most a quarter of all, and no more than the limit."""
+    histogram = sorted(weights.groupBy("heat").count().collect(), reverse=True)
+    room = min(limit, sum(grams for _, grams in histogram) // 4)
+    for heat, grams in histogram:
+        room -= grams
+        if room < 0:
+            return F.col("heat") > heat
+    return F.lit(False)
+
+
+def _add_rare_ngrams(partial: DataFrame, weights: DataFrame, floors: DataFrame) -> DataFrame:
+    asked = partial.select("serial", F.explode("rare").alias("key"))
+    answered = asked.join(weights, "key").groupBy("serial").agg(F.sum("weight").alias("rest"))
+    scored = partial.join(answered, "serial", "left").join(broadcast_if_small(floors), "model", "left")
+    mean_log = F.col("floor") + (F.col("weight") + F.coalesce("rest", F.lit(0))) * _NAT / F.col("n_tokens")
+    return scored.select("doc_id", "text_hash", "lang", "n_tokens", F.exp(-mean_log).alias("perplexity"))
 
 
 def perplexities(docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 << 19) -> DataFrame:
@@ -197,15 +216,11 @@ def perplexities(docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 <<
     The end of a text counts as a token, so a null or empty text has one. A language without a model has a
     null perplexity. Repeated rows and null ids are scored like any other.
     """
-    is_hot = F.col("uses") >= _fewest_hot_uses(models.weights, hot_ngrams)
+    is_hot = _is_hot(models.weights, hot_ngrams)
     screen = _Screen(models.weights, models.weights.where(is_hot), models.order)
     named = id_and_text(docs, "lang", text_hash().alias("text_hash"))
     tokenized = _tokenized(named, models.order, "doc_id", "text_hash", "lang")
     weighed = tokenized.mapInArrow(screen.weigh, _PARTIAL)
-    with small_batches(docs.sparkSession):
-        partial = stage(weighed.withColumn("serial", F.monotonically_increasing_id()))
-    asked = partial.select("serial", F.explode("rare").alias("key"))
-    answered = asked.join(models.weights.where(~is_hot), "key").groupBy("serial").agg(F.sum("weight").alias("rest"))
-    scored = partial.join(answered, "serial", "left").join(broadcast_if_small(models.floors), "model", "left")
-    mean_log = F.col("floor") + (F.col("weight") + F.coalesce("rest", F.lit(0))) * _NAT / F.col("n_tokens")
-    return scored.select("doc_id", "text_hash", "lang", "n_tokens", F.exp(-mean_log).alias("perplexity"))
+    numbered = weighed.withColumn("serial", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession), staged(numbered) as partial:
+        return stage(_add_rare_ngrams(partial, models.weights.where(~is_hot), models.floors))
