@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ _NAT = 2.0**-20
 _HEAT_STEPS = 256
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44, 50)
-_TOKENS_PER_SLICE = 1 << 19
+_TOKENS_PER_SLICE = 1 << 16
 _PARTIAL = "doc_id long, text_hash long, lang string, model long, n_tokens long, weight long, rare array<long>"
 
 
@@ -175,9 +176,10 @@ class _Screen:
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text: the `weight` of its hot n-grams, and the `rare` keys that are left for the join."""
+        hot_keys = pd.Index(self._keys)
         for docs in slices(batches, "tokens", _TOKENS_PER_SLICE):
             rows, keys = self._candidates(docs)
-            places = pc.index_in(keys, pa.array(self._keys)).fill_null(-1).to_numpy()
+            places = hot_keys.get_indexer(keys)
             hot = places >= 0
             weight = np.zeros(docs.num_rows, np.int64)
             np.add.at(weight, rows[hot], self._weights[places[hot]])
@@ -220,7 +222,7 @@ def perplexities(docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 <<
     screen = _Screen(models.weights, models.weights.where(is_hot), models.order)
     named = id_and_text(docs, "lang", text_hash().alias("text_hash"))
     tokenized = _tokenized(named, models.order, "doc_id", "text_hash", "lang")
-    weighed = tokenized.mapInArrow(screen.weigh, _PARTIAL)
+    weighed = tokenized.mapInArrow(screen.weigh, _PARTIAL).hint("rebalance")
     numbered = weighed.withColumn("serial", F.monotonically_increasing_id())
     with small_batches(docs.sparkSession), staged(numbered) as partial:
         return stage(_add_rare_ngrams(partial, models.weights.where(~is_hot), models.floors))
