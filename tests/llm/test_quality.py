@@ -25,7 +25,8 @@ class PlainModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             n = Counter(counts.values())
-            estimates = {c: n[c] and n[1] and c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3)}
+            ratio = n[1] and n[1] / (n[1] + 2 * n[2])
+            estimates = {c: n[c] and c - (c + 1) * ratio * n[c + 1] / n[c] for c in (1, 2, 3)}
             self.discounts[length - 1] = [0] + [value if 0 < value < c else c / 2 for c, value in estimates.items()]
             counts = Counter(gram[1:] for gram in counts)
 
@@ -54,7 +55,8 @@ def test_perplexities_match_the_recursion_wherever_the_weights_lie(spark, order)
     vocabulary = [*plain["aa"].followers[()], "<unknown>"]
     assert sum(plain["aa"].probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
-    models = kneser_ney.train(frame(spark, [(0, text, lang) for lang in texts for text in texts[lang]], DOCUMENTS), order)
+    training = frame(spark, [(0, text, lang) for lang in texts for text in texts[lang]], DOCUMENTS)
+    models = kneser_ney.train(training, order)
     scored = [None, "", "One", "x y z.", "Ünseen 🙂 !!", prose(0), prose(77, 500)]
     rows = [(n, text, lang) for n, text in enumerate(scored) for lang in ("aa", None, "zz")]
     expected = {
@@ -71,7 +73,8 @@ def test_odd_rows_and_a_bounded_sample(spark):
     # Text that was corrupted on purpose for the test.
     junk = [(n, prose(1).upper().replace(" ", "!! "), lang) for n, lang in ((7, "aa"), (7, "aa"), (None, None))]
     rows = [*good, *junk, *((n, text, "aa") for n, text in ODD_DOCUMENTS), (900, "no model", "zz")]
-    docs, trusted = frame(spark, rows, DOCUMENTS), frame(spark, [row[:1] for row in good * 2] + [(None,)], "doc_id long")
+    docs = frame(spark, rows, DOCUMENTS)
+    trusted = frame(spark, [row[:1] for row in good * 2] + [(None,)], "doc_id long")
     settings = QualityFilter(training_bytes=20_000)
 
     judged = judge_quality(docs, trusted, settings).collect()
@@ -95,10 +98,12 @@ def test_empty_tables(spark):
     assert drop_low_quality(frame(spark, [(1, "alone", "aa")], DOCUMENTS), nobody).count() == 1
 
 
-def test_unseen_labels_are_predicted(spark, generated_data):
+@pytest.mark.parametrize("training_bytes", [QualityFilter.training_bytes, None])
+def test_unseen_labels_are_predicted(spark, generated_data, training_bytes):
     docs, labels = (spark.read.parquet(f"{generated_data}/{name}.parquet") for name in ("documents", "labels"))
     unseen = F.col("doc_id") % 3 == 0
-    judged = judge_quality(docs, queries.trusted_ids(spark, generated_data).where(~unseen))
+    trusted = queries.trusted_ids(spark, generated_data).where(~unseen)
+    judged = judge_quality(docs, trusted, QualityFilter(training_bytes=training_bytes))
     tested = judged.join(labels, "doc_id").where(unseen | (F.col("quality") == 0))
     kept = dict(tested.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97
