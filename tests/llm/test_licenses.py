@@ -51,7 +51,8 @@ def test_a_prediction_without_a_close_template_is_not_confirmed(spark, classifie
 
 
 def test_wrapped_notices_and_several_families(spark, classifier):
-    text = "All rights reserved.\n\nThis Source Code Form is subject\nto the terms of the Mozilla\nPublic License, v. 2.0."
+    wrapped = "This Source Code Form is subject\nto the terms of the Mozilla\nPublic License, v. 2.0."
+    text = f"All rights reserved.\n\n{wrapped}"
     (row,) = scan_licenses(documents(spark, [(1, text)]), classifier, BLANK_LINE).collect()
     assert (row.family, row.families, row.similarity) == ("MPL", ["MPL", "proprietary"], 1.0)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.documents import id_and_text, text_hash
 from tripstrata.llm.license_notices import NEAR_MISSES, NOTICES, UNKNOWN
-from tripstrata.llm.ngrams import bigram_keys, word_keys
+from tripstrata.llm.ngrams import bigram_keys, extend, word_keys
 from tripstrata.operators.frames import report_frame
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import stage
@@ -40,6 +40,11 @@ def _grams(words: Column) -> Column:
     return F.concat(words, bigram_keys(words))
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which keeps Spark from copying its expression into every later use."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 @dataclass(frozen=True)
 class LicenseClassifier:
     """Multinomial logistic regression on the presence of words and word pairs. Class 0 is unknown.
@@ -70,21 +75,22 @@ class LicenseClassifier:
             entry = F.filter(entries[gram.bitwiseAND(_LOOKUP_SLOTS - 1)], lambda entry: entry["gram"] == gram)[0]
             return F.zip_with(logits, entry["weights"], lambda logit, weight: logit + weight)
 
-        known = F.array_distinct(F.filter(_grams(words), is_known))
+        # A known pair begins with a known word, so no other pair is formed.
+        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda place: is_known(F.get(words, place)))
+        grams = F.transform(places, lambda place: F.array(words[place], extend(words[place], F.get(words, place + 1))))
+        known = F.filter(F.array_distinct(F.flatten(grams)), is_known)
         return F.aggregate(known, _constant(self.intercepts, "array<double>"), add)
 
     def classify(self, paragraphs: DataFrame) -> DataFrame:
         """Add the likeliest `family` for `words`, its `probability`, and the raw `log_odds` against unknown."""
-        # Coming from a generator, the logits are computed once however often later steps name them.
-        scored = paragraphs.withColumn("logits", F.explode(F.array(self._logits(F.col("words")))))
-        named = F.slice("logits", 2, len(self.families))
-        best = F.array_max(named)
-        scored = scored.withColumn("best", best)
-        spread = sum(F.exp(F.col("logits")[place + 1] - F.col("best")) for place in range(len(self.families)))
-        log_odds = F.col("best") + F.log(spread) - F.col("logits")[0]
+        named, best, spread = F.slice("logits", 2, len(self.families)), F.col("best"), F.col("spread")
+        shares = [F.exp(F.col("logits")[place + 1] - best) for place in range(len(self.families))]
+        scored = _computed_once(paragraphs, "logits", self._logits(F.col("words")))
+        scored = _computed_once(_computed_once(scored, "best", F.array_max(named)), "spread", sum(shares))
+        log_odds = best + F.log(spread) - F.col("logits")[0]
         return scored.select(
             *paragraphs.columns,
-            F.lit(self.families)[F.array_position(named, F.col("best")) - 1].alias("family"),
+            F.lit(self.families)[F.array_position(named, best) - 1].alias("family"),
             (1 / (1 + F.exp(-self.slope * log_odds - self.shift)) / spread).alias("probability"),
             log_odds.alias("log_odds"),
         )
