@@ -71,6 +71,12 @@ def test_lanes_pack_tightly_whatever_the_partitioning(spark):
     assert len(filled_sequences(rows[:-3], 100)) <= 1.02 * sum(lengths) / 100
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark, tokenizer):
+    # Corrupted on purpose for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(x'61ff62' AS STRING) AS text")
+    assert cut_into_pieces(broken, tokenizer, 8, 2).first().ids == packed(plain_ids("a\ufffdb", 2))
+
+
 def test_empty_table(spark, tokenizer):
     assert assemble_sequences(place_pieces(cut_into_pieces(documents(spark, []), tokenizer, 8, 2), 8)).count() == 0
 

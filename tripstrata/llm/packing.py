@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.llm.batches import binary_column, offsets_of, small_batches, spans
-from tripstrata.llm.documents import id_and_text
 from tripstrata.llm.numbering import number_rows
-from tripstrata.llm.tokenizing import SharedTokenizer
+from tripstrata.llm.tokenizing import SharedTokenizer, encodable
 from tripstrata.sources.scratch import stage
 
 _NEVER = np.iinfo(np.int64).max
@@ -44,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int,
                 }
             )
 
-    return id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return encodable(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import binary_column, small_batches
-from tripstrata.llm.documents import id_and_text, text_hash
-from tripstrata.llm.tokenizing import SharedTokenizer
+from tripstrata.llm.documents import text_hash
+from tripstrata.llm.tokenizing import SharedTokenizer, encodable
 from tripstrata.sources import files
 from tripstrata.sources.scratch import staged
 
@@ -90,7 +90,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"partition": TaskContext.get().partitionId(), "place": place} | part])
 
     order = [F.col("doc_id").asc_nulls_last(), text_hash()]
-    ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = encodable(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     with small_batches(spark), staged(ordered.mapInArrow(write_range, _PARTS)) as parts:
         so_far = Window.orderBy("partition", "place")
         bases = {

@@ -11,14 +11,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstrata.llm.batches import binary_column, flat, offsets_of, slices
+from tripstrata.llm.documents import id_and_text
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 500
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 200_000
+_WORDS_PER_CALL = 200
 
 _SPACES, _PUNCTUATION = b" \n", b".,;:!?"
 
@@ -28,6 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encodable(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with null read as empty and bytes that are not UTF-8 as replacement characters."""
+    return id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
@@ -80,16 +87,16 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text among them."""
         if not self._by_word:
-            ids = self._call(texts.to_pylist(), as_words=False)
+            ids = self._call(texts)
             return np.concatenate(ids), offsets_of([len(part) for part in ids])
         data, text_offsets = flat(texts)
         word_offsets = _word_offsets(data, text_offsets)
         ids, id_offsets = flat(self._look_up(binary_column(data, word_offsets)))
         return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
-    def _call(self, inputs: list, as_words: bool) -> list[np.ndarray]:
+    def _call(self, texts: pa.Array) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        return [np.array(encode([one], as_words, add_special_tokens=False)[0].ids, np.uint32) for one in inputs]
+        return [np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32) for text in texts.to_pylist()]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         known = min(len(self._words), _REMEMBERED_WORDS)
@@ -99,11 +106,13 @@ class Encoder:
         return self._word_ids.take(coded.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_pylist()
-        calls = [texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL)]
-        ids = np.concatenate([np.empty(0, np.uint32), *self._call(calls, as_words=True)])
+        data, word_offsets = flat(words)
+        # Words go to the tokenizer joined wherever it will cut them apart again.
+        uncut = np.setdiff1d(word_offsets, _word_offsets(data, word_offsets[:1]), assume_unique=True)
+        joined = binary_column(data, np.union1d(uncut, word_offsets[::_WORDS_PER_CALL])).cast(pa.string())
+        ids = np.concatenate([np.empty(0, np.uint32), *self._call(joined)])
         # A byte-level token is written with one character per byte, so lengths show where words end.
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), flat(words)[1])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
