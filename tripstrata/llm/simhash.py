@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     get equal results. An empty table gives no rows.
     """
     with small_batches(docs.sparkSession):
-        return group_fingerprints(stage(fingerprints(docs, shingle_words)), max_distance)
+        # Rebalancing saves a few full files instead of a tiny one for every split of the texts.
+        return group_fingerprints(stage(fingerprints(docs, shingle_words).hint("rebalance")), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
