@@ -76,6 +76,16 @@ def test_odd_rows_come_back(spark, template):
     assert bag(audit_examples(examples, template), *DIGESTS) == plain_digests(rows)
 
 
+def test_a_long_conversation_is_expanded_in_order_across_tasks(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600)]
+    rows.append((2, 0, "assistant", "short"))
+    examples = expand_replies(frame(spark, rows, TURNS))
+    long = examples.where("conv_id = 1").collect()
+    found = sorted((row.example, row.text.count("</s>"), row.text[row.loss_start :]) for row in long)
+    assert found == [(example, 2 * example + 2, f"turn {2 * example + 1}</s>") for example in range(300)]
+    assert bag(audit_examples(examples), *DIGESTS) == plain_digests(rows)
+
+
 def test_ambiguous_templates_are_refused():
     for settings in ({"separator": "\n"}, {"end": "<<end>>"}, {"reserved": ("<s>x",)}):
         with pytest.raises(ValueError, match="control string"):

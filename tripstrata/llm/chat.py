@@ -7,6 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Examples grow with the square of a conversation, so one with more turns is expanded by many tasks.
+_LONG_CONVERSATION = 512
+_EXAMPLES_PER_CHUNK = 64
+
 
 def _literal(text: str) -> str:
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)
@@ -65,20 +69,8 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
-def expand_replies(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, speaker: str = "assistant", train_end: bool = False
-) -> DataFrame:
-    """One example per turn of the `speaker` in `turns` (conv_id, turn, role, text).
-
-    An example is `conv_id`, `example` (from 0), `n_turns` and `text`: all earlier turns and then the reply.
-    Only the `loss_length` characters after the first `loss_start` are trainable. They are the reply, with its
-    end mark if `train_end`. A conversation that does not end in a reply gets a last example with nothing
-    trainable and `has_reply` false, so the example marked `is_last` always holds all of it.
-
-    Turns are ordered by `turn` with nulls last, and ties by role and text. A null role or text is empty.
-    Repeated rows are repeated turns. Rows without a `conv_id` form one conversation. Nothing is cut, so a
-    conversation must fit into one string. An empty table gives no rows.
-    """
+def _conversations(turns: DataFrame, template: ChatTemplate, speaker: str) -> DataFrame:
+    """Each conversation written out `whole`, with the `stops` at which its examples end."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,8 +88,46 @@ def expand_replies(
         F.sort_array(F.collect_list(stop)).alias("stops"),
         F.count("*").alias("all_turns"),
     )
-    targets = F.filter("stops", lambda stop: stop["has_reply"] | (stop["n_turns"] == F.col("all_turns")))
-    examples = conversations.select("conv_id", "whole", "all_turns", F.posexplode(targets).alias("example", "stop"))
+    wanted = F.filter("stops", lambda stop: stop["has_reply"] | (stop["n_turns"] == F.col("all_turns")))
+    return conversations.withColumn("stops", wanted)
+
+
+def _spread(conversations: DataFrame) -> DataFrame:
+    """The same conversations in chunks of stops over many tasks, each with the number of its `first` example."""
+    firsts = F.explode(F.sequence(F.lit(0), F.size("stops") - 1, F.lit(_EXAMPLES_PER_CHUNK)))
+    return (
+        conversations.withColumn("first", firsts)
+        .withColumn("stops", F.slice("stops", F.col("first") + 1, _EXAMPLES_PER_CHUNK))
+        .withColumn("whole", F.left("whole", F.element_at("stops", -1)["end"].cast("int")))
+        .repartition("conv_id", "first")
+    )
+
+
+def _stops(turns: DataFrame, template: ChatTemplate, speaker: str) -> DataFrame:
+    """One row per example to be made. Only very long conversations are shuffled a second time."""
+    chunks = _conversations(turns, template, speaker).withColumn("first", F.lit(0))
+    is_long = F.col("all_turns") > _LONG_CONVERSATION
+    if not turns.groupBy("conv_id").agg(F.count("*").alias("all_turns")).where(is_long).isEmpty():
+        chunks = chunks.where(~is_long).unionByName(_spread(chunks.where(is_long)))
+    stops = chunks.select("conv_id", "whole", "all_turns", "first", F.posexplode("stops").alias("place", "stop"))
+    return stops.withColumn("example", F.col("first") + F.col("place"))
+
+
+def expand_replies(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, speaker: str = "assistant", train_end: bool = False
+) -> DataFrame:
+    """One example per turn of the `speaker` in `turns` (conv_id, turn, role, text).
+
+    An example is `conv_id`, `example` (from 0), `n_turns` and `text`: all earlier turns and then the reply.
+    Only the `loss_length` characters after the first `loss_start` are trainable. They are the reply, with its
+    end mark if `train_end`. A conversation that does not end in a reply gets a last example with nothing
+    trainable and `has_reply` false, so the example marked `is_last` always holds all of it.
+
+    Turns are ordered by `turn` with nulls last, and ties by role and text. A null role or text is empty.
+    Repeated rows are repeated turns. Rows without a `conv_id` form one conversation. Nothing is cut, so a
+    conversation must fit into one string. An empty table gives no rows.
+    """
+    examples = _stops(turns, template, speaker)
     end, length, has_reply = (F.col(f"stop.{name}") for name in ("end", "length", "has_reply"))
     return examples.select(
         "conv_id",
