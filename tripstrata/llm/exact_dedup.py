@@ -17,8 +17,6 @@ from tripstrata.llm.documents import collapse_repeats, id_and_text, text_hash, w
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import scratch_path, stage
 
-_LOOKUPS_PER_TASK = 1000
-
 
 def _normalised() -> Column:
     """`text` with each run of ASCII white space as one space. The pattern skips runs that already are one."""
@@ -79,17 +77,22 @@ def _buckets(entries: DataFrame, contested: DataFrame) -> DataFrame:
     return texts.repartitionByRange("bucket").withColumn("link", F.row_number().over(chain) - 1)
 
 
+def _salts(rows: Column) -> Column:
+    """Over how many tasks the rows of one key are spread. With a root, neither copies nor rows per task grow fast."""
+    return F.ceil(F.sqrt(rows) / 4)
+
+
 def _walk_chains(contested: DataFrame, buckets: DataFrame) -> DataFrame:
     """Find each row's own link by comparing bytes. A chain that many rows ask for is copied to several tasks."""
     rows = F.sum("group_size").over(Window.partitionBy("key"))
-    chains = buckets.where("text IS NOT NULL").withColumn("salts", F.ceil(rows / _LOOKUPS_PER_TASK))
+    chains = buckets.where("text IS NOT NULL").withColumn("salts", _salts(rows))
     chains = chains.selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt").withColumnRenamed("text", "stored")
-    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), F.ceil(F.col("rows") / _LOOKUPS_PER_TASK))
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), _salts(F.col("rows")))
     return contested.withColumn("salt", salt).join(chains, ["bucket", "key", "salt"]).where("text = stored")
 
 
 def exact_duplicates(
-    docs: DataFrame, index_folder: str | None = None, bucket_capacity: int = 1 << 16, key_bits: int = 60
+    docs: DataFrame, index_folder: str | None = None, bucket_capacity: int = 4096, key_bits: int = 60
 ) -> DataFrame:
     """Group `docs` (doc_id, text) whose texts are identical once runs of white space are single spaces.
 
