@@ -81,6 +81,15 @@ def test_overlap_decides_among_retrieved_items(spark):
     }
 
 
+def test_a_long_excerpt_is_a_leak_however_small_its_share(spark):
+    words = [f"word{number}" for number in range(200)]
+    items = frame(spark, [(1, " ".join(words[:150]), " ".join(words[150:]))], ITEMS)
+    excerpts = [(start, 15) for start in range(130, 165)] + [(3, 12)]
+    rows = [(start, " ".join([prose(start), *words[start : start + length], "end"])) for start, length in excerpts]
+    found = bag(find_leaks(documents(spark, rows), items), "doc_id", "excerpt_words", "leaked")
+    assert found == Counter((start, length, length == 15) for start, length in excerpts)
+
+
 def test_odd_rows(spark):
     texts = [(1, f"{QUESTION}\n{ANSWER}")] * 2 + [(None, prose(50, 8)), (2, None), (3, ""), (4, "One")]
     items = split_off_answers(frame(spark, texts, "item_id long, text string"))
@@ -103,7 +112,8 @@ def test_query_flags_the_documents_that_hold_an_item(spark, generated_data, gene
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
 
-    items = {row["item_id"]: plain(row["text"]) for row in pq.read_table(f"{generated_data}/benchmark.parquet").to_pylist()}
+    benchmark = pq.read_table(f"{generated_data}/benchmark.parquet").to_pylist()
+    items = {row["item_id"]: plain(row["text"]) for row in benchmark}
     texts = {doc_id: plain(text) for doc_id, text in generated_texts.items()}
     expected = {n: sorted(item_id for item_id, item in items.items() if item in text) for n, text in texts.items()}
     assert any(expected.values())

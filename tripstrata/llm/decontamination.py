@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,9 @@ from tripstrata.operators.frames import stack
 from tripstrata.sources.scratch import stage
 
 _WORDS_PER_SLICE = 1 << 17
-_MATCHES = "doc_id long, text_hash long, item long, score double, question_words long, answer_words long"
+_MATCHES = (
+    "doc_id long, text_hash long, item long, score double, question_words long, answer_words long, excerpt_words long"
+)
 _BEFORE_LAST_SENTENCE = r"(?s)^(.*[.?!:])\s+\S"
 
 
@@ -34,14 +36,16 @@ class LeakSearch:
     run_words: a word of a question or answer overlaps if it lies in a run this long that the document shares.
     min_overlap: the share of overlapping words at which a question or answer is present.
     min_words: an item has leaked if the parts that are present overlap in this many words, or in all it has.
+    excerpt_words: it has also leaked if this many of its words in a row overlap, however long it is.
     index_words: one index holds about this many words of items. More items take a further pass over the corpus.
     """
 
     segment_words: int = 32
-    threshold: float = 0.4
+    threshold: float = 0.2
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
+    excerpt_words: int = 13
     index_words: int = 2_000_000
 
 
@@ -71,12 +75,27 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return reduce(extend_all, (words[step : step + count] for step in range(length)))
 
 
-def _overlapping_words(part: np.ndarray, document: np.ndarray, run_words: int) -> int:
+def _overlapping(part: np.ndarray, document_runs: Callable[[int], np.ndarray], run_words: int) -> np.ndarray:
+    """For each word of a part, whether it lies in a run that a document shares. Its runs of each length come sorted."""
     length = min(run_words, len(part))
     if not length:
-        return 0
-    shared = np.isin(_runs(part, length), _runs(document, length))
-    return int(np.count_nonzero(np.convolve(shared, np.ones(length))))
+        return np.zeros(0, bool)
+    own, others = _runs(part, length), document_runs(length)
+    shared = np.searchsorted(others, own, "left") < np.searchsorted(others, own, "right")
+    return np.convolve(shared, np.ones(length)) > 0
+
+
+def _overlap(
+    question: np.ndarray, answer: np.ndarray, document_runs: Callable[[int], np.ndarray], run_words: int
+) -> dict[str, int]:
+    parts = (question, answer, np.concatenate([question, answer]))
+    in_question, in_answer, in_item = (_overlapping(part, document_runs, run_words) for part in parts)
+    breaks = np.flatnonzero(~np.pad(in_item, 1))
+    return {
+        "question_words": int(in_question.sum()),
+        "answer_words": int(in_answer.sum()),
+        "excerpt_words": int(np.diff(breaks).max()) - 1,
+    }
 
 
 class _Matcher:
@@ -106,31 +125,37 @@ class _Matcher:
             best[pair] = max(best[pair], score)
         return best
 
+    def _verify(self, docs: pa.RecordBatch, scores: dict[tuple[int, int], float]) -> pa.RecordBatch:
+        words, offsets = flat(docs["words"])
+
+        # Pairs come by document, so one that holds a whole benchmark is still sorted only once.
+        @lru_cache(self._search.run_words)
+        def sorted_runs(row: int, length: int) -> np.ndarray:
+            return np.sort(_runs(words[offsets[row] : offsets[row + 1]], length))
+
+        def figures(row: int, place: int) -> dict[str, float]:
+            item, question, answer = (column[place] for column in self._items.columns)
+            parts = (part.values.to_numpy() for part in (question, answer))
+            overlap = _overlap(*parts, partial(sorted_runs, row), self._search.run_words)
+            return {"item": item.as_py(), "score": scores[row, place]} | overlap
+
+        names = docs.select(["doc_id", "text_hash"]).take([row for row, _ in scores])
+        found = pa.RecordBatch.from_pylist([figures(*pair) for pair in scores])
+        return pa.record_batch(names.columns + found.columns, names.column_names + found.column_names)
+
     def match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per document and retrieved item, with the overlapping words of question and answer."""
         for docs in slices(batches, "words", _WORDS_PER_SLICE):
-            words, offsets = flat(docs["words"])
-            if not (scores := self._retrieve(words, offsets)):
-                continue
-            rows, places = map(list, zip(*scores, strict=True))
-            items = self._items.take(places)
-            texts = [words[offsets[row] : offsets[row + 1]] for row in rows]
-            found = {name: docs[name].take(rows) for name in ("doc_id", "text_hash")}
-            found |= {"item": items["item"].to_pylist(), "score": list(scores.values())}
-            for name in ("question", "answer"):
-                found[f"{name}_words"] = [
-                    _overlapping_words(part.values.to_numpy(), text, self._search.run_words)
-                    for part, text in zip(items[name], texts, strict=True)
-                ]
-            yield pa.record_batch(found)
+            if scores := self._retrieve(*flat(docs["words"])):
+                yield self._verify(docs, scores)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = DEFAULT_SEARCH) -> DataFrame:
     """Every pair of a document (doc_id, text) and an item (item_id, question, answer) that it retrieves.
 
-    A row is `doc_id`, `text_hash`, `item_id`, `score`, `question_overlap`, `answer_overlap` and `leaked`.
-    Spark weighs the terms over all items. The index then goes to the executors, and every passage of every
-    text is a query against it, so no document is shuffled.
+    A row is `doc_id`, `text_hash`, `item_id`, `score`, `question_overlap`, `answer_overlap`, the longest
+    overlap as `excerpt_words`, and `leaked`. Spark weighs the terms over all items. The index then goes to
+    the executors, and every passage of every text is a query against it, so no document is shuffled.
 
     A null text, question or answer is empty, and an empty part has a null overlap. An item of fewer than
     two words is never retrieved. Null ids are carried, and repeated rows give one pair. If either table is
@@ -146,12 +171,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = DEFAULT_S
     matchers = (_Matcher(block, entries, postings, search) for block in blocks)
     words = id_and_text(docs).select("doc_id", text_hash().alias("text_hash"), word_keys(F.col("text")).alias("words"))
     with small_batches(docs.sparkSession):
-        matches = stack(stage(words.mapInArrow(matcher.match, _MATCHES)) for matcher in matchers)
+        matches = stack(stage(words.mapInArrow(matcher.match, _MATCHES).hint("rebalance")) for matcher in matchers)
 
     overlaps = {name: F.try_divide(f"{name}_words", F.size(name)) for name in ("question", "answer")}
     evidence = sum(
         F.when(overlap >= search.min_overlap, F.col(f"{name}_words")).otherwise(0) for name, overlap in overlaps.items()
     )
+    is_present = evidence >= F.least(F.lit(search.min_words), n_words)
     return (
         matches.distinct()
         .join(items, "item")
@@ -161,7 +187,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = DEFAULT_S
             "item_id",
             F.round("score", 6).alias("score"),
             *[overlap.alias(f"{name}_overlap") for name, overlap in overlaps.items()],
-            (evidence >= F.least(F.lit(search.min_words), n_words)).alias("leaked"),
+            "excerpt_words",
+            (is_present | (F.col("excerpt_words") >= search.excerpt_words)).alias("leaked"),
         )
     )
 
