@@ -62,7 +62,8 @@ def test_odd_rules(spark):
     pages = frame(spark, [(1, "http://a.org"), (2, "http://b.org/x"), (3, "http://c.org/")], PAGES)
     rules = [("A.org", None, "block"), ("b.org", "/", "allow"), ("b.org", "/", "block"), (None, "/", "block")]
     judged = judge_urls(pages, frame(spark, [*rules, ("c.org", "/", None)], RULES))
-    assert set(bag(judged, "page_id", "rule", "verdict")) == {(1, "a.org", "block"), (2, "b.org/", "block"), (3, None, "allow")}
+    expected = [(1, "a.org", "block"), (2, "b.org/", "block"), (3, None, "allow")]
+    assert bag(judged, "page_id", "rule", "verdict") == Counter(expected)
     with pytest.raises(PySparkException, match="allow or block"):
         judge_urls(pages, frame(spark, [("org", "/", "deny")], RULES))
 
