@@ -103,7 +103,7 @@ def test_a_hot_key_is_split_in_a_shuffled_join_even_before_an_aggregation(spark,
 
 
 def test_a_micro_batch_collapses_its_ids_before_a_shuffled_search(lake, trips, monkeypatch):
-    monkeypatch.setattr(merge, "broadcast_if_small", lambda side: side.hint("merge"))
+    monkeypatch.setattr(merge, "broadcast_if_small", lambda side, size: side.hint("merge"))
     table = TripTables(lake, streamed=True).clean
     table.append_batch(clean_trips(trips), 0)
     search = earlier_namesakes(table, trips, 1)._jdf.queryExecution().executedPlan().toString()

@@ -24,15 +24,22 @@ def _variable_bytes(field: StructField) -> str:
     return "0"
 
 
-def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_bytes(side: DataFrame) -> str:
+    """An aggregate that measures what broadcasting these rows would cost."""
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(side.columns)
+    row_bytes = " + ".join([f"{fixed}L", *map(_variable_bytes, side.schema)])
+    return f"coalesce(sum({row_bytes}), 0)"
+
+
+def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES, size: int | None = None) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast only if it is within the limit.
 
     A larger side comes back unmarked. Its join is then shuffled, and adaptive execution splits the
-    other side's hot keys over many tasks. Measuring runs the plan, so stage a costly one first.
+    other side's hot keys over many tasks. Measuring runs the plan, so stage a costly one first, or
+    pass the `size` that `broadcast_bytes` gave in another pass.
     """
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(side.columns)
-    row_bytes = " + ".join([f"{fixed}L", *map(_variable_bytes, side.schema)])
-    size = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    if size is None:
+        size = side.selectExpr(broadcast_bytes(side)).first()[0]
     return F.broadcast(side) if size <= limit_bytes else side
 
 

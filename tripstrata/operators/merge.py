@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType, StringType
 from tripstrata.functions.quoting import all_quoted
 from tripstrata.operators.dedup import latest_per_key
 from tripstrata.operators.frames import conform
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import broadcast_bytes, broadcast_if_small
 
 
 def _join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, condition: str = "true") -> DataFrame:
@@ -49,19 +49,16 @@ def meeting(condition: Column) -> Selection:
     return Selection(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
-def _within_bounds(keys: DataFrame) -> Column:
+def listed(keys: DataFrame) -> Selection:
+    """The rows with one of some distinct keys. Their least and greatest values reach the scan as literals."""
     bounded = all_quoted(field.name for field in keys.schema if isinstance(field.dataType, (IntegralType, StringType)))
     extremes = (f"struct(min({name}), max({name}), bool_or({name} IS NULL))" for name in bounded)
+    size, *bounds = keys.selectExpr(broadcast_bytes(keys), *extremes).first()
     within = F.lit(True)
-    for name, (low, high, has_null) in zip(bounded, keys.selectExpr(*extremes, "count(*)").first()):
+    for name, (low, high, has_null) in zip(bounded, bounds):
         between = F.col(name).between(low, high)
         within &= between | F.isnull(name) if has_null else between
-    return within
-
-
-def listed(keys: DataFrame) -> Selection:
-    """The rows with one of some distinct keys. Their least and greatest values reach the scan as literals."""
-    within, measured = _within_bounds(keys), broadcast_if_small(keys)
+    measured = broadcast_if_small(keys, size=size)
     return Selection(lambda rows: with_keys(rows.where(within), measured), lambda rows: without_keys(rows, measured))
 
 
