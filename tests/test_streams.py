@@ -16,6 +16,7 @@ from tripstrata.plans.repairs import correct_trips, reload_month
 from tripstrata.plans.rule_changes import reapply_rules
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.queries.streams import stream_bronze_ingest
+from tripstrata.queries.upkeep import switch_batch_to_stream
 from tripstrata.session import stream_settings
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.landing import LINEAGE_COLUMNS
@@ -131,6 +132,11 @@ def test_a_stream_continues_the_batch_job_across_a_crash_and_later_repairs(spark
     assert_same_rows(tables.raw.read().drop(*LINEAGE_COLUMNS), frame(spark, "trips", raw))
 
 
+def test_an_empty_lakehouse_can_be_handed_to_an_empty_stream(spark, empty_data):
+    sizes = switch_batch_to_stream(spark, empty_data).select("table_name", "total_trips")
+    assert rows_of(sizes) == [("trips_clean", 0), ("trips_raw", 0), ("trips_rejected", 0)]
+
+
 def test_a_late_trip_revises_its_window_and_a_repeat_does_not(lake):
     for rows in ([trip(1), trip(2, "2024-03-20 10:59:59.999")], [trip(1), trip(3, fare_amount=15.0)]):
         deliver(lake, "trips", rows)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripstrata.sources import files
 
 LINEAGE_COLUMNS = ("_source_file", "_ingested_at", "_source")
+# The delivery that stands for a source without rows.
+EMPTY_DELIVERY = "empty"
 
 # Quotes are doubled as in RFC 4180, which leaves a backslash as ordinary text.
 _CSV_DIALECT = {
@@ -43,8 +45,8 @@ def land_deliveries(rows: DataFrame, landing: str, delivery: Column) -> list[str
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(landing)
     names = [folder.partition("=")[2] for folder in files.partition_folders(rows.sparkSession, landing, 1)]
     if not names:
-        names = ["empty"]
-        land_delivery(rows.limit(0), landing, "empty")
+        names = [EMPTY_DELIVERY]
+        land_delivery(rows.limit(0), landing, EMPTY_DELIVERY)
     return names
 
 

@@ -11,7 +11,7 @@ from tripstrata.operators.frames import for_sketching
 from tripstrata.operators.quantiles import sketch
 from tripstrata.sources import files
 from tripstrata.sources.lakehouse import Lakehouse
-from tripstrata.sources.landing import delivery_folder, land_deliveries
+from tripstrata.sources.landing import EMPTY_DELIVERY, delivery_folder, land_deliveries
 from tripstrata.streaming.runner import StreamJob
 
 
@@ -33,7 +33,9 @@ class Deliveries:
     def __iter__(self) -> Iterator[str]:
         files.make_folder(self._spark, self._landing)
         for name in self.names:
-            files.move(self._spark, delivery_folder(self._waiting, name), delivery_folder(self._landing, name))
+            target = delivery_folder(self._landing, name)
+            if name != EMPTY_DELIVERY or not files.exists(self._spark, target):
+                files.move(self._spark, delivery_folder(self._waiting, name), target)
             yield name
 
 
