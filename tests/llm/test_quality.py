@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_DOCUMENTS, bag, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, WORDS, bag, frame, prose
 from tripstrata.llm import kneser_ney, queries
 from tripstrata.llm.quality import QualityFilter, drop_low_quality, judge_quality
 
@@ -17,9 +19,11 @@ DOCUMENTS = "doc_id long, text string, lang string"
 
 
 class PlainModel:
-    def __init__(self, texts, order):
-        self.order = order
+    def __init__(self, texts, order, keep_singletons=True, max_run=None):
+        self.order, self.max_run = order, max_run
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        uses = Counter(gram[start:] for gram in counts.elements() for start in range(order - 1))
+        self.pruned = set() if keep_singletons else {gram for gram, n in uses.items() if n == 1}
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             for gram, count in counts.items():
@@ -30,52 +34,57 @@ class PlainModel:
             self.discounts[length - 1] = [0] + [value if 0 < value < c else c / 2 for c, value in estimates.items()]
             counts = Counter(gram[1:] for gram in counts)
 
-    def grams(self, text):
-        tokens = ["<begin>"] * (self.order - 1) + re.findall(r"\w+|[^ \t-\r]", text or "") + ["<end>"]
+    def grams(self, text, max_run=None):
+        words = [match[0] for match in re.finditer(r"\w+|([^ \t-\r])(\1{3,})?", text or "")]
+        if max_run:
+            words = [word if n < max_run else "<unknown>" for _, run in groupby(words) for n, word in enumerate(run)]
+        tokens = ["<begin>"] * (self.order - 1) + words + ["<end>"]
         return list(zip(*(tokens[step:] for step in range(self.order))))
 
     def probability(self, gram):
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.followers[()]) + 1)
         if not (seen := self.followers.get(gram[:-1])):
             return lower
-        discounts, count = self.discounts[len(gram) - 1], seen.get(gram[-1], 0)
-        freed = sum(discounts[min(other, 3)] for other in seen.values())
-        return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
+        discounts, total = self.discounts[len(gram) - 1], sum(seen.values())
+        own = {word: n - discounts[min(n, 3)] for word, n in seen.items() if (*gram[:-1], word) not in self.pruned}
+        return (own.get(gram[-1], 0) + (total - sum(own.values())) * lower) / total
 
     def perplexity(self, text):
-        logs = [math.log(self.probability(gram)) for gram in self.grams(text)]
+        logs = [math.log(self.probability(gram)) for gram in self.grams(text, self.max_run)]
         return math.exp(-sum(logs) / len(logs))
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_perplexities_match_the_recursion_wherever_the_weights_lie(spark, order):
-    texts = {"aa": [prose(seed, 300) for seed in range(8)] + ["", "One"], None: ["x y x y z.", "y z"]}
-    plain = {lang: PlainModel(own, order) for lang, own in texts.items()}
+@pytest.mark.parametrize(
+    ("order", "keep_singletons", "max_run"), [(1, True, 1), (2, True, None), (4, True, None), (4, False, 2)]
+)
+def test_perplexities_match_the_recursion_wherever_the_weights_lie(spark, order, keep_singletons, max_run):
+    texts = {"aa": [prose(seed, 300) for seed in range(8)] + ["", "One"], None: ["x y x y z.", "y z", "x y z ----"]}
+    plain = {lang: PlainModel(own, order, keep_singletons, max_run) for lang, own in texts.items()}
     context = plain["aa"].grams(prose(0))[5][:-1]
     vocabulary = [*plain["aa"].followers[()], "<unknown>"]
     assert sum(plain["aa"].probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
     training = frame(spark, [(0, text, lang) for lang in texts for text in texts[lang]], DOCUMENTS)
-    models = kneser_ney.train(training, order)
-    scored = [None, "", "One", "x y z.", "Ünseen 🙂 !!", prose(0), prose(77, 500)]
+    models = kneser_ney.train(training, order, keep_singletons)
+    scored = [None, "", "One", "x y z.", "Ünseen 🙂 !!", "x x x x y ---- z", prose(0), prose(0), prose(77, 500)]
     rows = [(n, text, lang) for n, text in enumerate(scored) for lang in ("aa", None, "zz")]
     expected = {
         (n, lang): pytest.approx(plain[lang].perplexity(text), rel=1e-5) if lang in plain else None
         for n, text, lang in rows
     }
     for hot_ngrams in (0, 300):
-        found = kneser_ney.perplexities(frame(spark, rows, DOCUMENTS), models, hot_ngrams).collect()
+        found = kneser_ney.perplexities(frame(spark, rows, DOCUMENTS), models, hot_ngrams, max_run).collect()
         assert {(row.doc_id, row.lang): row.perplexity for row in found} == expected
 
 
-def test_odd_rows_and_a_bounded_sample(spark):
+def test_odd_rows_and_a_sample_of_some_bytes_plus_a_share(spark):
     good = [(n, prose(n, 150), lang) for lang, first in (("aa", 100), (None, 200)) for n in range(first, first + 80)]
     # Text that was corrupted on purpose for the test.
     junk = [(n, prose(1).upper().replace(" ", "!! "), lang) for n, lang in ((7, "aa"), (7, "aa"), (None, None))]
     rows = [*good, *junk, *((n, text, "aa") for n, text in ODD_DOCUMENTS), (900, "no model", "zz")]
     docs = frame(spark, rows, DOCUMENTS)
     trusted = frame(spark, [row[:1] for row in good * 2] + [(None,)], "doc_id long")
-    settings = QualityFilter(training_bytes=20_000)
+    settings = QualityFilter(training_bytes=10_000, training_share=0.2, keep_singletons=True)
 
     judged = judge_quality(docs, trusted, settings).collect()
     assert Counter((row.doc_id, row.lang) for row in judged) == Counter((n, lang) for n, _, lang in rows)
@@ -83,7 +92,10 @@ def test_odd_rows_and_a_bounded_sample(spark):
     assert by_id[1][1:] == by_id[2][1:]
     assert by_id[900][-4:] == (None, None, True, None)
     learned = [text for n, text, lang in good if lang and by_id[n].perplexity < by_id[n].max_perplexity / 5]
-    assert 20_000 <= len("".join(learned).encode()) < 21_000
+    offered = [text for _, text, lang in good if lang]
+    share = 0.2 + 10_000 / len("".join(offered).encode())
+    draws = {text: (xxhash.xxh64_intdigest(text.encode(), 42) / 2**64 + 0.5) % 1 for text in offered}
+    assert learned == [text for text in offered if draws[text] < share]
 
     kept = drop_low_quality(docs, trusted, settings)
     assert kept.columns == docs.columns
@@ -92,18 +104,28 @@ def test_odd_rows_and_a_bounded_sample(spark):
     assert staying >= Counter([*good, *((n, text, "aa") for n, text in ODD_DOCUMENTS if len(text or "") > 100)])
 
 
+def test_a_word_over_and_over_is_junk_but_a_ruled_line_is_not(spark):
+    good = [(n, prose(n, 150), "aa") for n in range(100, 180)]
+    ruled = (1, f"{prose(1, 80)}\n{'-' * 100_000}\n{prose(2, 80)}", "aa")
+    # Junk that is made up for the test: the commonest word, alone and after some prose.
+    stuffed = [(2, f"{WORDS[0]} " * 200, "aa"), (3, prose(3, 40) + f" {WORDS[0]}" * 200, "aa")]
+    trusted = frame(spark, [row[:1] for row in good], "doc_id long")
+    kept = drop_low_quality(frame(spark, [*good, ruled, *stuffed], DOCUMENTS), trusted)
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in [*good, ruled])
+
+
 def test_empty_tables(spark):
     nobody = frame(spark, [], "doc_id long")
     assert judge_quality(frame(spark, [], DOCUMENTS), nobody).count() == 0
     assert drop_low_quality(frame(spark, [(1, "alone", "aa")], DOCUMENTS), nobody).count() == 1
 
 
-@pytest.mark.parametrize("training_bytes", [QualityFilter.training_bytes, None])
-def test_unseen_labels_are_predicted(spark, generated_data, training_bytes):
+@pytest.mark.parametrize("settings", [QualityFilter(), QualityFilter(training_share=1, keep_singletons=True)])
+def test_unseen_labels_are_predicted(spark, generated_data, settings):
     docs, labels = (spark.read.parquet(f"{generated_data}/{name}.parquet") for name in ("documents", "labels"))
     unseen = F.col("doc_id") % 3 == 0
     trusted = queries.trusted_ids(spark, generated_data).where(~unseen)
-    judged = judge_quality(docs, trusted, QualityFilter(training_bytes=training_bytes))
+    judged = judge_quality(docs, trusted, settings)
     tested = judged.join(labels, "doc_id").where(unseen | (F.col("quality") == 0))
     kept = dict(tested.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.97

@@ -3,6 +3,9 @@
 A model is kept as one additive weight per n-gram: how far the n-gram lifts the log probability of its last
 word above backing off, plus its own log back-off factor as a context. A text's log probability is then a
 floor per token plus the weights of all n-grams in it, so scoring is a join on n-gram keys and a sum.
+
+A text's n-grams are several times its size. So counting and scoring run in waves, each over a part of the
+rows, and a wave's shuffle files are given up before the next begins.
 """
 
 from __future__ import annotations
@@ -24,10 +27,12 @@ from tripstrata.llm.documents import id_and_text, text_hash
 from tripstrata.llm.ngrams import extend, extend_all, match_keys
 from tripstrata.operators.frames import stack
 from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.session import borrowed_settings
 from tripstrata.sources.scratch import stage, staged
 
 # Words keep their case and every other visible character is a token, since both tell prose from junk.
-TOKEN_PATTERN = r"[\p{L}\p{N}\p{M}]+|\S"
+# Four or more equal marks, as in a ruled line, are one token.
+TOKEN_PATTERN = r"[\p{L}\p{N}\p{M}]+|(\S)(?:\1{3,}+)?"
 
 # For counts of 1, 2 and more, where there is too little text to estimate a discount.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -38,14 +43,18 @@ _HEAT_STEPS = 256
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44, 50)
 _TOKENS_PER_SLICE = 1 << 16
-_PARTIAL = "doc_id long, text_hash long, lang string, model long, n_tokens long, weight long, rare array<long>"
+_WAVES = 4
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BEGIN, _END = " begin", " end"
+_UNKNOWN_WORD = 1
+_TERMS = ["name", "key", "times", "n_tokens", "hot_weight"]
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """`weights` has the `key`, `weight` and `heat` of each n-gram, and `floors` the `floor` of each `model`.
 
-    Heat rises with how often the model expects an n-gram in new text.
+    Heat rises with how often an n-gram occurred in training.
     """
 
     order: int
@@ -53,11 +62,18 @@ class LanguageModels:
     floors: DataFrame
 
 
-def _tokenized(docs: DataFrame, order: int, *carried: str) -> DataFrame:
-    begin, end = F.xxhash64(F.lit(" begin")), F.xxhash64(F.lit(" end"))
+def _model() -> Column:
+    return F.xxhash64(F.lit("model"), "lang").alias("model")
+
+
+def _tokens(order: int) -> Column:
+    begin, end = F.xxhash64(F.lit(_BEGIN)), F.xxhash64(F.lit(_END))
     words = match_keys(F.coalesce("text", F.lit("")), TOKEN_PATTERN)
-    tokens = F.concat(F.array_repeat(begin, order - 1), words, F.array(end))
-    return docs.select(*carried, F.xxhash64(F.lit("model"), "lang").alias("model"), tokens.alias("tokens"))
+    return F.concat(F.array_repeat(begin, order - 1), words, F.array(end)).alias("tokens")
+
+
+def _waves(rows: DataFrame, hashed: str) -> Iterator[DataFrame]:
+    return (rows.where(F.pmod(hashed, F.lit(_WAVES)) == wave) for wave in range(_WAVES))
 
 
 def _gram(length: int) -> list[str]:
@@ -65,18 +81,33 @@ def _gram(length: int) -> list[str]:
     return ["model", *(f"w{back}" for back in reversed(range(length)))]
 
 
-def _heat(expected_uses: Column) -> Column:
-    return F.floor(_HEAT_STEPS * F.log1p(expected_uses)).alias("heat")
+def _longest_grams(tokenized: DataFrame, order: int) -> DataFrame:
+    starts = F.explode(F.sequence(F.lit(0), F.size("tokens") - order))
+    words = [F.col("tokens")[F.col("start") + step].alias(name) for step, name in enumerate(_gram(order)[1:])]
+    return tokenized.withColumn("start", starts).select("model", *words)
 
 
-def _weighted(rows: DataFrame, columns: list[str], log_weight: Column, heat: Column) -> DataFrame:
-    key, weight = reduce(extend, map(F.col, columns)), F.rint(log_weight / _NAT).cast("long")
-    return rows.select(key.alias("key"), weight.alias("weight"), heat)
+def _count_uses(grams: DataFrame, order: int, keep_singletons: bool) -> DataFrame:
+    """The `length` and `uses` of the longest n-grams and of their suffixes, whose leading words are null."""
+    suffixes = [_gram(length) for length in range(1, order + 1)]
+    counted = grams.groupingSets(suffixes, *_gram(order)).agg(F.count("*").alias("uses"))
+    counted = counted.withColumn("length", sum(F.col(word).isNotNull().cast("int") for word in _gram(order)[1:]))
+    return counted if keep_singletons else counted.where("length = 1 OR uses > 1")
+
 
+def _adjusted_counts(seen: DataFrame, length: int) -> DataFrame:
+    """Each n-gram's `count` of different preceding words: its uses, less the repeats of each longer n-gram."""
+    uses, is_own = F.col("uses"), F.col("length") == length
+    family = seen.where(F.col("length").isin(length, length + 1)).groupBy(*_gram(length))
+    return family.agg(F.max(uses).alias("uses"), F.sum(F.when(is_own, uses).otherwise(1 - uses)).alias("count"))
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Each model's discounts for counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
-    having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
+
+def _discounts(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add to `sizes` each model's discounts for counts of 1, 2 and more, from how many n-grams count 1 to 4."""
+    spectrum = F.array(*[F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]).alias("spectrum")
+    models = counts.groupBy("model").agg(spectrum, F.sum("uses").alias("uses")).join(sizes, "model")
+    having = {count: F.col("spectrum")[count - 1] for count in (1, 2, 3, 4)}
+    having[1] += F.col("n_tokens") - F.col("uses")
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
 
     def discount(count: int, fallback: float) -> Column:
@@ -84,85 +115,116 @@ def _discounts(counts: DataFrame) -> DataFrame:
         return F.when((estimate > 0) & (estimate < count), estimate).otherwise(fallback)
 
     estimates = [discount(count, fallback) for count, fallback in enumerate(FALLBACK_DISCOUNTS, 1)]
-    return counts.groupBy("model").agg(F.array(*estimates).alias("discounts"))
+    return models.select(*sizes.columns, F.array(*estimates).alias("discounts"))
+
 
+def _contexts(counts: DataFrame, seen: DataFrame, discounts: DataFrame, length: int) -> DataFrame:
+    """Each context's `occurrences`, `total` count and `followers`, and the share of mass that is left to `backoff`.
 
-def _contexts(counts: DataFrame, columns: list[str]) -> DataFrame:
-    """Each context's `total` count, its `followers`, and the share of mass that discounting leaves to `backoff`."""
+    Every occurrence that no listed n-gram accounts for was followed by a singleton.
+    """
+    context = _gram(length)[:-1]
     classes = F.array(*[F.count_if(F.least("count", F.lit(3)) == count) for count in (1, 2, 3)])
-    summed = counts.groupBy(*columns).agg(
-        F.sum("count").alias("total"), F.count("*").alias("followers"), classes.alias("classes")
+    summed = counts.groupBy(*context).agg(
+        *[F.sum(name).alias(name) for name in ("count", "uses")],
+        F.count("*").alias("followers"),
+        classes.alias("classes"),
     )
-    freed = sum(F.col("discounts")[place] * F.col("classes")[place] for place in range(3))
-    discounted = summed.join(broadcast_if_small(stage(_discounts(counts))), "model")
-    return discounted.withColumn("backoff", freed / F.col("total")).drop("classes")
+    as_grams = seen.where(F.col("length") == length - 1).select(*_gram(length - 1), "uses").toDF(*context, "as_gram")
+    joined = summed.join(as_grams, context, "left").join(broadcast_if_small(discounts), "model")
+    # Two contexts are no n-grams: the empty one, and the marks before a text.
+    occurrences = F.coalesce("as_gram", "n_tokens" if length == 1 else "n_texts")
+    singletons = occurrences - F.col("uses")
+    total = F.col("count") + singletons
+    freed = singletons + sum(F.col("discounts")[place] * F.col("classes")[place] for place in range(3))
+    figures = {"occurrences": occurrences, "total": total, "backoff": freed / total}
+    return joined.withColumns(figures).select(*context, *figures, "followers", "discounts")
+
+
+def _weighted(rows: DataFrame, columns: list[str], log_weight: Column, uses: str) -> DataFrame:
+    key, weight = reduce(extend, map(F.col, columns)), F.rint(log_weight / _NAT).cast("long")
+    return rows.select(key.alias("key"), weight.alias("weight"), F.floor(_HEAT_STEPS * F.log(uses)).alias("heat"))
 
 
-def train(texts: DataFrame, order: int = 3) -> LanguageModels:
-    """Estimate a model for every language in `texts` (lang, text). Null is a language of its own.
+def train(texts: DataFrame, order: int = 3, keep_singletons: bool = True) -> LanguageModels:
+    """Estimate a model for every language in `texts` (lang, text), which is read once. Null is a language.
 
     The highest order counts occurrences and each lower one the different words that precede an n-gram.
     The lowest is interpolated with a uniform choice among the known words and one unknown word.
+
+    Without `keep_singletons`, an n-gram of several words that occurs only once gets no weight and leaves its
+    mass to the lower order. It still counts in every total, continuation count and discount.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    starts = F.explode(F.sequence(F.lit(0), F.size("tokens") - order))
-    words = [F.col("tokens")[F.col("start") + step].alias(name) for step, name in enumerate(_gram(order)[1:])]
-    grams = _tokenized(texts, order).withColumn("start", starts).select("model", *words)
-    with ExitStack() as scratch:
+    with borrowed_settings(texts.sparkSession, _SHORT_LIVED_SHUFFLES), ExitStack() as scratch:
 
         def saved(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(rows))
 
-        counts = {}
-        for length in range(order, 0, -1):
-            grams = counts[length] = saved(grams.groupBy(*_gram(length)).count())
+        with staged(texts.select(_model(), _tokens(order))) as tokenized:
+            waves = _waves(_longest_grams(tokenized, order), "w0")
+            seen = stack(saved(_count_uses(grams, order, keep_singletons)) for grams in waves)
+        ends = F.when(F.col("w0") == F.xxhash64(F.lit(_END)), F.col("uses"))
+        words = seen.where("length = 1").groupBy("model")
+        sizes = saved(words.agg(F.sum("uses").alias("n_tokens"), F.sum(ends).alias("n_texts")))
+
         weights, shorter, floors = [], None, None
         for length in range(1, order + 1):
             gram, context = _gram(length), _gram(length)[:-1]
-            contexts = saved(_contexts(counts[length], context))
+            counts = saved(_adjusted_counts(seen, length))
+            contexts = saved(_contexts(counts, seen, saved(_discounts(counts, sizes)), length))
             if shorter is None:
                 contexts = contexts.withColumn("lower", 1 / (F.col("followers") + 1))
                 floors = stage(contexts.selectExpr("model", "ln(backoff * lower) AS floor"))
-                known = counts[length].join(broadcast_if_small(contexts), context)
+                known = counts.join(broadcast_if_small(contexts), context)
             else:
-                weights.append(_weighted(contexts, context, F.log("backoff"), _heat(F.col("total") - 1)))
-                known = counts[length].join(shorter, _gram(length - 1)).join(contexts, context)
-            own, backed_off = F.expr("(count - discounts[least(count, 3) - 1]) / total"), F.expr("backoff * lower")
-            heat = _heat(F.col("total") * (own + backed_off) - backed_off)
-            known = saved(known.select(*gram, own.alias("own"), backed_off.alias("backed_off"), heat))
-            weights.append(_weighted(known, gram, F.log1p(F.col("own") / F.col("backed_off")), F.col("heat")))
+                weights.append(_weighted(contexts, context, F.log("backoff"), "occurrences"))
+                known = counts.join(shorter, _gram(length - 1)).join(contexts, context)
+            own = "(count - discounts[least(count, 3) - 1]) / total AS own"
+            known = saved(known.selectExpr(*gram, "uses", own, "backoff * lower AS backed_off"))
+            weights.append(_weighted(known, gram, F.log1p(F.col("own") / F.col("backed_off")), "uses"))
             shorter = known.selectExpr(*gram, "own + backed_off AS lower")
         summed = stack(weights).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat"))
         return LanguageModels(order, stage(summed), floors)
 
 
+def _equal_predecessors(tokens: np.ndarray) -> np.ndarray:
+    """How many equal tokens stand right before each token."""
+    places = np.arange(len(tokens))
+    opens_run = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+    return places - np.maximum.accumulate(places * opens_run)
+
+
 class _Screen:
     """What every task knows of a model: the weights of its hottest n-grams, and a Bloom filter of all keys.
 
     The first keeps hot keys out of the join, and the second most n-grams that would find no partner there.
     """
 
-    def __init__(self, weights: DataFrame, hot: DataFrame, order: int) -> None:
+    def __init__(self, weights: DataFrame, hot: DataFrame, order: int, max_run: int | None) -> None:
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
         words = weights.groupBy(F.col("key").bitwiseAND(_FILTER_WORDS - 1).alias("word"))
         words = words.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
         self._filter = np.zeros(_FILTER_WORDS, np.int64)
         self._filter[words["word"].to_numpy()] = words["bits"].to_numpy()
         self._keys, self._weights = (column.to_numpy() for column in hot.select("key", "weight").toArrow().columns)
-        self._order = order
+        self._order, self._max_run = order, max_run
 
     def _may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = reduce(np.bitwise_or, (np.int64(1) << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
         return self._filter[keys & _FILTER_WORDS - 1] & bits == bits
 
     def _candidates(self, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The row and key of every n-gram that passes the filter, by row."""
+        """The row and key of every n-gram that passes the filter."""
         tokens, offsets = flat(docs["tokens"])
         rows = np.repeat(np.arange(docs.num_rows), np.diff(offsets))
         models = docs["model"].to_numpy()[rows]
+        places = np.arange(len(tokens)) - offsets[rows] - (self._order - 1)
+        if self._max_run:
+            tokens = np.where(np.minimum(places, _equal_predecessors(tokens)) >= self._max_run, _UNKNOWN_WORD, tokens)
         # Only the last mark before a text is a context of one of its tokens.
-        counted = np.arange(len(tokens)) - offsets[rows] >= self._order - 2
+        counted = places >= -1
         found_rows, found_keys = [], []
         keys = models
         for back in range(self._order):
@@ -170,24 +232,31 @@ class _Screen:
             passing = np.flatnonzero(self._may_hold(keys) & counted[back:] & (rows[back:] == rows[: len(keys)]))
             found_rows.append(rows[passing])
             found_keys.append(keys[passing])
-        rows, keys = np.concatenate(found_rows), np.concatenate(found_keys)
-        by_row = np.argsort(rows, kind="stable")
-        return rows[by_row], keys[by_row]
+        return np.concatenate(found_rows), np.concatenate(found_keys)
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text: the `weight` of its hot n-grams, and the `rare` keys that are left for the join."""
+        """The terms of each text's sum: one with `n_tokens` and `hot_weight`, and one per `key` left for the join."""
         hot_keys = pd.Index(self._keys)
         for docs in slices(batches, "tokens", _TOKENS_PER_SLICE):
+            names = docs["name"].to_numpy()
             rows, keys = self._candidates(docs)
             places = hot_keys.get_indexer(keys)
             hot = places >= 0
-            weight = np.zeros(docs.num_rows, np.int64)
+            weight = np.zeros_like(names)
             np.add.at(weight, rows[hot], self._weights[places[hot]])
-            offsets = np.searchsorted(rows[~hot], np.arange(docs.num_rows + 1)).astype(np.int32)
             n_tokens = pc.list_value_length(docs["tokens"]).to_numpy().astype(np.int64) - (self._order - 1)
-            carried = {name: docs[name] for name in ("doc_id", "text_hash", "lang", "model")}
-            rare = pa.ListArray.from_arrays(offsets, keys[~hot])
-            yield pa.record_batch(carried | {"n_tokens": n_tokens, "weight": weight, "rare": rare})
+            # These terms need no partner. With the name as their key they spread evenly over the join.
+            yield pa.record_batch([names, names, np.zeros_like(names), n_tokens, weight], _TERMS)
+            if not hot.all():
+                yield _rare_terms(names[rows[~hot]], keys[~hot])
+
+
+def _rare_terms(names: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One term for each different pair of a text and a key, with the `times` that it occurs."""
+    term_of, pairs = pd.factorize(names ^ keys)
+    owners, nothing = np.empty_like(pairs), np.zeros_like(pairs)
+    owners[term_of] = names
+    return pa.record_batch([owners, pairs ^ owners, np.bincount(term_of), nothing, nothing], _TERMS)
 
 
 def _is_hot(weights: DataFrame, limit: int) -> Column:
@@ -201,28 +270,37 @@ def _is_hot(weights: DataFrame, limit: int) -> Column:
     return F.lit(False)
 
 
-def _add_rare_ngrams(partial: DataFrame, weights: DataFrame, floors: DataFrame) -> DataFrame:
-    asked = partial.select("serial", F.explode("rare").alias("key"))
-    answered = asked.join(weights, "key").groupBy("serial").agg(F.sum("weight").alias("rest"))
-    scored = partial.join(answered, "serial", "left").join(broadcast_if_small(floors), "model", "left")
-    mean_log = F.col("floor") + (F.col("weight") + F.coalesce("rest", F.lit(0))) * _NAT / F.col("n_tokens")
-    return scored.select("doc_id", "text_hash", "lang", "n_tokens", F.exp(-mean_log).alias("perplexity"))
+def _mean_weights(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each text's `n_tokens` and `mean_weight` per token. Copies share a name, which leaves the mean as it is."""
+    weight = (F.col("hot_weight") + F.col("times") * F.coalesce("weight", F.lit(0))) * _NAT
+    texts = terms.join(weights, "key", "left").groupBy("name")
+    return texts.agg((F.sum(weight) / F.sum("n_tokens")).alias("mean_weight"), F.max("n_tokens").alias("n_tokens"))
 
 
-def perplexities(docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 << 19) -> DataFrame:
+def perplexities(
+    docs: DataFrame, models: LanguageModels, hot_ngrams: int = 1 << 19, max_run: int | None = None
+) -> DataFrame:
     """`doc_id`, `text_hash`, `lang`, `n_tokens` and `perplexity` for every row of `docs` (doc_id, text, lang).
 
     At most `hot_ngrams` weights go to every task. All other n-grams meet the model in a join that is sharded
-    by key, so a model may be of any size, and the limit changes only the plan.
+    by key, so a model may be of any size, and the limit changes only the plan. Of equal tokens in a row, those
+    after the first `max_run` are scored as unknown words; a common word over and over surprises no model.
 
     The end of a text counts as a token, so a null or empty text has one. A language without a model has a
     null perplexity. Repeated rows and null ids are scored like any other.
     """
     is_hot = _is_hot(models.weights, hot_ngrams)
-    screen = _Screen(models.weights, models.weights.where(is_hot), models.order)
-    named = id_and_text(docs, "lang", text_hash().alias("text_hash"))
-    tokenized = _tokenized(named, models.order, "doc_id", "text_hash", "lang")
-    weighed = tokenized.mapInArrow(screen.weigh, _PARTIAL).hint("rebalance")
-    numbered = weighed.withColumn("serial", F.monotonically_increasing_id())
-    with small_batches(docs.sparkSession), staged(numbered) as partial:
-        return stage(_add_rare_ngrams(partial, models.weights.where(~is_hot), models.floors))
+    screen = _Screen(models.weights, models.weights.where(is_hot), models.order, max_run)
+    name = F.xxhash64("lang", text_hash()).alias("name")
+    named = id_and_text(docs, "lang", text_hash().alias("text_hash"), name, _model())
+
+    def score(wave: DataFrame) -> DataFrame:
+        tokenized = wave.select("name", "model", _tokens(models.order))
+        terms = tokenized.mapInArrow(screen.weigh, ", ".join(f"{column} long" for column in _TERMS))
+        return _mean_weights(terms, models.weights.where(~is_hot))
+
+    with small_batches(docs.sparkSession), borrowed_settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
+        means = stack(stage(score(wave)) for wave in _waves(named, "name"))
+    scored = named.join(means, "name").join(broadcast_if_small(models.floors), "model", "left")
+    perplexity = F.exp(-F.col("floor") - F.col("mean_weight")).alias("perplexity")
+    return stage(scored.select("doc_id", "text_hash", "lang", "n_tokens", perplexity))
