@@ -90,6 +90,19 @@ def test_a_long_excerpt_is_a_leak_however_small_its_share(spark):
     assert found == Counter((start, length, length == 15) for start, length in excerpts)
 
 
+def test_the_shortest_excerpt_is_found_wherever_the_item_is_cut_into_segments(spark):
+    words = [f"word{number}" for number in range(128)]
+    items = frame(spark, [(1, " ".join(words[:80]), " ".join(words[80:]))], ITEMS)
+    rows = [(start, " ".join([prose(start, start), *words[start : start + 13], "end"])) for start in range(116)]
+    found = bag(find_leaks(documents(spark, rows), items), "doc_id", "excerpt_words", "leaked")
+    assert found == Counter((start, 13, True) for start, _ in rows)
+
+
+def test_an_excerpt_must_fit_into_a_segment():
+    with pytest.raises(ValueError, match="excerpt_words"):
+        LeakSearch(segment_words=12)
+
+
 def test_odd_rows(spark):
     texts = [(1, f"{QUESTION}\n{ANSWER}")] * 2 + [(None, prose(50, 8)), (2, None), (3, ""), (4, "One")]
     items = split_off_answers(frame(spark, texts, "item_id long, text string"))

@@ -37,6 +37,7 @@ class LeakSearch:
     min_overlap: the share of overlapping words at which a question or answer is present.
     min_words: an item has leaked if the parts that are present overlap in this many words, or in all it has.
     excerpt_words: it has also leaked if this many of its words in a row overlap, however long it is.
+        Neighbouring segments share one word less, so every such excerpt lies whole in one of them.
     index_words: one index holds about this many words of items. More items take a further pass over the corpus.
     """
 
@@ -48,6 +49,10 @@ class LeakSearch:
     excerpt_words: int = 13
     index_words: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.excerpt_words <= self.segment_words:
+            raise ValueError("excerpt_words must be from 2 to segment_words")
+
 
 DEFAULT_SEARCH = LeakSearch()
 
@@ -59,12 +64,15 @@ def split_off_answers(items: DataFrame) -> DataFrame:
     return items.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
 
 
-def _segments(items: DataFrame, segment_words: int) -> DataFrame:
-    """Each item's words in segments of even length, as entries for the index."""
+def _segments(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's words in overlapping segments of even length, as entries for the index."""
+    shared = search.excerpt_words - 1
     whole = items.selectExpr("item", "concat(question, answer) AS words").where("size(words) > 1")
-    counted = whole.selectExpr("*", f"ceil(size(words) / {segment_words}) AS n")
+    counted = whole.selectExpr(
+        "*", f"greatest(size(words) - {shared}, 1) AS span", f"ceil(span / {search.segment_words - shared}) AS n"
+    )
     cut = counted.selectExpr("*", "explode(sequence(0L, n - 1)) AS k").selectExpr(
-        "item", "words", "size(words) * k div n AS start", "size(words) * (k + 1) div n AS stop"
+        "item", "words", "span * k div n AS start", f"span * (k + 1) div n + {shared} AS stop"
     )
     segments = cut.selectExpr("item", "slice(words, int(start + 1), int(stop - start)) AS words")
     return segments.select("item", bigram_keys(F.col("words")).alias("terms"))
@@ -163,7 +171,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = DEFAULT_S
     """
     parts = [word_keys(F.col(name)).alias(name) for name in ("question", "answer")]
     items = stage(items.select("item_id", *parts).distinct().withColumn("item", F.monotonically_increasing_id()))
-    entries = stage(_segments(items, search.segment_words).withColumn("entry", F.monotonically_increasing_id()))
+    entries = stage(_segments(items, search).withColumn("entry", F.monotonically_increasing_id()))
     postings = stage(bm25_postings(entries))
     n_words = F.size("question") + F.size("answer")
     passes = (items.agg(F.sum(n_words)).first()[0] or 0) // search.index_words + 1
