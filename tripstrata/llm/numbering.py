@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(rows: DataFrame, within: str, identity: Sequence[str], name: str, cells: int = 4096) -> DataFrame:
+def number_rows(
+    rows: DataFrame, within: str, identity: Sequence[str], name: str, ties: Sequence[str] = (), cells: int = 4096
+) -> DataFrame:
     """Number the rows of each class from 0, in an order that depends only on the `identity` columns.
 
     A class is hashed into cells that are numbered apart, and a prefix sum over the cells' sizes gives
     each its base. So no task sees a whole class. `rows` is read twice; its class must not be null.
+
+    If different rows can share an identity, the `ties` columns must order them. Otherwise a task that is
+    repeated after a lost executor may swap their numbers while later tasks still hold the first ones.
     """
     celled = rows.withColumn("_cell", F.pmod(F.xxhash64(*identity), F.lit(cells)))
     running = Window.partitionBy(within).orderBy("_cell")
     bases = celled.groupBy(within, "_cell").count()
     bases = bases.select(within, "_cell", (F.sum("count").over(running) - F.col("count")).alias("_base"))
-    in_cell = F.row_number().over(Window.partitionBy(within, "_cell").orderBy(*identity)) - 1
+    in_cell = F.row_number().over(Window.partitionBy(within, "_cell").orderBy(*identity, *ties)) - 1
     return celled.join(bases, [within, "_cell"]).withColumn(name, F.col("_base") + in_cell).drop("_cell", "_base")

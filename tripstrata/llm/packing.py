@@ -99,7 +99,7 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = 100_000) -
     sizes = saved.select("serial", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
     sizes = sizes.where(F.col("length").between(1, capacity))
     lanes = max(1, -(-sizes.count() // lane_pieces))
-    ranked = number_rows(sizes, "length", ["doc_id", "piece"], "rank")
+    ranked = number_rows(sizes, "length", ["doc_id", "piece"], "rank", ties=["serial"])
     dealt = ranked.select("serial", "length", "rank", ((F.col("rank") + F.col("length")) % lanes).alias("lane"))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
