@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -21,6 +22,7 @@ def classifier(spark):
 def test_every_template_is_recognised(spark, classifier):
     scanned = scan_licenses(documents(spark, enumerate(text for *_, text in NOTICES)), classifier)
     assert bag(scanned, "doc_id", "family", "license") == Counter((n, *notice[:2]) for n, notice in enumerate(NOTICES))
+    assert scanned.where("size(families) != 1").isEmpty()
 
 
 def test_new_wordings_and_mere_mentions(spark, classifier):
@@ -57,6 +59,15 @@ def test_wrapped_notices_and_several_families(spark, classifier):
     assert (row.family, row.families, row.similarity) == ("MPL", ["MPL", "proprietary"], 1.0)
 
 
+def test_every_notice_of_a_paragraph_is_reported(spark, classifier):
+    wording = {family: text for family, _, text in reversed(NOTICES)}
+    mixes = [mix for size in (1, 2, 3) for mix in combinations(sorted(wording), size)]
+    rows = [(n, " ".join(wording[family] for family in mix)) for n, mix in enumerate(mixes)]
+    scanned = scan_licenses(documents(spark, rows), classifier).orderBy("doc_id").collect()
+    assert [tuple(row.families) for row in scanned] == mixes
+    assert scanned[mixes.index(("MIT", "proprietary"))].family == "MIT"
+
+
 def test_odd_rows(spark, classifier):
     licensed = [(7, "Released under the MIT License.\nReleased under the MIT License.")] * 2
     licensed.append((None, f"{prose(3, 60_000)}\nReleased under the MIT License."))

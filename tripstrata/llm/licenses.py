@@ -50,7 +50,7 @@ class LicenseClassifier:
     """Multinomial logistic regression on the presence of words and word pairs. Class 0 is unknown.
 
     Only n-grams of the labelled sentences have `weights`, so the model's size does not depend on a corpus.
-    `slope` and `shift` calibrate the odds of any family against the unknown class (Platt scaling).
+    `slope` and `shift` calibrate the odds of a family against the unknown class (Platt scaling).
     """
 
     notices: Notices
@@ -81,19 +81,28 @@ class LicenseClassifier:
         known = F.filter(F.array_distinct(F.flatten(grams)), is_known)
         return F.aggregate(known, _constant(self.intercepts, "array<double>"), add)
 
-    def classify(self, paragraphs: DataFrame) -> DataFrame:
-        """Add the likeliest `family` for `words`, its `probability`, and the raw `log_odds` against unknown."""
-        named, best, spread = F.slice("logits", 2, len(self.families)), F.col("best"), F.col("spread")
-        shares = [F.exp(F.col("logits")[place + 1] - best) for place in range(len(self.families))]
+    def score(self, paragraphs: DataFrame) -> DataFrame:
+        """Add the `logits` for `words`, and the raw `log_odds` of the likeliest family against unknown."""
         scored = _computed_once(paragraphs, "logits", self._logits(F.col("words")))
-        scored = _computed_once(_computed_once(scored, "best", F.array_max(named)), "spread", sum(shares))
-        log_odds = best + F.log(spread) - F.col("logits")[0]
-        return scored.select(
-            *paragraphs.columns,
-            F.lit(self.families)[F.array_position(named, best) - 1].alias("family"),
-            (1 / (1 + F.exp(-self.slope * log_odds - self.shift)) / spread).alias("probability"),
-            log_odds.alias("log_odds"),
-        )
+        return scored.withColumn("log_odds", F.array_max(F.slice("logits", 2, len(self.families))) - F.col("logits")[0])
+
+    def _calibrated(self, log_odds: Column) -> Column:
+        return 1 / (1 + F.exp(-self.slope * log_odds - self.shift))
+
+    def classify(self, paragraphs: DataFrame, min_probability: float) -> DataFrame:
+        """The paragraphs that are not unknown, with their `predictions`: `family`, `probability` and `is_likeliest`.
+
+        Each family is weighed against unknown alone, so notices that share a paragraph do not weaken each other.
+        """
+
+        def prediction(family: Column, place: Column) -> Column:
+            log_odds = F.col("logits")[place + 1] - F.col("logits")[0]
+            is_likeliest = (log_odds == F.col("log_odds")).alias("is_likeliest")
+            return F.struct(family.alias("family"), self._calibrated(log_odds).alias("probability"), is_likeliest)
+
+        likely = F.filter(F.transform(F.lit(self.families), prediction), lambda p: p["probability"] >= min_probability)
+        notices = self.score(paragraphs).where(self._calibrated(F.col("log_odds")) >= min_probability)
+        return notices.select(*paragraphs.columns, likely.alias("predictions"))
 
 
 def _paragraphs(docs: DataFrame, paragraph_break: str) -> DataFrame:
@@ -157,7 +166,7 @@ def train_classifier(
     weights = dict(zip(grams, fitted.coefficientMatrix.toArray().T.round(4).tolist(), strict=True))
     classifier = LicenseClassifier(notices, families, fitted.interceptVector.toArray().round(4).tolist(), weights)
 
-    judged = classifier.classify(examples.where("held_out"))
+    judged = classifier.score(examples.where("held_out"))
     judged = stage(judged.select("log_odds", (F.col("truth") != UNKNOWN).cast("double").alias("label")))
     odds = VectorAssembler(inputCols=["log_odds"], outputCol="features").transform(judged)
     calibration = LogisticRegression(regParam=0.001, maxIter=20).fit(odds)
@@ -171,22 +180,32 @@ def find_notices(
     min_similarity: float = 0.7,
     paragraph_break: str = LINE_BREAK,
 ) -> DataFrame:
-    """Classify every paragraph of `docs` (doc_id, text), and return those that are not unknown.
+    """Classify every paragraph of `docs` (doc_id, text), and return each family that it declares.
 
     A row is `doc_id`, `text_hash`, `paragraph` (from 0), `text`, `family` and `probability`, then the closest
     template of that family: its `license`, the number of its word pairs that are `matched`, their share as
     `similarity`, and whether that has `confirmed` the family. Of equally close templates the longest wins.
-    A paragraph gets one family. Use `BLANK_LINE` as the break for hard-wrapped text. Repeated rows count once.
+    Related licenses share most of their words, so any family but a paragraph's likeliest is returned only if a
+    template matches in full, and a partial match confirms nothing if such full ones account for all of it.
+    Use `BLANK_LINE` as the break for hard-wrapped text. Repeated rows count once.
     """
-    found = ["doc_id", "text_hash", "paragraph", "text", "family", "probability"]
-    predicted = classifier.classify(_paragraphs(docs, paragraph_break)).where(F.col("probability") >= min_probability)
-    predicted = stage(predicted.select(*found, bigram_keys(F.col("words")).alias("pairs")))
+    paragraph = ["doc_id", "text_hash", "paragraph", "text"]
+    found = [*paragraph, "family", "probability"]
+    predicted = classifier.classify(_paragraphs(docs, paragraph_break), min_probability)
+    predicted = stage(predicted.select(*paragraph, "predictions", bigram_keys(F.col("words")).alias("pairs")))
     templates = _templates(docs.sparkSession, classifier.notices)
     templates = templates.select("family", "license", F.array_distinct(bigram_keys(F.col("words"))).alias("expected"))
-    matched = F.size(F.array_intersect("expected", "pairs"))
-    fit = F.struct(F.try_divide(matched, F.size("expected")).alias("similarity"), matched.alias("matched"), "license")
-    closest = predicted.join(broadcast_if_small(templates), "family").groupBy(*found).agg(F.max(fit).alias("fit"))
-    return closest.select(*found, "fit.*", (F.col("fit.similarity") >= min_similarity).alias("confirmed"))
+    shared = F.array_intersect("expected", "pairs")
+    compared = predicted.select("*", F.inline("predictions")).join(broadcast_if_small(templates), "family")
+    compared = compared.withColumns(
+        {"similarity": F.try_divide(F.size(shared), F.size("expected")), "matched": F.size(shared), "shared": shared}
+    )
+    in_full, fit = F.col("similarity") == 1, ["similarity", "matched", "license"]
+    closest = compared.where(F.col("is_likeliest") | in_full).groupBy(*found)
+    closest = closest.agg(F.max(F.struct(*fit, "shared")).alias("fit")).select(*found, "fit.*")
+    accounted_for = F.flatten(F.collect_list(F.when(in_full, F.col("shared"))).over(Window.partitionBy(*paragraph)))
+    in_part = (F.col("similarity") >= min_similarity) & (F.size(F.array_except("shared", accounted_for)) > 0)
+    return closest.select(*found, *fit, (in_full | in_part).alias("confirmed"))
 
 
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier, paragraph_break: str = LINE_BREAK) -> DataFrame:
