@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,14 +13,14 @@ import xxhash
 from tests.llm.corpus import ODD_DOCUMENTS, bag, by_id, documents, frame, prose
 from tripstrata.llm import queries
 from tripstrata.llm.components import component_roots
-from tripstrata.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicates
+from tripstrata.llm.simhash import drop_near_duplicates, fingerprints, group_fingerprints, near_duplicates
 from tripstrata.sources.scratch import stage
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
+def plain_fingerprint(text: str | None, size: int = 3) -> int:
+    words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+    shingles = [" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
 
 
@@ -51,6 +52,14 @@ def test_odd_rows(spark):
     assert bag(kept, "doc_id") == Counter([(1,), (4,), (5,), (6,), (7,), (7,), (-9,), (None,), (20,)])
 
 
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_no_word_is_cut_and_no_vote_lost_in_long_texts(spark, size):
+    texts = [prose(1, 140_000), "É\u0085É\x1cb\x0bc\x0cd\u2003E", "x" * 200_000 + " y", "a" + " " * 200_000 + "b"]
+    texts += [" " * blanks + "Né pu Tü" for blanks in range(65_526, 65_537)]
+    expected = Counter((n, signed(plain_fingerprint(text, size))) for n, text in enumerate(texts))
+    assert bag(fingerprints(documents(spark, enumerate(texts)), size), "doc_id", "fingerprint") == expected
+
+
 @pytest.mark.parametrize(("distance", "bucket_limit"), [(3, 9), (1, 40), (0, 2)])
 def test_overfull_buckets_lose_no_link(spark, distance, bucket_limit):
     draw = random.Random(distance)

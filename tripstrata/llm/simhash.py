@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tripstrata.llm.batches import flat, slices, small_batches
 from tripstrata.llm.components import component_roots
@@ -19,27 +21,26 @@ from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import stage
 
 _BITS = 64
+_SEED = 42
 _HASHES_PER_SLICE = 1 << 16
+# Some 64 KiB of a text, up to the end of a word.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 
 
-def _shingle_hashes(words: Column, shingle_words: int) -> Column:
-    def shingle_hash(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *[F.get(words, start + step) for step in range(shingle_words)]))
+def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:
+    """A text's shingles as a stream. On bytes, `lower` and `split` know only ASCII."""
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, start, None) for start, copy in enumerate(tee(chain(first, words), len(first))))
+    return map(b" ".join, zip(*shifted))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-    return F.when(F.size(words) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
 
-
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, "hashes", _HASHES_PER_SLICE):
-        hashes, offsets = flat(rows["hashes"])
-        voters = np.diff(offsets)
-        voting = np.flatnonzero(voters)
-        majority = np.zeros(rows.num_rows, np.int64)
-        for bit in range(_BITS):
-            votes = np.add.reduceat(hashes >> bit & 1, offsets[voting])
-            majority[voting] |= (2 * votes > voters[voting]).astype(np.int64) << bit
-        yield rows.drop_columns("hashes").append_column("fingerprint", pa.array(majority))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    hashes = map(xxh64_intdigest, _shingles(text, shingle_words), repeat(_SEED))
+    lead_of_ones = np.zeros(_BITS, np.int64)
+    while len(voters := np.fromiter(islice(hashes, _HASHES_PER_SLICE), np.uint64)):
+        lead_of_ones += 2 * np.unpackbits(voters.view(np.uint8)).reshape(-1, _BITS).sum(0, np.int32) - len(voters)
+    return np.packbits(lead_of_ones > 0).view(np.int64).item()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -47,12 +48,18 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Words are separated by ASCII white space, with A-Z lower-cased. A bit is set if it is set in the XXH64
     of over half the shingles, repeats included. A text that is shorter than a shingle is one shingle.
+    Shingles vote in slices, so however long a text is, a task holds only a few megabytes beside it.
     """
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    split = id_and_text(docs).select("doc_id", text_hash().alias("text_hash"), words.alias("words"))
-    hashed = split.select("doc_id", "text_hash", _shingle_hashes(F.col("words"), shingle_words).alias("hashes"))
-    return hashed.mapInArrow(_majority_bits, "doc_id long, text_hash long, fingerprint long")
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            prints = [_fingerprint(text.as_py(), shingle_words) for text in rows["text"]]
+            yield rows.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
+
+    texts = id_and_text(docs, text_hash().alias("text_hash")).withColumn("text", F.col("text").cast("binary"))
+    return texts.mapInArrow(vote, "doc_id long, text_hash long, fingerprint long")
 
 
 def _split_by_blocks(members: DataFrame, blocks: int, block_bits: int) -> DataFrame:
