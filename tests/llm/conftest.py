@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tripstrata.llm import kneser_ney
 from tripstrata.llm.queries import TOKENIZER
 from tripstrata.llm.tokenizing import SharedTokenizer, tokenizer_file
 
@@ -38,3 +39,22 @@ def without_python_tasks(spark: SparkSession) -> Iterator[None]:
     plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
     assert plans
     assert not re.search("EvalPython|InArrow|InPandas", "".join(plans))
+
+
+@pytest.fixture
+def learned_texts(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], object]], set[str]]:
+    """Run some work until it trains a language model, and return the first word of each text that it offers."""
+
+    class Training(Exception):
+        pass
+
+    def train(texts, *settings):
+        raise Training({row.text.split()[0] for row in texts.collect()})
+
+    def run(work: Callable[[], object]) -> set[str]:
+        with pytest.raises(Training) as reached:
+            work()
+        return reached.value.args[0]
+
+    monkeypatch.setattr(kneser_ney, "train", train)
+    return run

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -90,3 +91,13 @@ def packed(ids: Sequence[int]) -> bytes:
 
 def checksum(ids: Sequence[int]) -> int:
     return zlib.crc32(packed(ids))
+
+
+def long_texts() -> list[str]:
+    """Six megabytes in sixty texts that differ in their first word."""
+    return [f"{number} {'x' * 100_000}" for number in range(60)]
+
+
+def not_held_out(texts: list[str]) -> set[str]:
+    """The first word of each text outside the quarter that sets the quality filter's limit."""
+    return {text.split()[0] for text in texts if (xxhash.xxh64_intdigest(text.encode(), 42) / 2**64 + 0.5) % 1 < 0.75}

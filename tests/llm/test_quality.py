@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_DOCUMENTS, WORDS, bag, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, WORDS, bag, frame, long_texts, not_held_out, prose
 from tripstrata.llm import kneser_ney, queries
 from tripstrata.llm.quality import QualityFilter, drop_low_quality, judge_quality
 
@@ -84,7 +84,7 @@ def test_odd_rows_and_a_sample_of_some_bytes_plus_a_share(spark):
     rows = [*good, *junk, *((n, text, "aa") for n, text in ODD_DOCUMENTS), (900, "no model", "zz")]
     docs = frame(spark, rows, DOCUMENTS)
     trusted = frame(spark, [row[:1] for row in good * 2] + [(None,)], "doc_id long")
-    settings = QualityFilter(training_bytes=10_000, training_share=0.2, keep_singletons=True)
+    settings = QualityFilter(keep_singletons=True)
 
     judged = judge_quality(docs, trusted, settings).collect()
     assert Counter((row.doc_id, row.lang) for row in judged) == Counter((n, lang) for n, _, lang in rows)
@@ -93,7 +93,7 @@ def test_odd_rows_and_a_sample_of_some_bytes_plus_a_share(spark):
     assert by_id[900][-4:] == (None, None, True, None)
     learned = [text for n, text, lang in good if lang and by_id[n].perplexity < by_id[n].max_perplexity / 5]
     offered = [text for _, text, lang in good if lang]
-    share = 0.2 + 10_000 / len("".join(offered).encode())
+    share = 1 - settings.held_out
     draws = {text: (xxhash.xxh64_intdigest(text.encode(), 42) / 2**64 + 0.5) % 1 for text in offered}
     assert learned == [text for text in offered if draws[text] < share]
 
@@ -104,6 +104,12 @@ def test_odd_rows_and_a_sample_of_some_bytes_plus_a_share(spark):
     assert staying >= Counter([*good, *((n, text, "aa") for n, text in ODD_DOCUMENTS if len(text or "") > 100)])
 
 
+def test_all_trusted_text_that_is_not_held_out_is_learned_from(spark, learned_texts):
+    texts = long_texts()
+    docs = frame(spark, [(n, text, "aa") for n, text in enumerate(texts)], DOCUMENTS)
+    assert learned_texts(lambda: judge_quality(docs, docs.select("doc_id"))) == not_held_out(texts)
+
+
 def test_a_word_over_and_over_is_junk_but_a_ruled_line_is_not(spark):
     good = [(n, prose(n, 150), "aa") for n in range(100, 180)]
     ruled = (1, f"{prose(1, 80)}\n{'-' * 100_000}\n{prose(2, 80)}", "aa")
@@ -120,7 +126,7 @@ def test_empty_tables(spark):
     assert drop_low_quality(frame(spark, [(1, "alone", "aa")], DOCUMENTS), nobody).count() == 1
 
 
-@pytest.mark.parametrize("settings", [QualityFilter(), QualityFilter(training_share=1, keep_singletons=True)])
+@pytest.mark.parametrize("settings", [QualityFilter(), QualityFilter(keep_singletons=True)])
 def test_unseen_labels_are_predicted(spark, generated_data, settings):
     docs, labels = (spark.read.parquet(f"{generated_data}/{name}.parquet") for name in ("documents", "labels"))
     unseen = F.col("doc_id") % 3 == 0

@@ -21,11 +21,8 @@ class QualityFilter:
     """How documents are judged. Everything holds per language.
 
     order: the length of the model's longest n-grams.
-    training_bytes, training_share: the model learns from different trusted texts that are drawn by their hash:
-        about this many bytes, so that a small language has enough, plus this share of all, so that the model
-        grows with the corpus. A share of 1 takes all that are not held out. Scores and quantiles always cover
-        every document.
-    held_out: the share of trusted texts that is never learned from, however few there are.
+    held_out: the share of trusted texts, told by their hash, that set the limit instead of being learned from,
+        since a model is less surprised by its own texts. All other trusted texts are learned from, however many.
     keep_singletons: whether n-grams that occur once get weights. They make up most of a model, and with them
         it knows its training texts by heart, so that these outrank equally good ones.
     max_run: a token that stands more often than this in a row is an unknown word from there on.
@@ -34,8 +31,6 @@ class QualityFilter:
     """
 
     order: int = 3
-    training_bytes: int = 2 << 20
-    training_share: float = 0.05
     held_out: float = 0.25
     keep_singletons: bool = False
     max_run: int | None = 3
@@ -52,12 +47,6 @@ def _having(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(listed.select(name.alias("listed")), name == F.col("listed"), "left_semi")
 
 
-def _learned_shares(trusted: DataFrame, settings: QualityFilter) -> DataFrame:
-    """The `learned_share` of each language's trusted texts."""
-    wanted = settings.training_share + F.try_divide(F.lit(settings.training_bytes), F.sum("bytes"))
-    return stage(trusted.groupBy("lang").agg(F.least(wanted, F.lit(1 - settings.held_out)).alias("learned_share")))
-
-
 def _quantiles(scored: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """Quantiles of each language's perplexities, from a histogram of all rows with cells that are 0.1% wide."""
     cell = F.ceil(F.log("perplexity") * _CELLS_PER_NAT).alias("cell")
@@ -82,14 +71,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualityFilt
     """
     named = id_and_text(docs, "lang", text_hash().alias("text_hash"))
     vouched = named.join(broadcast_if_small(trusted_ids.select("doc_id")), "doc_id", "left_semi")
-    trusted = stage(vouched.select("lang", "text_hash", F.octet_length("text").alias("bytes")).distinct())
-    shares = _learned_shares(trusted, settings)
-    is_drawn = F.col("text_hash") / 2.0**64 + 0.5 < F.col("learned_share")
-    texts = join_segments(vouched, shares, ["lang"]).where(is_drawn).select("lang", "text").distinct()
+    is_learned = F.col("text_hash") / 2.0**64 + 0.5 < 1 - settings.held_out
+    texts = vouched.where(is_learned).select("lang", "text").distinct()
     models = kneser_ney.train(texts, settings.order, settings.keep_singletons)
     scored = kneser_ney.perplexities(docs, models, max_run=settings.max_run)
 
-    unseen = _having(scored, join_segments(trusted, shares, ["lang"]).where(~is_drawn))
+    unseen = _having(scored, stage(vouched.where(~is_learned).select("lang", "text_hash").distinct()))
     limits = _quantiles(unseen.select("lang", "text_hash", "perplexity").distinct(), {"usual": settings.quantile})
     thirds = _quantiles(scored, {"head": 1 / 3, "middle": 2 / 3})
     perplexity, limit = F.col("perplexity"), F.col("usual") * settings.margin
