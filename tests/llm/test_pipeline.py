@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_DOCUMENTS, bag, frame, packed, plain_ids, prose
+from tests.llm.corpus import ODD_DOCUMENTS, bag, frame, long_texts, not_held_out, packed, plain_ids, prose
 from tripstrata.sources.scratch import stage
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -64,3 +64,9 @@ def test_the_command_saves_full_sequences(spark, data_dir, tmp_path):
 
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     assert all(apply(spark, frame(spark, [], DOCUMENTS), data_dir).isEmpty() for _, apply in corpus_pipeline.STAGES)
+
+
+def test_the_quality_stage_learns_from_all_trusted_text_that_is_not_held_out(spark, data_dir, learned_texts):
+    texts = long_texts()
+    docs = frame(spark, [(n, text, "aa") for (n, *_), text in zip(CLEAN, texts)], DOCUMENTS)
+    assert learned_texts(lambda: corpus_pipeline.filter_quality(spark, docs, data_dir)) == not_held_out(texts)
