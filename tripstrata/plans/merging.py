@@ -15,7 +15,7 @@ from tripstrata.sources.tables import Table
 
 
 def _replaced(
-    table: Table | SnapshotTable, stale: Selection, found: DataFrame, replacements: DataFrame
+    table: SnapshotTable, stale: Selection, found: DataFrame, replacements: DataFrame
 ) -> tuple[DataFrame, set[str]]:
     """The new rows and the names of the partitions that lose or gain one. `found` says where the stale rows lie."""
     partitions = table.layout.partitions_of(stack([found, replacements]))
@@ -23,14 +23,32 @@ def _replaced(
     return staying.union(conform(replacements, staying.schema)), partitions
 
 
-def replace_rows(table: Table, stale: Selection, replacements: DataFrame, found: DataFrame | None = None) -> None:
+def replace_rows(
+    table: Table,
+    stale: Selection,
+    replacements: DataFrame,
+    found: DataFrame | None = None,
+    gathered: Sequence[DataFrame] = (),
+) -> None:
     """Remove the stale rows, in whichever partition they lie, and add the replacements.
 
-    Pass the stale rows as `found` if they have been looked up already.
+    Pass the stale rows as `found` if they have been looked up already, and as `gathered` any further
+    replacements that lie together by partition. So do the rows that stay, which are therefore copied without a
+    shuffle. Only those of small files are gathered anew, so that such files do not pile up.
     """
-    rows, partitions = _replaced(table, stale, stale.chosen(table.read()) if found is None else found, replacements)
-    if partitions:
-        table.replace_partitions(rows, partitions)
+    found = stale.chosen(table.read()) if found is None else found
+    partitions = table.layout.partitions_of(stack([found, replacements, *gathered]))
+    if not partitions:
+        return
+    if table.layout.rebalance:
+        large, small = table.read_by_file_size(partitions)
+        staying, *shuffled = stale.others_apart(large) if stale.others_apart else [stale.others(large)]
+        scattered = [*shuffled, stale.others(small), replacements]
+    else:
+        staying, scattered = stale.others(table.read_partitions(partitions)), [replacements]
+    arranged = table.layout.arrange(stack(conform(part, staying.schema) for part in scattered))
+    rows = stack([staying, *(conform(part, staying.schema) for part in gathered), arranged])
+    table.prearranged().replace_partitions(rows, partitions)
 
 
 def merge_updates(
