@@ -36,3 +36,14 @@ def test_rows_that_stay_are_rewritten_without_a_shuffle(spark, tables):
         returning = clean.where(f"trip_id = {trip_id}")
         replace_rows(tables.clean, listed(returning.select("trip_id")), returning)
     assert len(tables.clean.read().inputFiles()) == 4
+
+
+def test_silver_is_built_from_a_shuffle_of_hashes(spark, tables):
+    land(tables, with_repeats(spark))
+    bronze.build_bronze(tables)
+    with measured(spark) as costs:
+        silver.write_silver(tables, tables.raw.read())
+    assert costs["shuffled_bytes"] < 20 * TRIPS
+    expected = split_trips(tables.raw.read()).clean
+    assert tables.clean.read().dtypes == expected.dtypes
+    assert_same_content(tables.clean.read(), expected)
