@@ -47,3 +47,14 @@ def test_silver_is_built_from_a_shuffle_of_hashes(spark, tables):
     expected = split_trips(tables.raw.read()).clean
     assert tables.clean.read().dtypes == expected.dtypes
     assert_same_content(tables.clean.read(), expected)
+
+
+def test_a_month_is_reloaded_from_a_shuffle_of_hashes(spark, tables):
+    land(tables, many_trips(spark, 50))
+    bronze.build_bronze(tables)
+    silver.write_silver(tables, tables.raw.read())
+    land_delivery(with_repeats(spark), tables.trips_landing, JANUARY)
+    with measured(spark) as costs:
+        reload_month(tables, JANUARY)
+    assert costs["shuffled_bytes"] < 20 * TRIPS
+    assert_same_content(tables.clean.read(), split_trips(tables.raw.read()).clean)

@@ -14,33 +14,35 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.frames import stack
 from tripstrata.operators.merge import Selection, listed, meeting
 from tripstrata.operators.rules import Rule
 from tripstrata.plans import amendments
 from tripstrata.plans.bronze import DEFAULT_SOURCE
 from tripstrata.plans.gold import marts_following
 from tripstrata.plans.merging import replace_rows
-from tripstrata.plans.silver import finish_rewrite, write_silver
+from tripstrata.plans.silver import finish_rewrite, split_for_saving, write_silver
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources import files, schemas
 from tripstrata.sources.landing import add_lineage, delivery_folder, read_landed
 from tripstrata.sources.scratch import staged
-from tripstrata.trips.cleaning import CLEANING_RULES, source_columns, split_trips
+from tripstrata.trips.cleaning import CLEANING_RULES, SilverRows, source_columns, split_trips
 from tripstrata.trips.marts import MART_INPUTS
 
 
-def _replace_in_silver(tables: TripTables, stale: Selection, rows: DataFrame, rules: Sequence[Rule]) -> None:
-    """Replace the stale rows of the silver tables by what the rules make of `rows`, and let the marts follow."""
-    fresh = split_trips(rows, rules)
+def _replace_in_silver(
+    tables: TripTables, stale: Selection, fresh: SilverRows, gathered: Sequence[DataFrame] = ()
+) -> None:
+    """Replace the stale rows of the silver tables by fresh ones and `gathered` clean trips. The marts follow."""
     with (
         staged(fresh.clean) as added,
         staged(stale.chosen(tables.clean.read()).select(*MART_INPUTS, "pickup_date")) as removed,
-        marts_following(tables, removed, added),
+        marts_following(tables, removed, stack([added, *gathered])),
     ):
         run_together(
             tables.spark,
-            partial(replace_rows, tables.clean, stale, added, found=removed),
+            partial(replace_rows, tables.clean, stale, added, removed, gathered),
             partial(replace_rows, tables.rejected, stale, fresh.rejected),
             partial(replace_rows, tables.set_aside, stale, fresh.set_aside),
         )
@@ -68,7 +70,7 @@ def reload_month(
         raise ValueError(f"the delivery of {month} holds rows that are filed under another month")
     replace_rows(tables.raw, meeting(of_month & ~F.col("_source_file").isin(_further_files(tables, month))), landed)
     stale = meeting(of_month)
-    _replace_in_silver(tables, stale, amendments.amended(tables, tables.raw.read(), stale), rules)
+    _replace_in_silver(tables, stale, *split_for_saving(amendments.amended(tables, tables.raw.read(), stale), rules))
 
 
 def correct_trips(tables: TripTables, folder: str, rules: Sequence[Rule] = CLEANING_RULES) -> None:
@@ -83,7 +85,7 @@ def correct_trips(tables: TripTables, folder: str, rules: Sequence[Rule] = CLEAN
     with staged(amendments.corrected_rows(tables, named)) as winners:
         for table in tables.silver:
             table.add_columns([winners.schema["update_id"]])
-        _replace_in_silver(tables, named, winners, rules)
+        _replace_in_silver(tables, named, split_trips(winners, rules))
 
 
 def withdraw_trips(tables: TripTables, folder: str) -> None:
@@ -91,7 +93,7 @@ def withdraw_trips(tables: TripTables, folder: str) -> None:
     finish_rewrite(tables)
     ids = amendments.load_messages(tables.withdrawals, schemas.TRIP_DELETES, folder, amendments.WITHDRAWALS_SOURCE)
     clean = tables.clean.read()
-    _replace_in_silver(tables, listed(ids), clean[source_columns(clean)].limit(0), CLEANING_RULES)
+    _replace_in_silver(tables, listed(ids), split_trips(clean[source_columns(clean)].limit(0)))
 
 
 def switch_source(tables: TripTables, scan: DataFrame, source: str, rules: Sequence[Rule] = CLEANING_RULES) -> None:
