@@ -58,3 +58,15 @@ def test_a_month_is_reloaded_from_a_shuffle_of_hashes(spark, tables):
         reload_month(tables, JANUARY)
     assert costs["shuffled_bytes"] < 20 * TRIPS
     assert_same_content(tables.clean.read(), split_trips(tables.raw.read()).clean)
+
+
+def test_layers_are_compared_from_a_shuffle_of_hashes(spark, tables):
+    land(tables, with_repeats(spark))
+    bronze.build_bronze(tables)
+    silver.write_silver(tables, tables.raw.read())
+    gold.build_gold(tables)
+    with measured(spark) as costs:
+        checks = check_consistency(tables).collect()
+    assert costs["shuffled_bytes"] < 20 * TRIPS
+    assert all(check.ok for check in checks)
+    assert checks[0].expected == TRIPS + 20
