@@ -31,3 +31,9 @@ def test_landing_and_loading_sort_no_rows(plain_session):
         bronze.land_trips(tables, trips)
         bronze.build_bronze(tables)
     assert costs["memory"] < 1 << 20
+
+
+def test_inputs_are_read_in_small_splits_unless_the_session_says_otherwise(plain_session, twenty_files):
+    assert read_dataset(plain_session, twenty_files, "trips").rdd.getNumPartitions() > 1
+    plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert read_dataset(plain_session, twenty_files, "trips").rdd.getNumPartitions() == 1
