@@ -37,3 +37,9 @@ def test_inputs_are_read_in_small_splits_unless_the_session_says_otherwise(plain
     assert read_dataset(plain_session, twenty_files, "trips").rdd.getNumPartitions() > 1
     plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert read_dataset(plain_session, twenty_files, "trips").rdd.getNumPartitions() == 1
+
+
+def test_the_quality_report_reads_small_splits(plain_session, twenty_files):
+    raw = read_as_stored(plain_session, twenty_files, "trips")
+    build_quality_report(raw)
+    assert raw.rdd.getNumPartitions() > 1
