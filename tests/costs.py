@@ -30,7 +30,7 @@ def many_trips(spark: SparkSession, count: int = TRIPS) -> DataFrame:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has its `shuffled_rows`, `shuffled_bytes` and all tasks' `memory`."""
+    """After the block, the counter has its `read_rows`, `shuffled_rows`, `shuffled_bytes` and all tasks' `memory`."""
     context = spark.sparkContext._jsc.sc()
 
     def stages() -> Iterator:
@@ -45,6 +45,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for stage in stages():
         if stage.stageId() <= last:
             break
+        costs["read_rows"] += stage.inputRecords()
         costs["shuffled_rows"] += stage.shuffleWriteRecords()
         costs["shuffled_bytes"] += stage.shuffleWriteBytes()
         costs["memory"] += stage.peakExecutionMemory()

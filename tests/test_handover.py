@@ -1,12 +1,15 @@
 """What a delivery costs the stream that continues the batch job's tables."""
 
+from pyspark.sql import functions as F
+
 from tests.costs import TRIPS, many_trips, measured
 from tests.lakes import land
 from tripstrata.operators import merge
-from tripstrata.plans import bronze, silver
+from tripstrata.plans import bronze, medallion, silver
 from tripstrata.session import borrowed_settings
-from tripstrata.sources.landing import land_delivery
-from tripstrata.streaming.handover import continuing_job
+from tripstrata.sources.landing import add_lineage, delivery_folder, land_delivery, read_landed
+from tripstrata.streaming import handover
+from tripstrata.streaming.handover import STREAMED_SOURCE, continuing_job
 
 
 def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(spark, tables, monkeypatch):
@@ -19,3 +22,36 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(spark, t
         continuing_job(tables).drain()
     assert costs["shuffled_rows"] < TRIPS / 10
     assert (tables.clean.read().count(), tables.set_aside.read().count()) == (TRIPS + 2, TRIPS // 500)
+
+
+def _build(tables, trips):
+    land(tables, trips)
+    medallion.run_medallion(tables)
+
+
+def test_a_large_delivery_is_saved_without_shuffling_its_trips_and_can_be_replayed(spark, tables):
+    history, copies = many_trips(spark, 100), many_trips(spark, 200).where("trip_id >= 150")
+    delivery = many_trips(spark).union(copies).union(history.withColumn("extra", F.lit(None).cast("double")))
+    _build(tables, history)
+    land_delivery(delivery.coalesce(1), tables.trips_landing, 1)
+    job = continuing_job(tables)
+
+    def assert_saved_once():
+        assert tuple(tables.clean.read().selectExpr("count(*)", "sum(_copies)").first()) == (TRIPS + 100, TRIPS + 150)
+        assert (tables.raw.read().count(), tables.set_aside.read().count()) == (TRIPS + 250, 100)
+        assert tables.read_marts().agg(F.sum("total_trips")).first()[0] == 3 * (TRIPS + 100)
+
+    with measured(spark) as costs:
+        job.drain()
+    assert_saved_once()
+    job.sink(add_lineage(read_landed(spark, delivery_folder(tables.trips_landing, 1)), STREAMED_SOURCE), 0)
+    assert_saved_once()
+    assert costs["shuffled_bytes"] < 40 * TRIPS
+
+
+def test_late_trips_read_only_the_ids_of_the_history(spark, tables):
+    _build(tables, many_trips(spark))
+    late = many_trips(spark).where("trip_id % 5000 = 0").withColumn("trip_id", F.expr("trip_id * 100 - 1"))
+    with handover._namesakes(tables.clean, late) as (_, namesakes), measured(spark) as costs:
+        assert not namesakes.collect()
+    assert costs["read_rows"] == 0

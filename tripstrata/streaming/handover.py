@@ -6,20 +6,21 @@ a micro-batch that is replayed after a crash replaces what its first attempt lef
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.frames import stack
-from tripstrata.operators.merge import Selection, listed, meeting, with_keys, without_keys
+from tripstrata.operators.merge import Selection, listed, marking_keys, meeting
 from tripstrata.operators.rules import Rule
 from tripstrata.plans.amendments import unamended
 from tripstrata.plans.corrections import TRIP
 from tripstrata.plans.gold import marts_following
 from tripstrata.plans.merging import replace_rows
-from tripstrata.plans.silver import finish_rewrite
+from tripstrata.plans.silver import finish_rewrite, split_for_saving
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
 from tripstrata.sources.files import Journal
@@ -27,7 +28,7 @@ from tripstrata.sources.landing import add_lineage
 from tripstrata.sources.scratch import staged
 from tripstrata.sources.tables import Table
 from tripstrata.streaming.runner import StreamJob, follow
-from tripstrata.trips.cleaning import CLEANING_RULES, IS_REPEAT, source_columns, split_trips, with_trip_times
+from tripstrata.trips.cleaning import CLEANING_RULES, IS_REPEAT, source_columns, with_trip_times
 
 # What `_source` says of streamed rows, which tells them from those of batch jobs.
 STREAMED_SOURCE = "trip deliveries"
@@ -38,31 +39,46 @@ def _from_files_of(rows: DataFrame) -> Column:
     return F.col("_source_file").isin([name for (name,) in rows.select("_source_file").distinct().collect()])
 
 
-def _marking_repeats(tables: TripTables, raw: DataFrame, valid: DataFrame, own: Selection) -> DataFrame:
-    """Mark the distinct valid trips that the clean table holds from other files. Only their dates are searched."""
-    dates = tables.clean.layout.partitions_of(with_trip_times(raw))
-    namesakes = listed(raw.select(*TRIP).distinct()).chosen(own.others(tables.clean.read_partitions(dates)))
-    saved = namesakes[source_columns(raw)]
-    parts = {True: with_keys(valid, saved), False: without_keys(valid, saved)}
-    return stack(rows.withColumn(IS_REPEAT, F.lit(is_repeat)) for is_repeat, rows in parts.items())
+@contextmanager
+def _namesakes(clean: Table, raw: DataFrame) -> Iterator[tuple[Selection, DataFrame]]:
+    """Those ids of a delivery that the clean table holds on its dates, and the saved rows with these ids.
+
+    The search reads ids alone. Whole rows are read only from the files in which it found one.
+    """
+    file_name = F.col("_metadata.file_name")
+    on_dates = clean.read_partitions(clean.layout.partitions_of(with_trip_times(raw)))
+    saved_ids = on_dates.select(*TRIP, *clean.layout.columns, file_name.alias("file_name"))
+    with staged(listed(raw.select(*TRIP).distinct()).chosen(saved_ids).distinct()) as found:
+        places = found.select(clean.layout.partition(), "file_name").distinct().collect()
+        known = listed(found.select(*TRIP))
+        holding = clean.read_partitions({day for day, _ in places}).where(file_name.isin({name for _, name in places}))
+        yield known, known.chosen(holding)
 
 
 def _append(tables: TripTables, raw: DataFrame, rules: Sequence[Rule], replayed: bool) -> None:
+    """Save a delivery. Single trips with a new id that lie together by date are neither compared nor shuffled."""
     own = meeting(_from_files_of(raw))
-    rows = split_trips(unamended(tables, raw), rules)
+    rows, gathered = split_for_saving(unamended(tables, raw), rules)
 
-    def save(table: Table, added: DataFrame) -> None:
+    def save(table: Table, added: DataFrame, in_place: Sequence[DataFrame] = ()) -> None:
         if replayed:
-            replace_rows(table, own, added)
+            replace_rows(table, own, added, gathered=in_place)
         else:
-            table.append(added)
-
-    with staged(_marking_repeats(tables, raw, rows.clean, own)) as valid:
-        new = valid.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT)
-        additions = [raw, new, rows.rejected, stack([rows.set_aside, valid.where(IS_REPEAT)])]
-        left_behind = own.chosen(tables.clean.read()) if replayed else new.limit(0)
-        with marts_following(tables, left_behind, new):
-            run_together(tables.spark, *[partial(save, *pair) for pair in zip([tables.raw, *tables.silver], additions)])
+            table.prearranged().append(stack([*in_place, table.layout.arrange(added)]))
+
+    with _namesakes(tables.clean, raw) as (known, namesakes):
+        unknown, compared = [*map(known.others, gathered)], stack([rows.clean, *map(known.chosen, gathered)])
+        with staged(marking_keys(compared, own.others(namesakes)[source_columns(raw)], IS_REPEAT)) as valid:
+            new = valid.where(f"NOT {IS_REPEAT}").drop(IS_REPEAT)
+            left_behind = own.chosen(tables.clean.read()) if replayed else new.limit(0)
+            with marts_following(tables, left_behind, stack([new, *unknown])):
+                run_together(
+                    tables.spark,
+                    partial(save, tables.raw, raw),
+                    partial(save, tables.clean, new, unknown),
+                    partial(save, tables.rejected, rows.rejected),
+                    partial(save, tables.set_aside, stack([rows.set_aside, valid.where(IS_REPEAT)])),
+                )
 
 
 def continuing_job(tables: TripTables, rules: Sequence[Rule] = CLEANING_RULES) -> StreamJob:
