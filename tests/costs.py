@@ -30,7 +30,10 @@ def many_trips(spark: SparkSession, count: int = TRIPS) -> DataFrame:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has its `read_rows`, `shuffled_rows`, `shuffled_bytes` and all tasks' `memory`."""
+    """After the block, the counter has its `read_rows`, `shuffled_rows`, `shuffled_bytes` and all tasks' `memory`.
+
+    `held_rows` is the most shuffled rows that one task read into memory, to group, sort or join them.
+    """
     context = spark.sparkContext._jsc.sc()
 
     def stages() -> Iterator:
@@ -49,3 +52,8 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         costs["shuffled_rows"] += stage.shuffleWriteRecords()
         costs["shuffled_bytes"] += stage.shuffleWriteBytes()
         costs["memory"] += stage.peakExecutionMemory()
+        if stage.peakExecutionMemory() and stage.shuffleReadRecords() > costs["held_rows"]:
+            tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+            while tasks.hasNext():
+                read = tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead()
+                costs["held_rows"] = max(costs["held_rows"], read)
