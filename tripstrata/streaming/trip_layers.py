@@ -20,15 +20,19 @@ from tripstrata.plans.bronze import DEFAULT_SOURCE
 from tripstrata.plans.refresh import RunningMarts
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
+from tripstrata.session import widen_shuffles
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.landing import LINEAGE_COLUMNS, add_lineage
 from tripstrata.sources.snapshots import Load
 from tripstrata.sources.tables import BatchTable
 from tripstrata.streaming.handover import continuing_job
 from tripstrata.streaming.runner import StreamJob, follow
-from tripstrata.trips.cleaning import CLEANING_RULES, PICKUP, rejected_trips, valid_trips, with_trip_times
+from tripstrata.trips.cleaning import CLEANING_RULES, PICKUP, rejected_trips, unseen_trips, valid_trips, with_trip_times
 from tripstrata.trips.zones import read_zone_lookup
 
+# From so many rows on, a first pass over hashes costs less than grouping whole trips.
+_MANY_ROWS = 10_000
+
 
 def earlier_namesakes(table: BatchTable, valid: DataFrame, batch_id: int) -> DataFrame | None:
     """What earlier micro-batches saved under the ids, months and dates of these trips, or None if that is nothing."""
@@ -38,9 +42,11 @@ def earlier_namesakes(table: BatchTable, valid: DataFrame, batch_id: int) -> Dat
 
 def append_clean(table: BatchTable, raw: DataFrame, batch_id: int, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """Append the clean trips of a micro-batch that the table does not hold yet, and return them."""
-    valid = valid_trips(raw, rules)
+    valid, row_count = valid_trips(raw, rules), raw.count()
+    widen_shuffles(raw.sparkSession, row_count)
     seen = earlier_namesakes(table, valid, batch_id)
-    return table.append_batch(with_trip_times(unseen_rows(valid, seen, ignore=LINEAGE_COLUMNS)), batch_id)
+    new = unseen_rows(valid, seen, LINEAGE_COLUMNS) if row_count < _MANY_ROWS else unseen_trips(valid, seen)
+    return table.append_batch(with_trip_times(new), batch_id)
 
 
 def _append_silver(tables: TripTables, raw: DataFrame, batch_id: int, rules: Sequence[Rule]) -> DataFrame:
