@@ -15,6 +15,7 @@ from tripstrata.operators.validation import row_hashes
 from tripstrata.plans.merging import fold_into
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import BY_FILE_MONTH, BY_MONTH_AND_PICKUP_DATE, TripTables
+from tripstrata.session import widen_shuffles
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.layout import Layout
 from tripstrata.sources.scratch import staged
@@ -41,6 +42,10 @@ def _counting_job(
     counted = lake.batch_table("silver", f"{name}_digests", BY_MONTH_AND_PICKUP_DATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        row_count = batch.count()
+        # A micro-batch has a session of its own, but what is joined to saved rows runs in theirs.
+        for session in (batch.sparkSession, lake.spark):
+            widen_shuffles(session, row_count)
         digest = [f"{hashed} AS {half}" for hashed, half in zip(row_hashes(batch.columns), _DIGEST)]
         valid = with_trip_times(valid_trips(batch))
         narrow = valid.selectExpr("trip_id", *digest, *counted.layout.columns, *MART_INPUTS)
