@@ -14,7 +14,7 @@ from tripstrata.operators.dedup import COPIES
 from tripstrata.operators.frames import stack
 from tripstrata.operators.outliers import EXACT
 from tripstrata.operators.rules import REASON, keep_valid, quarantine
-from tripstrata.session import bound_task_memory
+from tripstrata.session import bound_task_memory, widen_shuffles
 from tripstrata.sources.scratch import stage
 from tripstrata.trips import fares, marts, quality
 from tripstrata.trips.cleaning import CAPS, CLEANING_RULES, PICKUP, counted_trips
@@ -47,6 +47,7 @@ def build_quality_report(raw: DataFrame) -> DataFrame:
     `value` is null for a figure that is not a number. Quartiles are exact, so a rerun gives the same report.
     """
     bound_task_memory(raw.sparkSession)
+    widen_shuffles(raw.sparkSession, raw.count())
     counted = stage(counted_trips(raw).select(*CAPS, COPIES))
     clean = keep_valid(counted, CLEANING_RULES)
     fences = fares.fare_fences(clean, EXACT)

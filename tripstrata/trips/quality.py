@@ -15,6 +15,7 @@ from tripstrata.operators.frames import aggregate_lines
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.merge import with_keys
 from tripstrata.operators.rules import Rule, passes
+from tripstrata.session import widen_shuffles
 from tripstrata.sources.scratch import stage
 from tripstrata.trips.cleaning import CAPS, CLEANING_RULES, DROPOFF, PICKUP, counted_trips, with_trip_times
 
@@ -102,6 +103,7 @@ def extremes(trips: DataFrame, far_miles: int = 50) -> DataFrame:
 
 def describe_source(raw: DataFrame) -> DataFrame:
     """One row on a candidate source: its size, different rows, range of pickups and valid rows."""
+    widen_shuffles(raw.sparkSession, raw.count())
     return counted_trips(raw).agg(
         sum_or_zero(COPIES).alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),
