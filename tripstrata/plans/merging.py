@@ -46,9 +46,10 @@ def replace_rows(
         scattered = [*shuffled, stale.others(small), replacements]
     else:
         staying, scattered = stale.others(table.read_partitions(partitions)), [replacements]
-    arranged = table.layout.arrange(stack(conform(part, staying.schema) for part in scattered))
-    rows = stack([staying, *(conform(part, staying.schema) for part in gathered), arranged])
-    table.prearranged().replace_partitions(rows, partitions)
+    unmoved = stack([staying, *(conform(part, staying.schema) for part in gathered)])
+    moved = stack(conform(part, staying.schema) for part in scattered)
+    filled = table.layout.partitions_of(stack([unmoved, moved]))
+    table.prearranged().replace_partitions(stack([unmoved, table.layout.arrange(moved)]), partitions, filled)
 
 
 def merge_updates(
