@@ -4,9 +4,11 @@ import pytest
 
 from tests.costs import many_trips, measured
 from tests.lakes import land
-from tests.samples import JANUARY
+from tests.samples import JANUARY, ZONES, frame
 from tripstrata import session
 from tripstrata.plans import bronze, repairs, silver
+from tripstrata.queries.medallion import medallion_validated_run
+from tripstrata.sources.datasets import dataset_path
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.landing import land_delivery
 
@@ -35,6 +37,15 @@ def test_reloading_a_month(tables):
     assert dict(tables.clean.read().groupBy("_copies").count().collect()) == {1: TRIPS - 30, 2: 30}
 
 
+def test_the_validated_job(lake, tmp_path):
+    many_trips(lake.spark, TRIPS).write.parquet(dataset_path(str(tmp_path), "trips"))
+    frame(lake.spark, "zones", ZONES).write.parquet(dataset_path(str(tmp_path), "zones"))
+    with measured(lake.spark) as costs:
+        report = medallion_validated_run(lake.spark, str(tmp_path)).collect()
+    assert costs["held_rows"] < 2 * PARTITION_ROWS
+    assert [line.actual for line in report if line.table_name == "trips_clean"] == [TRIPS] * 3
+
+
 def test_the_size_is_given_back_and_yields_to_the_callers(spark):
     own = spark.newSession()
     with session.grouping_keys(own):
