@@ -46,6 +46,14 @@ def test_the_validated_job(lake, tmp_path):
     assert [line.actual for line in report if line.table_name == "trips_clean"] == [TRIPS] * 3
 
 
+def test_switching_the_source(tables, tmp_path):
+    many_trips(tables.spark, TRIPS).write.parquet(str(tmp_path / "trips"))
+    with measured(tables.spark) as costs:
+        repairs.switch_source(tables, tables.spark.read.parquet(str(tmp_path / "trips")), "trips")
+    assert costs["held_rows"] < 2 * PARTITION_ROWS
+    assert tables.clean.read().count() == TRIPS
+
+
 def test_the_size_is_given_back_and_yields_to_the_callers(spark):
     own = spark.newSession()
     with session.grouping_keys(own):

@@ -29,3 +29,8 @@ def test_landed_deliveries(tables, forty_megabytes):
 def test_one_landed_delivery(tables, forty_megabytes):
     landing.land_delivery(forty_megabytes, tables.trips_landing, 1)
     assert_shared_among_tasks(landing.read_landed(tables.spark, tables.trips_landing))
+
+
+def test_a_table_that_is_loaded_without_landing(tables, forty_megabytes):
+    tables.raw.overwrite(forty_megabytes)
+    assert_shared_among_tasks(tables.raw.read())
