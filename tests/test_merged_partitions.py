@@ -11,6 +11,7 @@ from tripstrata.queries.medallion import medallion_validated_run
 from tripstrata.sources.datasets import dataset_path
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.landing import land_delivery
+from tripstrata.streaming.trip_layers import silver_job
 
 TRIPS = 16_000
 PARTITION_ROWS = 1000
@@ -54,6 +55,17 @@ def test_switching_the_source(tables, tmp_path):
     assert tables.clean.read().count() == TRIPS
 
 
+def test_the_cleaning_stream_when_a_month_comes_in_two_pieces(lake):
+    job = silver_job(lake)
+    land_delivery(many_trips(lake.spark, 100), lake.landing("trips"), 1)
+    job.drain()
+    land_delivery(many_trips(lake.spark, TRIPS), lake.landing("trips"), 2)
+    with measured(lake.spark) as costs:
+        job.drain()
+    assert costs["held_rows"] < 2 * PARTITION_ROWS
+    assert job.result().count() == job.result().distinct().count() == TRIPS
+
+
 def test_the_size_is_given_back_and_yields_to_the_callers(spark):
     own = spark.newSession()
     with session.grouping_keys(own):

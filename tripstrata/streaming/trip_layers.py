@@ -7,7 +7,8 @@ and shuffles only the rows of its own trip ids. When a month arrives in one piec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from tripstrata.plans.bronze import DEFAULT_SOURCE
 from tripstrata.plans.refresh import RunningMarts
 from tripstrata.plans.together import run_together
 from tripstrata.plans.trip_tables import TripTables
-from tripstrata.session import widen_shuffles
+from tripstrata.session import grouping_keys, widen_shuffles
 from tripstrata.sources.lakehouse import Lakehouse
 from tripstrata.sources.landing import LINEAGE_COLUMNS, add_lineage
+from tripstrata.sources.scratch import staged
 from tripstrata.sources.snapshots import Load
 from tripstrata.sources.tables import BatchTable
 from tripstrata.streaming.handover import continuing_job
@@ -40,13 +42,27 @@ def earlier_namesakes(table: BatchTable, valid: DataFrame, batch_id: int) -> Dat
     return None if earlier is None else listed(valid.select("trip_id").distinct()).chosen(earlier)
 
 
+@contextmanager
+def _staged_namesakes(table: BatchTable, valid: DataFrame, batch_id: int) -> Iterator[DataFrame | None]:
+    """`earlier_namesakes` for many trips. Their ids are grouped and joined in small partitions, and the result kept."""
+    with ExitStack() as scratch:
+        with grouping_keys(valid.sparkSession), grouping_keys(table.spark):
+            found = earlier_namesakes(table, valid, batch_id)
+            seen = None if found is None else scratch.enter_context(staged(found))
+        yield seen
+
+
 def append_clean(table: BatchTable, raw: DataFrame, batch_id: int, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """Append the clean trips of a micro-batch that the table does not hold yet, and return them."""
     valid, row_count = valid_trips(raw, rules), raw.count()
-    widen_shuffles(raw.sparkSession, row_count)
-    seen = earlier_namesakes(table, valid, batch_id)
-    new = unseen_rows(valid, seen, LINEAGE_COLUMNS) if row_count < _MANY_ROWS else unseen_trips(valid, seen)
-    return table.append_batch(with_trip_times(new), batch_id)
+    # A micro-batch has a session of its own, but what is joined to saved rows runs in theirs.
+    for session in (raw.sparkSession, table.spark):
+        widen_shuffles(session, row_count)
+    if row_count < _MANY_ROWS:
+        new = unseen_rows(valid, earlier_namesakes(table, valid, batch_id), LINEAGE_COLUMNS)
+        return table.append_batch(with_trip_times(new), batch_id)
+    with _staged_namesakes(table, valid, batch_id) as seen:
+        return table.append_batch(with_trip_times(unseen_trips(valid, seen)), batch_id)
 
 
 def _append_silver(tables: TripTables, raw: DataFrame, batch_id: int, rules: Sequence[Rule]) -> DataFrame:
